@@ -71,10 +71,20 @@ def keyed_prefix(df: DataFrame, keys: list[str], seq: str, scans: list[Scan],
 
     Rows are ordered by ``seq`` (then by ``order`` columns, if given, for ties).
     With ``inclusive=False`` the row itself is left out (null before a key's
-    first row, count 0 becomes null too).
+    first row).
     """
-    order = [F.col(seq)] + list(order or [])
-    rows = df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, seq_block(seq, width))
+    return blocked_prefix(df, keys, [F.col(seq)] + list(order or []), seq_block(seq, width),
+                          scans, inclusive)
+
+
+def blocked_prefix(df: DataFrame, keys: list[str], order: list[Column], block: Column,
+                   scans: list[Scan], inclusive: bool = True) -> DataFrame:
+    """``keyed_prefix`` with any block column that never decreases along ``order``.
+
+    ``block`` bounds how many rows one window task scans: a seq range, or a
+    time bucket for data ordered by event time.
+    """
+    rows = df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block)
     summaries = rows.groupBy(KEY, BLOCK).agg(
         *[_agg(s.how, s.value).alias(f"_blk_{s.name}") for s in scans])
     earlier = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -86,10 +96,41 @@ def keyed_prefix(df: DataFrame, keys: list[str], seq: str, scans: list[Scan],
     inside = Window.partitionBy(KEY, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     scanned = rows.select("*", *[_agg(s.how, s.value).over(inside).alias(f"_in_{s.name}") for s in scans])
     joined = scanned.join(summaries, [KEY, BLOCK], "left")
-    out = joined.select(
-        *[c for c in df.columns],
+    return joined.select(
+        *df.columns,
         *[_combine(s.how, F.col(f"_before_{s.name}"), F.col(f"_in_{s.name}")).alias(s.name) for s in scans])
-    return out
+
+
+def keyed_lags(df: DataFrame, keys: list[str], order: list[Column], block: Column,
+               row: Column, depth: int, prefix: str = "_lag") -> DataFrame:
+    """Add ``<prefix>1 .. <prefix><depth>``: the ``row`` struct of the 1st..depth-th previous row of the key.
+
+    Inside a block an ordinary ``lag`` answers; the first rows of a block read
+    the tail of the key's earlier blocks.  Each block contributes at most
+    ``depth`` tail rows to a small summary, and a window over the previous
+    ``depth`` non-empty blocks of the key gathers them, so no task ever sees
+    more than one block of raw rows.
+    """
+    rows = df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block).withColumn("_row", row)
+    in_block = Window.partitionBy(KEY, BLOCK).orderBy(*order)
+    backwards = Window.partitionBy(KEY, BLOCK).orderBy(*[o.desc() for o in order])
+    rows = rows.withColumn("_pos", F.row_number().over(in_block)).withColumn(
+        "_rpos", F.row_number().over(backwards))
+    tails = (rows.filter(F.col("_rpos") <= depth)
+             .groupBy(KEY, BLOCK)
+             .agg(F.sort_array(F.collect_list(F.struct(F.col("_rpos").alias("r"), F.col("_row").alias("v"))),
+                               asc=False).alias("_tail")))
+    tails = tails.select(KEY, BLOCK, F.transform("_tail", lambda x: x["v"]).alias("_tail"))
+    earlier = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(-depth, -1)
+    tails = tails.select(KEY, BLOCK, F.flatten(F.collect_list("_tail").over(earlier)).alias("_prev"))
+    joined = rows.join(tails, [KEY, BLOCK], "left")
+    out = joined
+    for j in range(1, depth + 1):
+        from_prev = F.element_at(F.col("_prev"), (F.size("_prev") - (F.lit(j) - F.col("_pos"))).cast("int"))
+        picked = F.when(F.col("_pos") > j, F.lag("_row", j).over(in_block)).when(
+            F.size("_prev") - (F.lit(j) - F.col("_pos")) >= 1, from_prev)
+        out = out.withColumn(f"{prefix}{j}", picked)
+    return out.drop(KEY, BLOCK, "_row", "_pos", "_rpos", "_prev")
 
 
 def global_width(df: DataFrame, seq: str, max_blocks: int = MAX_GLOBAL_BLOCKS,
