@@ -103,10 +103,9 @@ def access_day_hour(spark: SparkSession, tables_dir: str, zone: str = "UTC") ->
     return events.select("id", "time", day.alias("day"), hour.alias("hour"))
 
 
-def extract_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pick, rename and cast named fields; fails the job on a record that is not a JSON object."""
-    events = access_events(_kafka(spark, tables_dir), ["uid", "event", "time", "product"],
-                           keep_bad=True, with_id=True)
+def extract_fields(records: DataFrame) -> DataFrame:
+    """Pick, rename and cast named fields of access records; fails the job on a record that is not a JSON object."""
+    events = access_events(records, ["uid", "event", "time", "product"], keep_bad=True, with_id=True)
     guarded = events.withColumn(
         "ok", F.when(F.col("ok"), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("record is not a JSON object: "), F.col("id")))))

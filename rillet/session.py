@@ -9,6 +9,7 @@ deployment supplies the session and its settings (``spark.sql.shuffle.partitions
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,16 +45,22 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts, stream checkpoints and staging tables live here, never on a
-    machine-local disk.  The setting must come from the deployment; a test may
-    set it to a scratch folder before calling a job.
+    Lineage cuts, stream checkpoints and staging output live here, never on a
+    machine-local disk.  The setting comes from the deployment.  Only a
+    local-mode session (one machine, where local disk is the shared disk) gets
+    a fresh folder of its own when the setting is missing.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the session")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for the session")
+        path = tempfile.mkdtemp(prefix="rillet-shared-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:
