@@ -23,6 +23,11 @@ def exact(value: Column | str) -> Column:
     return _col(value).cast(EXACT)
 
 
+def exact_mean(value: Column | str) -> Column:
+    """Mean of non-null values: the exact sum as double divided by their count (null when none)."""
+    return F.sum(exact(value)).cast("double") / F.count(_col(value))
+
+
 def exact_sum(value: Column | str) -> Column:
     """Sum of non-null values (null when none), computed exactly and returned as double."""
     return F.sum(exact(value)).cast("double")
@@ -87,7 +92,7 @@ def count_window_avg(df: DataFrame, keys: list[str], value: str, seq: str, n: in
     numbered = keyed_prefix(kept, keys, seq, [Scan("_rn", "count", F.lit(1))])
     grouped = numbered.withColumn("group_no", F.floor((F.col("_rn") - 1) / n).cast("bigint") + 1)
     out = grouped.groupBy(*keys, "group_no").agg(
-        (F.sum(exact(value)) / F.count(F.lit(1))).cast("double").alias("avg"),
+        exact_mean(value).alias("avg"),
         F.max(seq).alias("last_seq"), F.count(F.lit(1)).alias("_size"))
     return out.filter(F.col("_size") == n).select(*keys, "group_no", "avg", "last_seq")
 

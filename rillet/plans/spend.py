@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import shift_hours as shift_hours_expr
 from rillet.operators import aggregates as agg
-from rillet.operators.aggregates import exact, exact_sum
+from rillet.operators.aggregates import exact, exact_mean, exact_sum
 from rillet.operators.lateness import emitted_totals, tag_lateness
 from rillet.operators.sessions import gap_sessions
 from rillet.operators.windows import window_aggregate
@@ -125,7 +125,7 @@ def tumbling_global_stats(spark: SparkSession, tables_dir: str, size: str = "5 s
     """Per window over all rows: money total, named-row count, mean money."""
     out = window_aggregate(timed_spend(spark, tables_dir), "ts", size, [], [
         exact_sum("money").alias("moneys"), F.count("name").alias("counts"),
-        (F.sum(exact("money")) / F.count("money")).cast("double").alias("avgs")])
+        exact_mean("money").alias("avgs")])
     return out.withColumnsRenamed({"window_start": "win_start", "window_end": "win_end"})
 
 
@@ -138,7 +138,7 @@ def window_max(spark: SparkSession, tables_dir: str, size: str = "5 seconds") ->
 def window_avg(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
     """Mean amount per name per tumbling window, from a mergeable (sum, count) accumulator."""
     return window_aggregate(timed_spend(spark, tables_dir), "ts", size, ["name"],
-                            [(F.sum(exact("money")) / F.count("money")).cast("double").alias("avg_money")])
+                            [exact_mean("money").alias("avg_money")])
 
 
 # ---------------------------------------------------------------- processing-time windows

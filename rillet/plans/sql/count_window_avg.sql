@@ -5,7 +5,7 @@ WITH numbered AS (
     WHERE money IS NOT NULL
 )
 SELECT name, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no,
-    CAST(SUM(CAST(money AS DECIMAL(38,10))) / COUNT(*) AS DOUBLE) AS avg, MAX(seq) AS last_seq
+    CAST(SUM(CAST(money AS DECIMAL(38,10))) AS DOUBLE) / COUNT(money) AS avg, MAX(seq) AS last_seq
 FROM numbered
 GROUP BY name, (rn - 1) // 3
 HAVING COUNT(*) = 3

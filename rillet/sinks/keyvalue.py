@@ -12,6 +12,7 @@ import json
 import os
 import time
 import uuid
+from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +72,9 @@ class FolderHashClient:
 
 
 def folder_client_factory(folder: str) -> Callable[[], FolderHashClient]:
-    return lambda: FolderHashClient(folder)
+    """Factory of folder clients; ``folder`` may be a local path or a ``file:`` URI."""
+    local = urlparse(folder).path if folder.startswith("file:") else folder
+    return lambda: FolderHashClient(local)
 
 
 def read_folder_hash(spark: SparkSession, folder: str) -> DataFrame:
