@@ -72,8 +72,13 @@ def parse_access(records: DataFrame, fields: list[str], keep: list[str] | None =
     ``keep`` lists record columns to carry along (default: topic, partition, offset).
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
-    ok, event = bind_access(F.col(value))
-    return records.select(*keep, ok.alias("ok"), *access_columns(event, ok, fields))
+    _, event = bind_access(F.col(value))
+    # A one-element explode keeps the parse in one place: filters on the bound
+    # fields cannot be pushed below it, so each record is parsed exactly once.
+    bound = records.select(*keep, F.explode(F.array(event)).alias("_ev"))
+    ev = F.col("_ev")
+    ok = ev.isNotNull() & ev[CORRUPT].isNull()
+    return bound.select(*keep, ok.alias("ok"), *access_columns(ev, ok, fields))
 
 
 def parsed_access(records: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:

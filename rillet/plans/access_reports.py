@@ -41,7 +41,9 @@ def access_events(records: DataFrame, fields: list[str], keep_bad: bool = False,
     if event_filter is not None:
         parsed = parsed.filter(event_filter)
     cols = (["topic"] if with_id else []) + ["partition", "offset"] + (["ok"] if keep_bad else []) + fields
-    deduped = distinct_records(parsed.select(*cols), ["partition", "offset"])
+    # Landed copies are whole duplicates, so their projected rows are equal too:
+    # a plain distinct (hash aggregate on all columns) drops them.
+    deduped = parsed.select(*cols).distinct()
     if with_id:
         deduped = deduped.select(record_id().alias("id"), *deduped.columns)
     return deduped
