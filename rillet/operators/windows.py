@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import millis_to_ts
+from rillet.operators.aggregates import exact
 
 
 def event_windows(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -47,3 +48,36 @@ def session_aggregate(df: DataFrame, ts: str, gap: str, keys: list[str],
     return out.select(*keys, F.col("_ses.start").alias("session_start"),
                       F.col("_ses.end").alias("session_end"),
                       *[c for c in out.columns if c not in ("_ses", *keys)])
+
+
+def sliding_pane_aggregate(df: DataFrame, ts: str, size_seconds: int, slide_seconds: int,
+                           keys: list[str], count: str | None = "n",
+                           sums: dict[str, str] | None = None) -> DataFrame:
+    """Sliding-window counts and exact sums, pre-aggregated into slide-wide panes.
+
+    Rows are first reduced per (pane, *keys) - a partial/final aggregate - and
+    only the pane summaries are repeated into the ``size / slide`` windows that
+    cover them.  Windows are epoch-aligned and half-open; ``size`` must be a
+    multiple of ``slide``.  ``sums`` maps output names to the columns to sum.
+    """
+    if size_seconds % slide_seconds:
+        raise ValueError("window size must be a multiple of the slide")
+    sums = sums or {}
+    slide_us = slide_seconds * 1_000_000
+    pane = F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).cast("bigint")
+    partial = []
+    if count:
+        partial.append(F.count(F.lit(1)).alias("_n"))
+    partial += [F.sum(exact(col)).alias(f"_s_{name}") for name, col in sums.items()]
+    panes = df.filter(F.col(ts).isNotNull()).groupBy(pane.alias("_pane"), *keys).agg(*partial)
+    covers = size_seconds // slide_seconds
+    spread = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(covers - 1))))
+    start_us = (F.col("_pane") - F.col("_k")) * F.lit(slide_us)
+    final = []
+    if count:
+        final.append(F.sum("_n").alias(count))
+    final += [F.sum(f"_s_{name}").cast("double").alias(name) for name in sums]
+    out = spread.groupBy(start_us.alias("_start"), *keys).agg(*final)
+    return out.select(F.timestamp_micros("_start").alias("window_start"),
+                      F.timestamp_micros(F.col("_start") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
+                      *keys, *([count] if count else []), *sums)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions.access import parse_access
 from rillet.functions.timefmt import day_hour, millis_to_ts
 from rillet.operators import ranges as range_join
-from rillet.operators.windows import event_windows
+from rillet.operators.windows import sliding_pane_aggregate
 from rillet.sources.kafka import distinct_records, record_id, topic_records
 from rillet.sources.tables import read_table
 
@@ -173,14 +173,20 @@ def event_warehouse_load(spark: SparkSession, tables_dir: str, zone: str = "UTC"
 # ---------------------------------------------------------------- windows
 
 
+def _seconds(duration: str) -> int:
+    """Whole seconds of a duration such as ``5 minutes`` or ``1 minute``."""
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
+    return int(amount) * scale
+
+
 def sliding_event_count(spark: SparkSession, tables_dir: str, size: str = "5 minutes",
                         slide: str = "1 minute") -> DataFrame:
     """Events per event type in sliding event-time windows."""
     events = access_events(_kafka(spark, tables_dir), ["event", "time"],
                            event_filter=F.col("time").isNotNull())
     timed = events.select("event", millis_to_ts("time").alias("ts"))
-    return (event_windows(timed, "ts", size, slide)
-            .groupBy("window_start", "window_end", "event").agg(F.count(F.lit(1)).alias("n")))
+    return sliding_pane_aggregate(timed, "ts", _seconds(size), _seconds(slide), ["event"])
 
 
 def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "5 minutes",
@@ -191,9 +197,8 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
     events = access_events(_kafka(spark, tables_dir), ["event", "time", "product"], event_filter=keep)
     timed = events.select("event", F.col("product.category").alias("category"),
                           F.col("product.name").alias("product_name"), millis_to_ts("time").alias("ts"))
-    counts = (event_windows(timed, "ts", size, slide)
-              .groupBy("window_start", "window_end", "event", "category", "product_name")
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = sliding_pane_aggregate(timed, "ts", _seconds(size), _seconds(slide),
+                                    ["event", "category", "product_name"])
     rank_window = Window.partitionBy("window_start", "event", "category").orderBy(
         F.col("n").desc(), F.col("product_name").asc())
     ranked = counts.withColumn("rank", F.row_number().over(rank_window))

@@ -15,7 +15,7 @@ from rillet.operators import aggregates as agg
 from rillet.operators.aggregates import exact, exact_mean, exact_sum
 from rillet.operators.lateness import emitted_totals, tag_lateness
 from rillet.operators.sessions import gap_sessions
-from rillet.operators.windows import window_aggregate
+from rillet.operators.windows import sliding_pane_aggregate, window_aggregate
 from rillet.sources.tables import read_table
 
 
@@ -150,11 +150,11 @@ def ingest_tumbling(spark: SparkSession, tables_dir: str, size: str = "5 seconds
                             [F.count(F.lit(1)).alias("n"), exact_sum("money").alias("total")])
 
 
-def ingest_sliding(spark: SparkSession, tables_dir: str, size: str = "10 seconds",
-                   slide: str = "5 seconds") -> DataFrame:
-    """Rows and money over all names per sliding processing-time window."""
-    return window_aggregate(spend(spark, tables_dir), "ingest_ts", size, [],
-                            [F.count(F.lit(1)).alias("n"), exact_sum("money").alias("total")], slide=slide)
+def ingest_sliding(spark: SparkSession, tables_dir: str, size_seconds: int = 10,
+                   slide_seconds: int = 5) -> DataFrame:
+    """Rows and money over all names per sliding processing-time window (pre-aggregated panes)."""
+    return sliding_pane_aggregate(spend(spark, tables_dir), "ingest_ts", size_seconds, slide_seconds, [],
+                                  sums={"total": "money"})
 
 
 def ingest_session(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.0) -> DataFrame:
