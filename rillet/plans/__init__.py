@@ -12,10 +12,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL statement that states what job ``name`` returns."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
