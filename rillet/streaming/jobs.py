@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.access import parse_access
-from rillet.plans.words import marker_free_totals
-from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
+from rillet.functions.timefmt import day_hour
+from rillet.operators.cdc import latest_per_key
+from rillet.operators.ranges import ip_range_enrich
+from rillet.plans.access_reports import WAREHOUSE_COLUMNS
+from rillet.plans.words import marker_free_totals, token_totals
+from rillet.sinks.batches import write_batch
+from rillet.sinks.jdbc import upsert
 from rillet.sinks.keyvalue import hash_field, write_hash
+from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
 
 # How long a landed copy of a record may trail the original and still be recognised.
 DEFAULT_COPY_DELAY = "1 hour"
@@ -88,3 +94,109 @@ def run_startup_counts(spark: SparkSession, records: DataFrame, checkpoint: str,
     query = start(startup_counts_stream(records), deliver, checkpoint)
     query.awaitTermination(timeout_s)
     query.stop()
+
+
+# ---------------------------------------------------------------- delivery of whole jobs
+
+
+def token_totals_stream(records: DataFrame, delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+    """Running totals of comma tokens of the text topic, tokens unchanged."""
+    lines = distinct_stream_records(records, "word_lines", delay).select(utf8_text("value").alias("line"))
+    return token_totals(lines)
+
+
+def upsert_delivery(options: dict, table: str, keys: list[str], key_type: str | None = None,
+                    delete_flag: str | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function merging absolute values into a keyed database table."""
+
+    def deliver(batch: DataFrame, _epoch: int) -> None:
+        upsert(batch, options, table, keys, key_type=key_type, delete_flag=delete_flag)
+
+    return deliver
+
+
+def run_token_totals(records: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
+                     timeout_s: int = 600) -> None:
+    """Drain the text topic's available input, delivering absolute totals per word; resumable."""
+    query = start(token_totals_stream(records), deliver, checkpoint)
+    query.awaitTermination(timeout_s)
+    query.stop()
+
+
+def current_rows_stream(envelopes: DataFrame, id_field: str = "id") -> DataFrame:
+    """Per (db, table, id), the latest change seen so far (streaming ``max_by``; replayed copies change nothing)."""
+    return latest_per_key(envelopes, id_field)
+
+
+def mirror_delivery(options: dict, table: str, columns: list[str], key_type: str | None = None
+                    ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function merging the latest change per key into a mirror table (deletes included)."""
+
+    def deliver(batch: DataFrame, _epoch: int) -> None:
+        image = F.col("image")
+        rows = batch.select("id", *[image[c].alias(c) for c in columns],
+                            F.when(F.col("op") == "d", 1).otherwise(0).alias("deleted"))
+        upsert(rows, options, table, ["id"], key_type=key_type, delete_flag="deleted")
+
+    return deliver
+
+
+def run_mirror(envelopes: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
+               timeout_s: int = 600) -> None:
+    """Drain available change envelopes into a mirror table; resumable."""
+    query = start(current_rows_stream(envelopes), deliver, checkpoint)
+    query.awaitTermination(timeout_s)
+    query.stop()
+
+
+def warehouse_delivery(ranges: DataFrame, warehouse: str, quarantine: str, zone: str = "UTC"
+                       ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function loading startup rows and quarantining unparsable records.
+
+    Each micro-batch lands in its own batch-id folder, so a replayed batch
+    replaces its earlier attempt and no record id is loaded twice.
+    """
+
+    fields = ["device", "deviceType", "os", "event", "net", "channel", "uid", "nu", "ip", "time", "version"]
+
+    def deliver(batch: DataFrame, epoch: int) -> None:
+        parsed = parse_access(batch, fields, keep=["topic", "partition", "offset", "value"]).persist()
+        try:
+            bad = parsed.filter(~F.col("ok")).select(record_id().alias("id"), "value")
+            write_batch(bad, quarantine, epoch)
+            good = parsed.filter(F.col("ok") & (F.col("event") == "startup"))
+            day, hour = day_hour("time", zone)
+            dated = good.select(record_id().alias("id"), *fields, day.alias("day"), hour.alias("hour"))
+            placed = ip_range_enrich(dated, ranges.select("start_ip", "end_ip", "province", "city"))
+            rows = placed.withColumn("written_ms", F.unix_millis(F.current_timestamp())).select(*WAREHOUSE_COLUMNS)
+            write_batch(rows, warehouse, epoch)
+        finally:
+            parsed.unpersist()
+
+    return deliver
+
+
+def run_warehouse_load(records: DataFrame, ranges: DataFrame, warehouse: str, quarantine: str,
+                       checkpoint: str, zone: str = "UTC", timeout_s: int = 600) -> None:
+    """Drain the access topic's available input into the warehouse and quarantine folders; resumable."""
+    recs = distinct_stream_records(records, "app_access")
+    query = (recs.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(warehouse_delivery(ranges, warehouse, quarantine, zone))
+             .trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    query.stop()
+
+
+def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                       size: str, delay: str, how: str = "leftOuter") -> DataFrame:
+    """Stream-stream join of rows with equal key in the same tumbling event-time window.
+
+    Both sides carry watermarks and the window is part of the join key, so
+    Spark drops join state once both watermarks pass a window; unmatched left
+    rows of an outer join are emitted then.
+    """
+    lw = left.withWatermark(left_ts, delay).withColumn("_lw", F.window(left_ts, size))
+    rw = (right.withWatermark(right_ts, delay).withColumn("_rw", F.window(right_ts, size))
+          .withColumnRenamed(key, "_rkey"))
+    joined = lw.join(rw, (lw[key] == rw["_rkey"]) & (lw["_lw"] == rw["_rw"]), how)
+    return joined.withColumn("window_start", F.col("_lw.start")).drop("_lw", "_rw", "_rkey")
