@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
+from rillet.session import ship_package
 
 _DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
 
@@ -73,6 +74,7 @@ def range_resolver_factory(spark: SparkSession, ranges: DataFrame,
 
     The table is shipped only after a bounded count proves it small.
     """
+    ship_package(spark)
     if not has_at_most(ranges, max_rows):
         raise ValueError(f"range table exceeds {max_rows} rows; use operators.ranges.ip_range_enrich")
     from rillet.functions.ipv4 import ipv4_to_number
@@ -91,6 +93,7 @@ def range_resolver_factory(spark: SparkSession, ranges: DataFrame,
 def register_ip_parser(spark: SparkSession, resolver_factory: Callable[[], object],
                        name: str = "ip_parser") -> None:
     """Register ``name(ip) -> string`` for SQL; the resolver needs a ``location(Series)`` method."""
+    ship_package(spark)
     state: dict = {}
 
     @F.pandas_udf(T.StringType())
@@ -109,6 +112,7 @@ def register_avg_price(spark: SparkSession, name: str = "avg_price") -> None:
     subtracts from both, and merging two accumulators adds them component-wise,
     so partial results combine to the same mean as one pass.
     """
+    ship_package(spark)
 
     @F.pandas_udf(T.DoubleType())
     def avg_price(values: pd.Series) -> float | None:
@@ -126,6 +130,7 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], object],
 
     ``close_resource`` runs when the task's input ends, even after an error.
     """
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = open_resource()

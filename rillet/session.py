@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,35 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder, for one run's own output."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (pandas UDFs, per-task clients, keyed
+    state functions, hash delivery) need it.  When the shared folder is a local
+    path the package is zipped there and added with ``addPyFile``; on a cluster
+    with a remote shared folder the package is expected to be installed or
+    passed with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    local = urlparse(base).path if base.startswith("file:") else (base if "://" not in base else None)
+    if local is not None:
+        package = os.path.dirname(os.path.abspath(__file__))
+        os.makedirs(local, exist_ok=True)
+        archive = os.path.join(local, f"rillet-{uuid.uuid4().hex[:8]}.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, files in os.walk(package):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)

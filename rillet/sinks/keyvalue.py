@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import ship_package
+
 
 def hash_field(*parts: Column | str, sep: str = "_", null_text: str = "null") -> Column:
     """Composite hash field: the parts as text joined by ``sep``, a null part written as ``null_text``."""
@@ -28,6 +30,7 @@ def hash_field(*parts: Column | str, sep: str = "_", null_text: str = "null") ->
 def write_hash(df: DataFrame, hash_name: str, field: Column, value: Column,
                client_factory: Callable[[], object], chunk: int = 500) -> None:
     """Set ``field -> value`` in hash ``hash_name`` for every row; the last value wins."""
+    ship_package(df.sparkSession)
     pairs = df.select(field.cast("string").alias("f"), value.cast("string").alias("v"))
 
     def send(rows: Iterable) -> None:

@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from rillet.session import ship_package
+
 _QUANTUM = Decimal("1e-10")
 
 
@@ -45,6 +47,7 @@ def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 def running_totals(df: DataFrame, key: str, value: str, seq: str, name: str = "total") -> DataFrame:
     """``seq, key, total`` for every row with a non-null value: the key's running sum so far."""
+    ship_package(df.sparkSession)
 
     def step(keys, frames, state):
         rows = _concat(frames)
@@ -64,6 +67,7 @@ def running_totals(df: DataFrame, key: str, value: str, seq: str, name: str = "t
 
 def count_window_means(df: DataFrame, key: str, value: str, seq: str, n: int = 3) -> DataFrame:
     """``key, group_no, avg, last_seq`` for every full group of ``n`` values; partial groups wait in state."""
+    ship_package(df.sparkSession)
 
     def step(keys, frames, state):
         rows = _concat(frames)
@@ -98,6 +102,7 @@ def lateness_tags(df: DataFrame, key: str, value: str, seq: str, event_ms: str,
     ``grace_ms`` the statuses are on_time / late; with it on_time / late_update /
     too_late, and late updates carry their window's corrected sum.
     """
+    ship_package(df.sparkSession)
 
     def step(keys, frames, state):
         rows = _concat(frames)
@@ -142,6 +147,7 @@ def adjacent_failures(df: DataFrame, key: str, seq: str, ts_seconds: str, state_
     Rows are buffered per key and released in (time, seq) order once the
     watermark (on ``event_ts``) passes them; rows arriving behind it are dropped.
     """
+    ship_package(df.sparkSession)
 
     def step(keys, frames, state):
         rows = _concat(frames)
@@ -186,6 +192,7 @@ def as_of_names(events: DataFrame, key: str, seq: str, kind: str, value: str, mi
     1 for a fact.  On equal seq the update applies first.  Output: ``seq, key, value``
     for facts; a key without updates gives ``missing``.
     """
+    ship_package(events.sparkSession)
 
     def step(keys, frames, state):
         rows = _concat(frames)
