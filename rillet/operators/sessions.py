@@ -3,8 +3,9 @@
 Two rows less than one gap apart always share a session, so rows are first
 reduced per (key, gap-wide time bucket) to ``min, max, count, sum`` - a
 partial/final aggregate that splits any hot key across tasks.  Sessions are
-then found among those bucket summaries with a lag and a running count, both
-blocked over bucket ranges, and the buckets of a session are merged.  A
+then found among those bucket summaries with a lag and a running count, and
+the buckets of a session are merged.  Keyless (global) sessions scan the
+summaries in bucket-range blocks so that no single task sees them all.  A
 row spans ``[t, t + gap)``; spans that overlap or touch merge.
 
 Streams use Spark's own ``session_window`` (see ``windows.session_aggregate``).
@@ -12,7 +13,7 @@ Streams use Spark's own ``session_window`` (see ``windows.session_aggregate``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import exact
@@ -24,14 +25,18 @@ SKEY = "_skey"
 
 
 def gap_sessions(df: DataFrame, ts: str, gap_seconds: float, keys: list[str],
-                 value: str | None = None, buckets_per_block: int = BUCKETS_PER_BLOCK) -> DataFrame:
+                 value: str | None = None, buckets_per_block: int | None = None) -> DataFrame:
     """One row per session: ``*keys, session_start, session_end, n, total``.
 
     ``total`` is the exact sum of non-null ``value`` (null when none), returned
-    as double; it is omitted when ``value`` is None.  Bucket summaries are
-    scanned in blocks of ``buckets_per_block`` buckets (previous bucket by a
-    chunked lag, session numbers by a blocked prefix sum), so neither a hot key
-    nor a global session scan runs in a single task.
+    as double; it is omitted when ``value`` is None.
+
+    With keys, a key's bucket summaries (at most ``time span / gap`` of them,
+    however many rows it has) are scanned by one window task per key.  Without
+    keys, or when ``buckets_per_block`` is given, the summaries are scanned in
+    blocks of that many buckets (previous bucket by a chunked lag, session
+    numbers by a blocked prefix sum), so a global session scan never runs in a
+    single task.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     t = F.unix_micros(F.col(ts))
@@ -41,11 +46,19 @@ def gap_sessions(df: DataFrame, ts: str, gap_seconds: float, keys: list[str],
     buckets = rows.groupBy(SKEY, F.floor(F.col("_t") / gap_us).alias("_bucket")).agg(
         F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_n"),
         *([F.sum("_v").alias("_s")] if value else []))
-    block = F.floor(F.col("_bucket") / F.lit(buckets_per_block)).cast("bigint")
-    lagged = keyed_lags(buckets, [SKEY], [F.col("_lo")], block, F.col("_hi"), 1, prefix="_prev_hi")
-    flagged = lagged.withColumn("_new", F.when(
-        F.col("_prev_hi1").isNull() | (F.col("_lo") > F.col("_prev_hi1") + gap_us), 1).otherwise(0))
-    numbered = blocked_prefix(flagged, [SKEY], [F.col("_lo")], block, [Scan("_sid", "sum", F.col("_new"))])
+    if buckets_per_block is None and keys:
+        order = Window.partitionBy(SKEY).orderBy("_lo")
+        flagged = buckets.withColumn("_new", F.when(
+            F.lag("_hi").over(order).isNull() | (F.col("_lo") > F.lag("_hi").over(order) + gap_us), 1).otherwise(0))
+        numbered = flagged.withColumn(
+            "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    else:
+        per_block = buckets_per_block or BUCKETS_PER_BLOCK
+        block = F.floor(F.col("_bucket") / F.lit(per_block)).cast("bigint")
+        lagged = keyed_lags(buckets, [SKEY], [F.col("_lo")], block, F.col("_hi"), 1, prefix="_prev_hi")
+        flagged = lagged.withColumn("_new", F.when(
+            F.col("_prev_hi1").isNull() | (F.col("_lo") > F.col("_prev_hi1") + gap_us), 1).otherwise(0))
+        numbered = blocked_prefix(flagged, [SKEY], [F.col("_lo")], block, [Scan("_sid", "sum", F.col("_new"))])
     sessions = numbered.groupBy(SKEY, "_sid").agg(
         F.min("_lo").alias("_start"), F.max("_hi").alias("_end"), F.sum("_n").alias("n"),
         *([F.sum("_s").cast("double").alias("total")] if value else []))

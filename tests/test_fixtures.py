@@ -93,7 +93,7 @@ def test_sessions_touching_spans_merge(spark):
     rows = [(1000, "sf", 35.0), (2000, "zy", 36.0), (4000, "sf", 35.0), (6000, "zy", 42.0), (8000, "sf", 48.0),
             (10000, "zy", 29.0), (15000, "zy", None), (None, "zy", 1.0)]
     df = spark.createDataFrame(rows, "ms long, name string, money double").withColumn("ts", F.timestamp_millis("ms"))
-    for per_block in (4096, 1):
+    for per_block in (None, 1):
         got = sorted((r.name, r.session_start.second, r.session_end.second, r.n, r.total)
                      for r in gap_sessions(df, "ts", 5, ["name"], "money", buckets_per_block=per_block).collect())
         assert got == [("sf", 1, 13, 3, 118.0), ("zy", 2, 20, 4, 107.0)]
