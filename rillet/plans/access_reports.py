@@ -9,13 +9,15 @@ aggregation before the exchange absorbs any hot key (such as a load-test user).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.access import parse_access
 from rillet.functions.timefmt import day_hour, millis_to_ts
 from rillet.operators import ranges as range_join
 from rillet.operators.windows import sliding_pane_aggregate
+from rillet.sinks.files import write_partitioned
+from rillet.sinks.jdbc import upsert
 from rillet.sources.kafka import distinct_records, record_id, topic_records
 from rillet.sources.tables import read_table
 
@@ -203,3 +205,27 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
         F.col("n").desc(), F.col("product_name").asc())
     ranked = counts.withColumn("rank", F.row_number().over(rank_window))
     return ranked.filter(F.col("rank") <= n)
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def write_quarantine(records: DataFrame, path: str) -> int:
+    """Write the unparsable access records (id and raw bytes) to ``path``; returns their count.
+
+    The count is measured by the writing pass itself (an observed metric), not
+    by a second scan.
+    """
+    seen = Observation("quarantine")
+    quarantined_records(records).observe(seen, F.count(F.lit(1)).alias("bad")).write.mode("overwrite").parquet(path)
+    return int(seen.get["bad"])
+
+
+def write_day_hour(events: DataFrame, path: str) -> None:
+    """Write parsed events partitioned by ``day`` and ``hour``; a re-run replaces only the hours it writes."""
+    write_partitioned(events, path, ["day", "hour"])
+
+
+def upsert_province_counts(counts: DataFrame, options: dict, table: str, key_type: dict | None = None) -> None:
+    """Merge absolute (province, nu) counts into a keyed table; a null province matches a null province."""
+    upsert(counts, options, table, ["province", "nu"], key_type=key_type)
