@@ -1,6 +1,6 @@
 """Kafka records: live topics and landed record dumps share one shape.
 
-A landed dump (parquet written by a Kafka connector or by ``land_topic``) and a
+A landed dump (parquet written by a Kafka connector or a streaming sink) and a
 live ``readStream.format("kafka")`` source both carry
 ``topic, partition, offset, timestamp, key, value``, so every job below runs on
 either.  ``(topic, partition, offset)`` names a record; a dump may hold the same
@@ -57,10 +57,19 @@ def record_id(topic: str = "topic", partition: str = "partition", offset: str =
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Keep one row per record key.
 
-    Landed copies of a record are whole duplicates, so any per-row transform may
-    run before this step; call it after filtering and projecting.
+    Landed copies of a record are whole duplicates, so any deterministic per-row
+    transform may run before this step, and a plain ``distinct`` over the
+    projected columns (which must include the record key) drops the copies while
+    staying a hash aggregate.  Call it after filtering and projecting so the
+    shuffle is narrow.  With an explicit ``key`` that is not the whole row,
+    ``dropDuplicates`` keeps one row per key instead.
     """
-    return df.dropDuplicates(key or RECORD_KEY)
+    if key is None:
+        missing = [c for c in RECORD_KEY if c not in df.columns]
+        if missing:
+            raise ValueError(f"record key columns missing: {missing}")
+        return df.distinct()
+    return df.dropDuplicates(key)
 
 
 def topic_records(records: DataFrame, topics: Iterable[str] | str,
