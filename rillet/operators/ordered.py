@@ -77,14 +77,16 @@ def keyed_prefix(df: DataFrame, keys: list[str], seq: str, scans: list[Scan],
                           scans, inclusive)
 
 
-def blocked_prefix(df: DataFrame, keys: list[str], order: list[Column], block: Column,
+def blocked_prefix(df: DataFrame, keys: list[str], order: list[Column], block: Column | None,
                    scans: list[Scan], inclusive: bool = True) -> DataFrame:
     """``keyed_prefix`` with any block column that never decreases along ``order``.
 
     ``block`` bounds how many rows one window task scans: a seq range, or a
-    time bucket for data ordered by event time.
+    time bucket for data ordered by event time.  With ``block=None`` the frame
+    already carries ``_key`` and ``_blk`` columns (see ``with_key_block``) and
+    its partitioning on them is reused, so the rows are not shuffled again.
     """
-    rows = df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block)
+    rows = df if block is None else df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block)
     summaries = rows.groupBy(KEY, BLOCK).agg(
         *[_agg(s.how, s.value).alias(f"_blk_{s.name}") for s in scans])
     earlier = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +103,17 @@ def blocked_prefix(df: DataFrame, keys: list[str], order: list[Column], block: C
         *[_combine(s.how, F.col(f"_before_{s.name}"), F.col(f"_in_{s.name}")).alias(s.name) for s in scans])
 
 
-def keyed_lags(df: DataFrame, keys: list[str], order: list[Column], block: Column,
+def with_key_block(df: DataFrame, keys: list[str], block: Column) -> DataFrame:
+    """Add ``_key`` and ``_blk`` and hash-partition the rows on them once.
+
+    Later ``keyed_lags`` / ``blocked_prefix`` calls with ``block=None`` (and
+    any aggregate grouped by a superset of these columns) reuse this
+    partitioning instead of shuffling the rows again.
+    """
+    return df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block).repartition(KEY, BLOCK)
+
+
+def keyed_lags(df: DataFrame, keys: list[str], order: list[Column], block: Column | None,
                row: Column, depth: int, prefix: str = "_lag") -> DataFrame:
     """Add ``<prefix>1 .. <prefix><depth>``: the ``row`` struct of the 1st..depth-th previous row of the key.
 
@@ -111,7 +123,9 @@ def keyed_lags(df: DataFrame, keys: list[str], order: list[Column], block: Colum
     ``depth`` non-empty blocks of the key gathers them, so no task ever sees
     more than one block of raw rows.
     """
-    rows = df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block).withColumn("_row", row)
+    reuse = block is None
+    rows = df if reuse else df.withColumn(KEY, key_struct(keys)).withColumn(BLOCK, block)
+    rows = rows.withColumn("_row", row)
     in_block = Window.partitionBy(KEY, BLOCK).orderBy(*order)
     backwards = Window.partitionBy(KEY, BLOCK).orderBy(*[o.desc() for o in order])
     rows = rows.withColumn("_pos", F.row_number().over(in_block)).withColumn(
@@ -130,7 +144,8 @@ def keyed_lags(df: DataFrame, keys: list[str], order: list[Column], block: Colum
         picked = F.when(F.col("_pos") > j, F.lag("_row", j).over(in_block)).when(
             F.size("_prev") - (F.lit(j) - F.col("_pos")) >= 1, from_prev)
         out = out.withColumn(f"{prefix}{j}", picked)
-    return out.drop(KEY, BLOCK, "_row", "_pos", "_rpos", "_prev")
+    out = out.drop("_row", "_pos", "_rpos", "_prev")
+    return out if reuse else out.drop(KEY, BLOCK)
 
 
 def global_width(df: DataFrame, seq: str, max_blocks: int = MAX_GLOBAL_BLOCKS,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import Scan, blocked_prefix, keyed_lags
+from rillet.operators.ordered import BLOCK, KEY, Scan, blocked_prefix, keyed_lags, with_key_block
 
 
 def time_block(ts_seconds: Column, block_seconds: int) -> Column:
@@ -40,23 +40,29 @@ def adjacent_pairs(df: DataFrame, keys: list[str], ts_seconds: str, tie: str, st
 
 
 def v_shapes(df: DataFrame, keys: list[str], ts: str, tie: str, price: str,
-             block_seconds: int = 3600) -> DataFrame:
+             block_seconds: int = 3600, fold_repeats: bool = False) -> DataFrame:
     """Falls of at least two strictly lower prices followed by a rebound.
 
     A maximal strictly falling run goes from its peak P through D1..Dk.  It
     matches when k >= 2 and the row R right after Dk is priced above D(k-1).
     A flat step ends a run; R may be the peak of the next run.  Output per
     match: ``*keys, start_ts`` (P), ``bottom_ts`` (Dk), ``end_ts`` (R).
+
+    With ``fold_repeats`` rows equal in keys, time and price count once (the
+    lowest ``tie`` is kept).  Rows are shuffled once, on (key, time block); the
+    fold, the neighbour lags and the run-start scan all reuse that partitioning.
     """
     seconds = F.unix_seconds(F.col(ts))
     order = [F.col(ts), F.col(tie)]
-    block = time_block(seconds, block_seconds)
+    rows = with_key_block(df, keys, time_block(seconds, block_seconds))
+    if fold_repeats:
+        rows = rows.groupBy(KEY, BLOCK, *keys, ts, price).agg(F.min(tie).alias(tie))
     row = F.struct(F.col(ts).alias("ts"), F.col(price).alias("p"))
-    lagged = keyed_lags(df, keys, order, block, row, 3)
+    lagged = keyed_lags(rows, keys, order, None, row, 3)
     falling = F.col("_lag1").isNotNull() & (F.col(price) < F.col("_lag1.p"))
     marked = lagged.withColumn("_falling", falling)
     peak_candidate = F.when(~F.col("_falling"), F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie")))
-    scanned = blocked_prefix(marked, keys, order, block, [Scan("_peak", "max", peak_candidate)],
+    scanned = blocked_prefix(marked, keys, order, None, [Scan("_peak", "max", peak_candidate)],
                              inclusive=False)
     d_k, d_k1, d_k2 = F.col("_lag1"), F.col("_lag2"), F.col("_lag3")
     match = (d_k2.isNotNull() & (d_k["p"] < d_k1["p"]) & (d_k1["p"] < d_k2["p"])

@@ -11,13 +11,13 @@ from rillet.sources.tables import read_table
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct orders (a repeated order row is a whole copy)."""
-    return read_table(spark, tables_dir, "shop_orders").dropDuplicates(["order_id"])
+    """Distinct orders (a repeated order row is a whole copy, so a hash ``distinct`` drops it)."""
+    return read_table(spark, tables_dir, "shop_orders").distinct()
 
 
 def items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct items (a repeated item row is a whole copy)."""
-    return read_table(spark, tables_dir, "order_items").dropDuplicates(["item_id"])
+    """Distinct items (a repeated item row is a whole copy, so a hash ``distinct`` drops it)."""
+    return read_table(spark, tables_dir, "order_items").distinct()
 
 
 def keyed_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,17 +19,19 @@ def parse_month_name_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks(spark, tables_dir).select("tick_id", "symbol", month_name_ts("time_text").alias("ts"))
 
 
-def clean_quotes(rows: DataFrame) -> DataFrame:
-    """Readable, priced quotes with repeats (same symbol, time and price) folded into the lowest id."""
+def readable_quotes(rows: DataFrame) -> DataFrame:
+    """Quotes with a readable time and a price."""
     timed = rows.select("tick_id", "symbol", month_name_ts("time_text").alias("ts"), "price")
-    kept = timed.filter(F.col("ts").isNotNull() & F.col("price").isNotNull())
-    return kept.groupBy("symbol", "ts", "price").agg(F.min("tick_id").alias("tick_id"))
+    return timed.filter(F.col("ts").isNotNull() & F.col("price").isNotNull())
 
 
 def v_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per symbol, falls of at least two strictly lower quotes followed by a rebound."""
-    quotes = clean_quotes(ticks(spark, tables_dir))
-    return patterns.v_shapes(quotes, ["symbol"], "ts", "tick_id", "price")
+    """Per symbol, falls of at least two strictly lower quotes followed by a rebound.
+
+    Repeated quotes (same symbol, time and price) count once.
+    """
+    quotes = readable_quotes(ticks(spark, tables_dir))
+    return patterns.v_shapes(quotes, ["symbol"], "ts", "tick_id", "price", fold_repeats=True)
 
 
 def split_time(rows: DataFrame, text: str = "time_text") -> DataFrame:
