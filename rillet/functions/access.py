@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.operators.sizing import spread_if_narrow
 from rillet.sources.kafka import strict_utf8
 
 # Top-level fields of an access event, in the order producers write them.
@@ -72,6 +73,7 @@ def parse_access(records: DataFrame, fields: list[str], keep: list[str] | None =
     ``keep`` lists record columns to carry along (default: topic, partition, offset).
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
+    records = spread_if_narrow(records, ["partition", "offset"])
     _, event = bind_access(F.col(value))
     # A one-element explode keeps the parse in one place: filters on the bound
     # fields cannot be pushed below it, so each record is parsed exactly once.

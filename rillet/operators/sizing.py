@@ -26,3 +26,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.isStreaming:
         return df
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread_if_narrow(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Spread an under-split batch input over all cores before CPU-heavy row work.
+
+    A small input (say one file with one row group) is read by one task, and
+    everything up to the first shuffle would run on one core.  When the input
+    has fewer splits than the session's default parallelism it is hash-
+    partitioned on ``by`` (or round-robin) into that many parts.  A large input
+    already has many splits and is returned unchanged, so no extra shuffle is
+    added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    cols = [c for c in (by or []) if c in df.columns]
+    return df.repartition(cores, *cols) if cols else df.repartition(cores)

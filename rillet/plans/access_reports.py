@@ -193,18 +193,37 @@ def sliding_event_count(spark: SparkSession, tables_dir: str, size: str = "5 min
 
 def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "5 minutes",
                  slide: str = "1 minute") -> DataFrame:
-    """Top-``n`` products by event count per (window, event, category); non-startup events only."""
+    """Top-``n`` products by event count per (window, event, category); non-startup events only.
+
+    Two shuffles in all.  Rows are hash-partitioned once on (pane, event,
+    category, product): landed copies share those keys, so the copy-dropping
+    ``distinct`` and the pane counts both reuse that partitioning.  Pane counts
+    are then spread to the windows covering them and partitioned once on
+    (window, event, category), which serves both the window counts and the
+    ranking.  Ties rank by product name.
+    """
+    size_ms, slide_ms = _seconds(size) * 1000, _seconds(slide) * 1000
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
     keep = (~F.col("event").eqNullSafe(F.lit(STARTUP)) & F.col("time").isNotNull()
             & F.col("product.name").isNotNull())
-    events = access_events(_kafka(spark, tables_dir), ["event", "time", "product"], event_filter=keep)
-    timed = events.select("event", F.col("product.category").alias("category"),
-                          F.col("product.name").alias("product_name"), millis_to_ts("time").alias("ts"))
-    counts = sliding_pane_aggregate(timed, "ts", _seconds(size), _seconds(slide),
-                                    ["event", "category", "product_name"])
-    rank_window = Window.partitionBy("window_start", "event", "category").orderBy(
-        F.col("n").desc(), F.col("product_name").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(rank_window))
-    return ranked.filter(F.col("rank") <= n)
+    parsed = parse_access(access_records(_kafka(spark, tables_dir)), ["event", "time", "product"])
+    rows = parsed.filter(F.col("ok") & keep).select(
+        "partition", "offset", "event", F.col("product.category").alias("category"),
+        F.col("product.name").alias("product_name"),
+        F.floor(F.col("time") / F.lit(slide_ms)).cast("bigint").alias("_pane"))
+    pane_keys = ["_pane", "event", "category", "product_name"]
+    panes = rows.repartition(*pane_keys).distinct().groupBy(*pane_keys).agg(F.count(F.lit(1)).alias("_n"))
+    covers = size_ms // slide_ms
+    spread = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(covers - 1)))).withColumn(
+        "window_start", F.timestamp_millis((F.col("_pane") - F.col("_k")) * F.lit(slide_ms)))
+    rank_keys = ["window_start", "event", "category"]
+    counts = spread.repartition(*rank_keys).groupBy(*rank_keys, "product_name").agg(F.sum("_n").alias("n"))
+    rank_window = Window.partitionBy(*rank_keys).orderBy(F.col("n").desc(), F.col("product_name").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(rank_window)).filter(F.col("rank") <= n)
+    return ranked.select(
+        "window_start", (F.col("window_start") + F.expr(f"make_dt_interval(0, 0, 0, {size_ms // 1000})")).alias("window_end"),
+        "event", "category", "product_name", "n", "rank")
 
 
 # ---------------------------------------------------------------- deliveries
