@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # English month abbreviations accepted in quote times, with their capitalisation.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-_MONTH_NAME_TIME = r"^[0-9]{2}-(" + "|".join(MONTH_ABBREVIATIONS) + r")-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_MONTH_NAME_TIME = r"^([0-9]{2})-(" + "|".join(MONTH_ABBREVIATIONS) + r")-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_LOCAL_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,19 +22,41 @@ def millis_to_ts(epoch_ms: Column | str) -> Column:
     return F.timestamp_millis(_col(epoch_ms))
 
 
+def wall_clock(epoch_us: Column, zone: str = "UTC") -> Column:
+    """Wall-clock time (``timestamp_ntz``) of an epoch-microsecond instant in ``zone``.
+
+    Built with zone-free arithmetic, so formatting it does not depend on the
+    session time zone.
+    """
+    seconds = (epoch_us.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def format_instant(ts: Column | str, pattern: str, zone: str = "UTC") -> Column:
+    """Text of a timestamp's wall-clock time in ``zone`` (independent of the session zone)."""
+    return F.date_format(wall_clock(F.unix_micros(_col(ts)), zone), pattern)
+
+
 def day_hour(epoch_ms: Column | str, zone: str = "UTC") -> tuple[Column, Column]:
     """Partition strings ``yyyyMMdd`` and ``HH`` of an epoch-ms time in ``zone``; null for null time."""
-    local = F.from_utc_timestamp(millis_to_ts(epoch_ms), zone)
+    local = wall_clock(_col(epoch_ms) * 1000, zone)
     return F.date_format(local, "yyyyMMdd"), F.date_format(local, "HH")
 
 
+def _parts(text: Column, pattern: str, count: int) -> list[Column]:
+    return [F.regexp_extract(text, pattern, i) for i in range(1, count + 1)]
+
+
 def parse_local_time_ms(text: Column | str, zone: str) -> Column:
     """Epoch ms of ``yyyy-MM-dd HH:mm:ss`` wall-clock text in ``zone``; month and day may be one digit.
 
-    Null when the text is null or does not parse.
+    Null when the text is null, does not parse, or names an impossible date.
     """
-    wall = F.try_to_timestamp(_col(text), F.lit("yyyy-M-d HH:mm:ss"))
-    return F.unix_millis(F.to_utc_timestamp(wall, zone))
+    text = _col(text)
+    y, mo, d, h, mi, s = [p.try_cast("int") for p in _parts(text, _LOCAL_TIME, 6)]
+    instant = F.try_make_timestamp(y, mo, d, h, mi, s.try_cast("decimal(8,6)"), F.lit(zone))
+    return F.when(text.rlike(_LOCAL_TIME), F.unix_millis(instant))
 
 
 def parse_month_name_time(text: Column | str) -> Column:
@@ -42,8 +66,11 @@ def parse_month_name_time(text: Column | str) -> Column:
     ``MONTH_ABBREVIATIONS``.  Anything else, or an impossible date, gives null.
     """
     text = _col(text)
-    return F.when(text.rlike(_MONTH_NAME_TIME),
-                  F.try_to_timestamp(text, F.lit("dd-MMM-yy HH:mm:ss")))
+    d, mon, yy, h, mi, s = _parts(text, _MONTH_NAME_TIME, 6)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon).cast("int")
+    instant = F.try_make_timestamp(F.lit(2000) + yy.try_cast("int"), month, d.try_cast("int"), h.try_cast("int"),
+                                   mi.try_cast("int"), s.try_cast("decimal(8,6)"), F.lit("UTC"))
+    return F.when(text.rlike(_MONTH_NAME_TIME), instant)
 
 
 def shift_hours(ts: Column | str, hours: int) -> Column:

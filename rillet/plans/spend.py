@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.timefmt import format_instant
 from rillet.functions.timefmt import shift_hours as shift_hours_expr
 from rillet.operators import aggregates as agg
 from rillet.operators.aggregates import exact, exact_mean, exact_sum
@@ -85,7 +86,7 @@ def tumbling_report(spark: SparkSession, tables_dir: str, size: str = "5 seconds
     sums = window_aggregate(rows, "ts", size, ["name"], [F.sum(exact("money")).alias("total")])
 
     def fmt(c):
-        return F.date_format(F.from_utc_timestamp(c, zone), "yyyy-MM-dd HH:mm:ss")
+        return format_instant(c, "yyyy-MM-dd HH:mm:ss", zone)
 
     cents = F.round(F.col("total"), 2).cast("decimal(38,2)").cast("string")
     line = F.concat(F.lit("["), fmt(F.col("window_start")), F.lit("==>"), fmt(F.col("window_end")),

@@ -172,3 +172,24 @@ def test_parse_delimited_rejects(spark):
     ok, bad = parse_delimited(lines)
     assert [tuple(r) for r in ok.collect()] == [(1, "u", " x", "failure", 12)]
     assert sorted(r.ln for r in bad.collect()) == [2, 3, 4]
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from rillet.functions.timefmt import format_instant
+    df = spark.createDataFrame([(1801085116692, "2026-3-2 08:00:05", "04-Mar-26 09:17:00")], "ms long, t string, m string")
+
+    def run():
+        day, hour = day_hour("ms", "Asia/Shanghai")
+        return df.select(day, hour, parse_local_time_ms("t", "Asia/Shanghai"),
+                         F.unix_millis(parse_month_name_time("m")),
+                         format_instant(F.timestamp_millis("ms"), "yyyy-MM-dd HH:mm:ss")).first()
+
+    before = run()
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert before == after
+    assert tuple(before) == ("20270128", "05", 1772409605000, 1772615820000, "2027-01-27 21:25:16")
