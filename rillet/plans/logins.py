@@ -49,16 +49,20 @@ def parse_time_text(rows: DataFrame, text: str, zone: str) -> DataFrame:
     return rows.withColumn("epoch_ms", parse_local_time_ms(text, zone))
 
 
-def parse_delimited(lines: DataFrame, line: str = "line", sep: str = ",") -> tuple[DataFrame, DataFrame]:
+def parse_delimited(lines: DataFrame, line: str = "line", sep: str = ",",
+                    strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split ``user_id,ip,state,epoch_s`` lines by position: ``(accepted, rejected)``.
 
     No quoting and no trimming; fields after the fourth are ignored.  A line
     with fewer than four fields, or whose fourth field is not a decimal integer,
-    is rejected.
+    is rejected; in ``strict`` mode such a line fails the job instead.
     """
     fields = lines.withColumn("_f", F.split(F.col(line), re.escape(sep), -1))
     fourth = F.element_at("_f", 4)
     ok = (F.size("_f") >= 4) & fourth.rlike(r"^[+-]?[0-9]+$") & fourth.try_cast("bigint").isNotNull()
+    if strict:
+        ok = F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("line does not fit the layout: "), F.col(line))))
     marked = fields.withColumn("_ok", ok)
     accepted = marked.filter("_ok").select(
         *[c for c in lines.columns if c != line],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import parse_month_name_time as month_name_ts
 from rillet.operators import patterns
+from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
 
@@ -50,3 +51,23 @@ def split_time(rows: DataFrame, text: str = "time_text") -> DataFrame:
 def udtf_split_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tick joined laterally with the day and clock parts of its time text."""
     return split_time(ticks(spark, tables_dir)).select("tick_id", "days", "hours")
+
+
+class SplitTime:
+    """Table function ``split_time(text)``: one ``(days, hours)`` row per text with a space.
+
+    Registered for SQL with ``register_split_time``; used as
+    ``SELECT ... FROM t, LATERAL split_time(t.time_text)``.  The built-in
+    ``split_time`` DataFrame form above does the same without Python.
+    """
+
+    def eval(self, text: str | None):
+        if text is not None and " " in text:
+            parts = text.split(" ")
+            yield parts[0], parts[1]
+
+
+def register_split_time(spark: SparkSession, name: str = "split_time") -> None:
+    """Register the lateral table function for SQL."""
+    ship_package(spark)
+    spark.udtf.register(name, F.udtf(SplitTime, returnType="days: string, hours: string"))

@@ -212,3 +212,60 @@ def as_of_names(events: DataFrame, key: str, seq: str, kind: str, value: str, mi
     keyed = events.filter(F.col(key).isNotNull())
     return keyed.groupBy(key).applyInPandasWithState(step, schema, "current string", "append",
                                                      GroupStateTimeout.NoTimeout)
+
+
+def v_shape_matches(df: DataFrame, key: str, ts: str, tie: str, price: str) -> DataFrame:
+    """V-shaped price moves per key on an event-time stream (``ts`` must carry the watermark).
+
+    Quotes are buffered per key and released in (time, tie) order once the
+    watermark passes them; quotes behind the watermark are dropped, and a
+    repeat (same time and price) counts once.  State keeps only the last three
+    released quotes and the start of the current falling run.  Output:
+    ``key, start_ts, bottom_ts, end_ts`` as in the batch operator.
+    """
+    ship_package(df.sparkSession)
+
+    def step(keys, frames, state):
+        rows = _concat(frames)
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            last_t, last_p, peak, seen_t, seen_p, buf_t, buf_k, buf_p = state.get
+            recent = [(t, p) for t, p in zip(last_t, last_p)]
+            buffer = list(zip(buf_t, buf_k, buf_p))
+        else:
+            recent, peak, seen_t, seen_p, buffer = [], None, None, [], []
+        for t, k, p in rows[["_us", tie, price]].itertuples(index=False):
+            if wm_us > 0 and t <= wm_us:
+                continue
+            buffer.append((int(t), int(k), float(p)))
+        buffer.sort()
+        ready = [r for r in buffer if wm_us > 0 and r[0] <= wm_us]
+        buffer = [r for r in buffer if not (wm_us > 0 and r[0] <= wm_us)]
+        out = []
+        for t, _k, p in ready:
+            if t == seen_t and p in seen_p:
+                continue
+            seen_p = seen_p + [p] if t == seen_t else [p]
+            seen_t = t
+            falling = bool(recent) and p < recent[-1][1]
+            if len(recent) == 3:
+                (t3, p3), (t2, p2), (t1, p1) = recent
+                if p1 < p2 < p3 and p > p2 and peak is not None:
+                    out.append((keys[0], peak, t1, t))
+            if not falling:
+                peak = t
+            recent = (recent + [(t, p)])[-3:]
+        state.update(([r[0] for r in recent], [r[1] for r in recent], peak, seen_t, seen_p,
+                      [r[0] for r in buffer], [r[1] for r in buffer], [r[2] for r in buffer]))
+        if buffer:
+            state.setTimeoutTimestamp(buffer[0][0] // 1000)
+        yield pd.DataFrame([(k, pd.Timestamp(a, unit="us"), pd.Timestamp(b, unit="us"), pd.Timestamp(c, unit="us"))
+                            for k, a, b, c in out], columns=[key, "start_ts", "bottom_ts", "end_ts"])
+
+    timed = df.filter(F.col(ts).isNotNull() & F.col(price).isNotNull()).select(
+        key, tie, price, ts, F.unix_micros(ts).alias("_us"))
+    schema = f"{key} string, start_ts timestamp, bottom_ts timestamp, end_ts timestamp"
+    state_schema = ("last_t array<bigint>, last_p array<double>, peak bigint, seen_t bigint, seen_p array<double>, "
+                    "buf_t array<bigint>, buf_k array<bigint>, buf_p array<double>")
+    return timed.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append",
+                                                     GroupStateTimeout.EventTimeTimeout)

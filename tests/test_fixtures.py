@@ -193,3 +193,20 @@ def test_results_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", original)
     assert before == after
     assert tuple(before) == ("20270128", "05", 1772409605000, 1772615820000, "2027-01-27 21:25:16")
+
+
+def test_strict_delimited_fails(spark):
+    import pytest as _pytest
+    lines = spark.createDataFrame([(1, "u,ip,ok,12"), (2, "u,ip,ok")], "ln long, line string")
+    ok, _ = parse_delimited(lines, strict=True)
+    with _pytest.raises(Exception, match="does not fit"):
+        ok.collect()
+
+
+def test_lateral_table_function_matches_native(spark, sf001):
+    from rillet.plans import ticks
+    ticks.register_split_time(spark)
+    ticks.ticks(spark, sf001).createOrReplaceTempView("tick_rows")
+    sql = spark.sql("SELECT tick_id, days, hours FROM tick_rows, LATERAL split_time(time_text)")
+    native = ticks.udtf_split_time(spark, sf001)
+    assert sorted(tuple(r) for r in sql.collect()) == sorted(tuple(r) for r in native.collect())

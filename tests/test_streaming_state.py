@@ -141,3 +141,28 @@ def test_as_of_names(spark):
                                     "seq long, city_id string, city_name string")
     batch = joins.as_of_lookup(facts, updates, "city_id", "seq", "city_name")
     assert sorted(replay.result()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_v_shapes_stream(spark):
+    import datetime as dt
+    schema = "symbol string, ts timestamp, tick long, price double"
+    series = {"ACME": [12, 17, 19, 21, 25, 18, 15, 14, 24, 25, 19], "TWO": [10, 8, 5, 9, 7, 4, 8],
+              "FLAT": [10, 8, 5, 5, 20]}
+    rows = [(sym, dt.datetime(2011, 4, 1, 10, 0, i), 100 * i + j, float(p))
+            for j, (sym, ps) in enumerate(series.items()) for i, p in enumerate(ps)]
+    rows.append(("ACME", dt.datetime(2011, 4, 1, 10, 0, 7), 999, 14.0))  # a repeated quote
+    flush = [(sym, dt.datetime(2011, 4, 1, 12, 0, 0), 5000 + j, 1.0) for j, sym in enumerate(series)]
+    random.Random(2).shuffle(rows)
+    replay = Replay(spark, schema)
+    for i in range(0, len(rows), 6):
+        replay.add(sorted(rows[i:i + 6], key=lambda r: r[1]))
+    replay.add(flush)
+
+    def build(s):
+        return state.v_shape_matches(s.withWatermark("ts", "1 hour"), "symbol", "ts", "tick", "price")
+
+    replay.run(build)
+    batch = patterns.v_shapes(spark.createDataFrame(rows + flush, schema), ["symbol"], "ts", "tick", "price",
+                              fold_repeats=True)
+    assert sorted(replay.result()) == sorted(tuple(r) for r in batch.collect())
+    assert len(replay.result()) == 3
