@@ -17,7 +17,6 @@ from rillet.sinks.keyvalue import folder_client_factory, hash_field, read_folder
 from rillet.sources import files
 from rillet.sources.jdbc import jdbc_scan
 from rillet.sources.tables import read_table
-from tests.compare import assert_same, duck_rows
 
 
 def derby(name):
