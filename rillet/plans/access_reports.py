@@ -81,6 +81,20 @@ def events_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.groupBy("version", "nu").agg(F.count(F.lit(1)).alias("n"))
 
 
+def daily_active_users(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Distinct users and events per day of event time (records without a time or user are left out).
+
+    Distinct users are counted in two aggregation steps (day and user, then
+    day), so a very active user - a load-test account - is pre-combined in
+    every task instead of being collected in one place.
+    """
+    events = access_events(_kafka(spark, tables_dir), ["uid", "time"],
+                           event_filter=F.col("time").isNotNull() & F.col("uid").isNotNull())
+    day, _ = day_hour("time", zone)
+    per_user = events.groupBy(day.alias("day"), "uid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"), F.sum("_n").alias("events"))
+
+
 # ---------------------------------------------------------------- parsing
 
 
