@@ -166,3 +166,23 @@ def test_v_shapes_stream(spark):
                               fold_repeats=True)
     assert sorted(replay.result()) == sorted(tuple(r) for r in batch.collect())
     assert len(replay.result()) == 3
+
+
+def test_line_stream_reads_new_files(spark):
+    from rillet.sources.files import line_stream
+    replay = Replay(spark, "value string")
+    folder = replay.inbox.replace("/in", "/lines")
+    os.makedirs(folder)
+    # Made-up lines for the test, including an empty line and tabs.
+    for i, text in enumerate(["a,b\n\nc\td\n", "x , y\n"]):
+        path = os.path.join(folder, f"{i}.txt")
+        with open(path, "w") as fh:
+            fh.write(text)
+        os.utime(path, (time.time() - 1000 + i, time.time() - 1000 + i))
+    query = (line_stream(spark, folder, files_per_trigger=1).writeStream
+             .option("checkpointLocation", replay.ckpt)
+             .foreachBatch(lambda b, _: b.write.mode("append").parquet(replay.out))
+             .trigger(availableNow=True).start())
+    query.awaitTermination(300)
+    query.stop()
+    assert sorted(r[0] for r in replay.result()) == sorted(["a,b", "", "c\td", "x , y"])
