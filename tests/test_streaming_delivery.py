@@ -120,3 +120,19 @@ def test_window_left_join_stream(spark):
     batch = joins.window_join(spark.createDataFrame(items, item_schema), spark.createDataFrame(orders, order_schema),
                               "order_id", "item_ms", "order_ms", 5000)
     assert got == sorted((r.item_id, r.order_ms) for r in batch.collect())
+
+
+def test_kafka_values_as_stream(spark, sf001):
+    from rillet.sources.kafka import kafka_values
+    records = read_table(spark, sf001, "kafka_records")
+    root = _land(spark, records.withColumn("_t", F.unix_millis("timestamp")), 2, "_t")
+    schema = records.withColumn("_t", F.lit(0).cast("bigint")).schema
+    out = os.path.join(shared_dir(spark), f"values-{uuid.uuid4().hex[:8]}")
+    stream = kafka_values(_stream(spark, root, schema), ["word_lines", "canal_binlog"])
+    query = (stream.writeStream.option("checkpointLocation", out + "-ckpt").format("parquet")
+             .option("path", out).outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination(300)
+    query.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in kafka_values(records, ["word_lines", "canal_binlog"]).collect())
+    assert got == want
