@@ -146,6 +146,8 @@ def adjacent_failures(df: DataFrame, key: str, seq: str, ts_seconds: str, state_
 
     Rows are buffered per key and released in (time, seq) order once the
     watermark (on ``event_ts``) passes them; rows arriving behind it are dropped.
+    A key's state is removed once the watermark is ``within`` seconds past its
+    last released row, since no later row could pair with it.
     """
     ship_package(df.sparkSession)
 
@@ -170,11 +172,17 @@ def adjacent_failures(df: DataFrame, key: str, seq: str, ts_seconds: str, state_
             if prev_t is not None and prev_state == wanted and st == wanted and t - prev_t < within:
                 out.append((keys[0], prev_s, s, prev_t, t))
             prev_t, prev_s, prev_state = t, s, st
-        state.update((prev_t, prev_s, prev_state, [r[0] for r in buffer], [r[1] for r in buffer],
-                      [r[2] for r in buffer]))
-        if buffer:
-            # Call back once the watermark passes the earliest buffered row, even without new rows.
-            state.setTimeoutTimestamp(buffer[0][0] * 1000)
+        if not buffer and prev_t is not None and wm_s > 0 and wm_s >= prev_t + within:
+            # Any later row is at least ``within`` after the last one: nothing left to pair.
+            state.remove()
+        else:
+            state.update((prev_t, prev_s, prev_state, [r[0] for r in buffer], [r[1] for r in buffer],
+                          [r[2] for r in buffer]))
+            # Call back when the watermark passes the earliest buffered row (to release it)
+            # or the last row's pairing horizon (to drop the state), even without new rows.
+            wake = buffer[0][0] if buffer else (prev_t + within if prev_t is not None else None)
+            if wake is not None:
+                state.setTimeoutTimestamp(int(wake * 1000))
         yield pd.DataFrame(out, columns=[key, "first_seq", "second_seq", "first_s", "second_s"])
 
     timed = df.filter(F.col(ts_seconds).isNotNull()).select(key, seq, ts_seconds, state_col, event_ts)
