@@ -209,12 +209,12 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
                  slide: str = "1 minute") -> DataFrame:
     """Top-``n`` products by event count per (window, event, category); non-startup events only.
 
-    Two shuffles in all.  Rows are hash-partitioned once on (pane, event,
-    category, product): landed copies share those keys, so the copy-dropping
-    ``distinct`` and the pane counts both reuse that partitioning.  Pane counts
-    are then spread to the windows covering them and partitioned once on
-    (window, event, category), which serves both the window counts and the
-    ranking.  Ties rank by product name.
+    Landed copies are dropped on the record key (evenly spread, whatever the
+    product mix), pane counts are combined map-side before their shuffle, so a
+    hot product never sends its raw rows to one task.  Pane counts are then
+    spread to the windows covering them and partitioned once on (window,
+    event, category), which serves both the window counts and the ranking.
+    Ties rank by product name.
     """
     size_ms, slide_ms = _seconds(size) * 1000, _seconds(slide) * 1000
     if size_ms % slide_ms:
@@ -227,7 +227,7 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
         F.col("product.name").alias("product_name"),
         F.floor(F.col("time") / F.lit(slide_ms)).cast("bigint").alias("_pane"))
     pane_keys = ["_pane", "event", "category", "product_name"]
-    panes = rows.repartition(*pane_keys).distinct().groupBy(*pane_keys).agg(F.count(F.lit(1)).alias("_n"))
+    panes = rows.distinct().groupBy(*pane_keys).agg(F.count(F.lit(1)).alias("_n"))
     covers = size_ms // slide_ms
     spread = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(covers - 1)))).withColumn(
         "window_start", F.timestamp_millis((F.col("_pane") - F.col("_k")) * F.lit(slide_ms)))
