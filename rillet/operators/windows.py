@@ -81,3 +81,17 @@ def sliding_pane_aggregate(df: DataFrame, ts: str, size_seconds: int, slide_seco
     return out.select(F.timestamp_micros("_start").alias("window_start"),
                       F.timestamp_micros(F.col("_start") + F.lit(size_seconds * 1_000_000)).alias("window_end"),
                       *keys, *([count] if count else []), *sums)
+
+
+def window_apply(df: DataFrame, ts: str, size: str, keys: list[str], fn, schema: str) -> DataFrame:
+    """Run ``fn(pandas_frame) -> pandas_frame`` over the whole contents of each (window, *keys).
+
+    For functions that need every row of a window at once.  Each group is held
+    in memory by one task, so use it where a window of one key is bounded by
+    its event rate (built-in aggregates such as ``max`` need no such bound).
+    The frame passed in carries ``window_start`` and ``window_end``.
+    """
+    from rillet.session import ship_package
+    ship_package(df.sparkSession)
+    framed = event_windows(df, ts, size)
+    return framed.groupBy("window_start", *keys).applyInPandas(fn, schema)

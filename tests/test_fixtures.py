@@ -210,3 +210,25 @@ def test_lateral_table_function_matches_native(spark, sf001):
     sql = spark.sql("SELECT tick_id, days, hours FROM tick_rows, LATERAL split_time(time_text)")
     native = ticks.udtf_split_time(spark, sf001)
     assert sorted(tuple(r) for r in sql.collect()) == sorted(tuple(r) for r in native.collect())
+
+
+def test_window_apply_matches_native_max(spark, sf001):
+    from rillet.operators.windows import window_aggregate, window_apply
+    from rillet.plans.spend import timed_spend
+    rows = timed_spend(spark, sf001).select("ts", "name", "money")
+
+    def largest(frame):
+        import pandas as pd
+        first = frame.iloc[:1]
+        return pd.DataFrame({"window_start": first["window_start"].to_numpy(), "window_end": first["window_end"].to_numpy(),
+                             "name": first["name"].to_numpy(), "max_money": [frame["money"].max()]})
+
+    got = window_apply(rows, "ts", "5 seconds", ["name"], largest,
+                       "window_start timestamp, window_end timestamp, name string, max_money double")
+    want = window_aggregate(rows, "ts", "5 seconds", ["name"], [F.max("money").alias("max_money")])
+
+    def bag(df):
+        return sorted(((r.window_start, r.name, None if r.max_money != r.max_money else r.max_money)
+                       for r in df.collect()), key=repr)
+
+    assert bag(got) == bag(want)
