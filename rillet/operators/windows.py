@@ -43,11 +43,20 @@ def window_aggregate(df: DataFrame, ts: str, size: str, keys: list[str],
 
 def session_aggregate(df: DataFrame, ts: str, gap: str, keys: list[str],
                       aggs: list[Column]) -> DataFrame:
-    """Aggregate per event-time session: rows whose ``[ts, ts + gap)`` spans touch share a session."""
-    out = df.groupBy(F.session_window(ts, gap).alias("_ses"), *keys).agg(*aggs)
+    """Aggregate per event-time session: rows whose ``[ts, ts + gap)`` spans touch share a session.
+
+    This is Spark's ``session_window`` (the streaming form; batch jobs use
+    ``operators.sessions.gap_sessions``).  A stream cannot sessionise without a
+    key, so a keyless stream is grouped by a constant key column.
+    """
+    group = list(keys)
+    if not keys and df.isStreaming:
+        df = df.withColumn("_all", F.lit(0))
+        group = ["_all"]
+    out = df.groupBy(F.session_window(ts, gap).alias("_ses"), *group).agg(*aggs)
     return out.select(*keys, F.col("_ses.start").alias("session_start"),
                       F.col("_ses.end").alias("session_end"),
-                      *[c for c in out.columns if c not in ("_ses", *keys)])
+                      *[c for c in out.columns if c not in ("_ses", *group)])
 
 
 def sliding_pane_aggregate(df: DataFrame, ts: str, size_seconds: int, slide_seconds: int,

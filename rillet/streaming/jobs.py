@@ -23,7 +23,7 @@ from rillet.operators.ranges import ip_range_enrich
 from rillet.plans.access_reports import WAREHOUSE_COLUMNS
 from rillet.plans.words import marker_free_totals, token_totals
 from rillet.sinks.batches import write_batch
-from rillet.sinks.jdbc import upsert
+from rillet.sinks.jdbc import append, upsert
 from rillet.sinks.keyvalue import hash_field, write_hash
 from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
 
@@ -115,6 +115,18 @@ def upsert_delivery(options: dict, table: str, keys: list[str], key_type: str |
     return deliver
 
 
+def append_delivery(options: dict, table: str, batch_size: int = 50) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending each micro-batch to a table in JDBC batches.
+
+    The stream's trigger interval is the flush interval; ``batch_size`` rows go
+    per round trip and the last partial batch is flushed with the micro-batch.
+    """
+    def deliver(batch: DataFrame, _epoch: int) -> None:
+        append(batch, options, table, batch_size)
+
+    return deliver
+
+
 def run_token_totals(records: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
                      timeout_s: int = 600) -> None:
     """Drain the text topic's available input, delivering absolute totals per word; resumable."""

@@ -6,6 +6,8 @@ Databases here are Apache Derby embedded in the Spark JVM (in-memory, no server)
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rillet.operators import joins
@@ -136,3 +138,42 @@ def test_kafka_values_as_stream(spark, sf001):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in kafka_values(records, ["word_lines", "canal_binlog"]).collect())
     assert got == want
+
+
+def test_keyless_stream_sessions_and_appends(spark):
+    from rillet.operators.sessions import gap_sessions
+    from rillet.operators.windows import session_aggregate
+    schema = "seq long, name string, event_ms long, money double"
+    rows = [(1, "a", 1000, 1.0), (2, "b", 4000, 2.0), (3, "a", 12000, 4.0), (4, "b", 16999, 8.0),
+            (5, "a", 30000, 16.0)]
+    flush = [(9, "z", 10_000_000, 0.0)]
+    replay = Replay(spark, schema)
+    replay.add(rows)
+    replay.add(flush)
+    options = derby("sessions")
+
+    def build(s):
+        timed = s.withColumn("ts", F.timestamp_millis("event_ms")).withWatermark("ts", "1 second")
+        return session_aggregate(timed, "ts", "5 seconds", [], [F.count(F.lit(1)).alias("n"), F.sum("money").alias("total")])
+
+    query = (build(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(replay.inbox))
+             .writeStream.outputMode("append").option("checkpointLocation", replay.ckpt)
+             .foreachBatch(jobs.append_delivery(options, "sessions", batch_size=2))
+             .trigger(availableNow=True).start())
+    query.awaitTermination(300)
+    query.stop()
+    got = sorted((r.session_start, r.n, r.total) for r in jdbc_scan(spark, options, table="sessions").collect())
+    batch = gap_sessions(spark.createDataFrame(rows, schema).withColumn("ts", F.timestamp_millis("event_ms")),
+                         "ts", 5, [], "money")
+    assert got == sorted((r.session_start, r.n, r.total) for r in batch.collect())
+
+
+def test_topic_endpoints_are_required(spark):
+    from rillet.sinks.kafka import publish
+    from rillet.sources.kafka import read_topics
+    with pytest.raises(ValueError):
+        read_topics(spark, "", ["t"])
+    with pytest.raises(ValueError):
+        read_topics(spark, "host:9092", [])
+    with pytest.raises(ValueError):
+        publish(spark.createDataFrame([("v",)], "value string"), "host:9092", "")
