@@ -232,3 +232,12 @@ def test_window_apply_matches_native_max(spark, sf001):
                        for r in df.collect()), key=repr)
 
     assert bag(got) == bag(want)
+
+
+def test_on_time_window_sums(spark):
+    from rillet.operators.lateness import on_time_window_sums
+    rows = [(1, "w", 1000, 1.0), (2, "w", 8000, 1.0), (3, "w", 2000, 1.0), (4, "w", 15000, 1.0), (5, "w", 3000, 1.0)]
+    df = spark.createDataFrame(rows, "seq long, name string, event_ms long, money double")
+    sums = on_time_window_sums(tag_lateness(df, "seq", "event_ms", 10000, 5000), ["name"], "money", 10000)
+    got = sorted((r.window_start.second, r.window_end.second, r.name, r.total) for r in sums.collect())
+    assert got == [(0, 10, "w", 3.0), (10, 20, "w", 1.0)]
