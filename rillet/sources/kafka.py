@@ -73,21 +73,27 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 
 
 def topic_records(records: DataFrame, topics: Iterable[str] | str,
-                  start_ts: str | None = None) -> DataFrame:
-    """Records of the given topics, optionally only those stamped at or after ``start_ts``."""
+                  start_ts: str | int | None = None) -> DataFrame:
+    """Records of the given topics, optionally only those stamped at or after ``start_ts``.
+
+    ``start_ts`` is epoch milliseconds, or timestamp text (give it a zone
+    offset, e.g. ``2026-03-04T00:00:00Z``, or it is read in the session zone).
+    """
     topics = [topics] if isinstance(topics, str) else list(topics)
     out = records.filter(F.col("topic").isin(topics))
-    if start_ts is not None and start_ts not in ("earliest",):
-        out = out.filter(F.col("timestamp") >= F.to_timestamp(F.lit(start_ts)))
+    if start_ts is not None and start_ts != "earliest":
+        bound = (F.timestamp_millis(F.lit(int(start_ts))) if isinstance(start_ts, (int, float))
+                 else F.to_timestamp(F.lit(start_ts)))
+        out = out.filter(F.col("timestamp") >= bound)
     return out
 
 
 def kafka_values(records: DataFrame, topics: Iterable[str] | str,
-                 start: str = "earliest") -> DataFrame:
+                 start: str | int = "earliest") -> DataFrame:
     """One row per distinct record of the chosen topics: ``topic, partition, offset, value``.
 
-    ``start`` is ``earliest`` or a timestamp; with a timestamp only records
-    stamped at or after it are read.
+    ``start`` is ``earliest`` or a timestamp (epoch ms or text with offset);
+    with a timestamp only records stamped at or after it are read.
     """
     picked = topic_records(records, topics, None if start == "earliest" else start)
     return distinct_records(

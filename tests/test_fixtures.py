@@ -241,3 +241,15 @@ def test_on_time_window_sums(spark):
     sums = on_time_window_sums(tag_lateness(df, "seq", "event_ms", 10000, 5000), ["name"], "money", 10000)
     got = sorted((r.window_start.second, r.window_end.second, r.name, r.total) for r in sums.collect())
     assert got == [(0, 10, "w", 3.0), (10, 20, "w", 1.0)]
+
+
+def test_kafka_values_start_position(spark, sf001):
+    from rillet.sources.kafka import kafka_values
+    from rillet.sources.tables import read_table
+    records = read_table(spark, sf001, "kafka_records")
+    cut = records.agg(F.percentile_approx(F.unix_millis("timestamp"), 0.5)).first()[0]
+    by_ms = kafka_values(records, ["word_lines"], start=int(cut)).count()
+    by_text = kafka_values(records, "word_lines",
+                           start=dt.datetime.fromtimestamp(cut / 1000, dt.timezone.utc).isoformat()).count()
+    everything = kafka_values(records, "word_lines").count()
+    assert 0 < by_ms == by_text < everything
