@@ -8,7 +8,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from rillet.operators import aggregates as agg
 from rillet.operators import joins, patterns
