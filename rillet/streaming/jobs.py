@@ -87,6 +87,19 @@ def run_word_totals(spark: SparkSession, records: DataFrame, checkpoint: str, cl
     query.stop()
 
 
+def run_marker_quarantine(records: DataFrame, path: str, checkpoint: str, marker: str = "pk",
+                          timeout_s: int = 600) -> None:
+    """Drain the text topic's lines holding ``marker`` into a quarantine folder, instead of failing.
+
+    A file sink with its own checkpoint: a restart resumes without writing a
+    line twice (Spark's file sink commits each micro-batch once).
+    """
+    query = (marker_lines_stream(records, marker).writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination(timeout_s)
+    query.stop()
+
+
 def run_startup_counts(spark: SparkSession, records: DataFrame, checkpoint: str, client_factory,
                        hash_name: str = "os_nu_counts", timeout_s: int = 600) -> None:
     """Drain the available input into hash fields ``<os>_<nu>`` and stop; resumable."""

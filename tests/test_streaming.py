@@ -35,7 +35,7 @@ def _run_twice(spark, sf001, runner, name):
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
     runner(spark, stream, checkpoint, factory)
     runner(spark, stream, checkpoint, factory)  # nothing new: no change
-    return read_folder_hash(spark, hash_dir)
+    return read_folder_hash(spark, hash_dir) if os.path.exists(hash_dir.removeprefix("file:")) else None
 
 
 def test_word_totals_resume(spark, sf001):
@@ -44,6 +44,18 @@ def test_word_totals_resume(spark, sf001):
     assert got == want
 
 
+def test_marker_lines_quarantined_once(spark, sf001):
+    folder = os.path.join(shared_dir(spark), f"marker-{uuid.uuid4().hex[:8]}")
+
+    def runner(spark_, stream, checkpoint, _factory):
+        jobs.run_marker_quarantine(stream, os.path.join(folder, "lines"), checkpoint)
+
+    _run_twice(spark, sf001, runner, "marker")
+    got = sorted(r.id for r in spark.read.parquet(os.path.join(folder, "lines")).collect())
+    want = sorted(r.id for r in words.guard_rows(spark, sf001).filter("status = 'rejected'").collect())
+    assert got == want
+
+
 def test_startup_counts_resume(spark, sf001):
     got = {r.field: r.value for r in _run_twice(spark, sf001, jobs.run_startup_counts, "startups").collect()}
     batch = access_reports.startups_by_os(spark, sf001)
