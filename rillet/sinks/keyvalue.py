@@ -8,6 +8,7 @@ absolute, so delivering a micro-batch again leaves the hash unchanged.
 
 from __future__ import annotations
 
+import importlib.util
 import json
 import os
 import time
@@ -52,6 +53,39 @@ def write_hash(df: DataFrame, hash_name: str, field: Column, value: Column,
     pairs.foreachPartition(send)
 
 
+class _PipelinedRedis:
+    """Sends each ``hset`` of a task through one pipeline; flushed on close."""
+
+    def __init__(self, client):
+        self._client = client
+        self._pipe = client.pipeline(transaction=False)
+
+    def hset(self, name: str, mapping: dict) -> None:
+        self._pipe.hset(name, mapping=mapping)
+
+    def close(self) -> None:
+        try:
+            self._pipe.execute()
+        finally:
+            self._client.close()
+
+
+def redis_client_factory(host: str, port: int = 6379, db: int = 0, password: str | None = None,
+                         **options) -> Callable[[], _PipelinedRedis]:
+    """Factory of pipelined Redis clients, one per task; host and credentials are parameters.
+
+    Needs the ``redis`` package on the executors (checked when the factory is made).
+    """
+    if importlib.util.find_spec("redis") is None:
+        raise RuntimeError("the redis package is not installed")
+
+    def make() -> _PipelinedRedis:
+        import redis as client_module
+        return _PipelinedRedis(client_module.Redis(host=host, port=port, db=db, password=password, **options))
+
+    return make
+
+
 class FolderHashClient:
     """A hash client that appends ``hset`` calls as JSON lines under a shared folder.
 

@@ -108,3 +108,14 @@ def test_hash_replay_unchanged(spark, sf001):
     stored = read_folder_hash(spark, folder)
     assert stored.count() == counts.count()
     assert sorted(r.value for r in stored.collect()) == sorted(str(r.n) for r in counts.collect())
+
+
+def test_redis_factory_reports_missing_package():
+    import importlib.util
+
+    from rillet.sinks.keyvalue import redis_client_factory
+    if importlib.util.find_spec("redis") is None:
+        with pytest.raises(RuntimeError, match="redis"):
+            redis_client_factory("localhost")
+    else:
+        assert callable(redis_client_factory("localhost"))
