@@ -12,6 +12,9 @@ Arrow-batched pandas code, never row by row.
 
 from __future__ import annotations
 
+import json
+import urllib.parse
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -68,6 +71,40 @@ class RangeResolver:
         return pd.Series(text, dtype="object")
 
 
+class HttpLocationClient:
+    """Looks addresses up in a JSON location service, one request per distinct address.
+
+    ``url_template`` holds ``{ip}`` (and any key the service needs, supplied by
+    the caller); ``province_field`` and ``city_field`` name the reply's fields.
+    An error, a timeout or a non-200 reply gives nulls, so the row passes
+    unchanged.  ``opener`` defaults to ``urllib.request.urlopen``.
+    """
+
+    def __init__(self, url_template: str, timeout_s: float = 6.0, province_field: str = "province",
+                 city_field: str = "city", opener=None):
+        self.url_template = url_template
+        self.timeout_s = timeout_s
+        self.fields = (province_field, city_field)
+        self.opener = opener or urllib.request.urlopen
+
+    def _one(self, ip) -> tuple:
+        if ip is None:
+            return None, None
+        try:
+            with self.opener(self.url_template.format(ip=urllib.parse.quote(str(ip).strip())),
+                             timeout=self.timeout_s) as reply:
+                if getattr(reply, "status", 200) != 200:
+                    return None, None
+                body = json.loads(reply.read().decode("utf-8"))
+            return body.get(self.fields[0]), body.get(self.fields[1])
+        except Exception:
+            return None, None
+
+    def locate(self, ips: pd.Series) -> pd.DataFrame:
+        found = [self._one(ip) for ip in ips]
+        return pd.DataFrame({"province": [f[0] for f in found], "city": [f[1] for f in found]})
+
+
 def range_resolver_factory(spark: SparkSession, ranges: DataFrame,
                            max_rows: int = DEFAULT_BROADCAST_ROWS) -> Callable[[], RangeResolver]:
     """A picklable factory of ``RangeResolver`` over a range table shipped once per executor.

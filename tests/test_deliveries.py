@@ -119,3 +119,32 @@ def test_redis_factory_reports_missing_package():
             redis_client_factory("localhost")
     else:
         assert callable(redis_client_factory("localhost"))
+
+
+def test_http_location_client_with_fake_service(spark):
+    import io
+    import json
+
+    import pandas as pd
+
+    from rillet.functions.udfs import HttpLocationClient, enrich_distinct
+
+    class Reply(io.BytesIO):
+        status = 200
+
+    def fake_open(url, timeout):
+        # Made-up service replies for the test; one address fails.
+        if url.endswith("10.0.0.9"):
+            raise TimeoutError("no reply")
+        return Reply(json.dumps({"province": "P-" + url.rsplit("=", 1)[1], "city": None}).encode())
+
+    def factory():
+        return HttpLocationClient("http://geo.invalid/lookup?ip={ip}", opener=fake_open)
+
+    def lookup(client, ips):
+        found = client.locate(ips)
+        return pd.DataFrame({"ip": ips.to_numpy(), "province": found["province"], "city": found["city"]})
+
+    facts = spark.createDataFrame([(1, "10.0.0.1"), (2, "10.0.0.1"), (3, "10.0.0.9"), (4, None)], "id long, ip string")
+    got = enrich_distinct(facts, "ip", factory, lookup, "ip string, province string, city string")
+    assert sorted((r.id, r.province) for r in got.collect()) == [(1, "P-10.0.0.1"), (2, "P-10.0.0.1"), (3, None), (4, None)]
