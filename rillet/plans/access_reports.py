@@ -95,6 +95,30 @@ def daily_active_users(spark: SparkSession, tables_dir: str, zone: str = "UTC")
     return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"), F.sum("_n").alias("events"))
 
 
+def event_delay_profile(spark: SparkSession, tables_dir: str, late_after_ms: int = 60_000,
+                        zone: str = "UTC", accuracy: int = 10_000) -> DataFrame:
+    """Per hour of event time: events, how many landed more than ``late_after_ms`` after
+    they happened, and the median and 99th-percentile delay (record time minus event time).
+
+    Percentiles come from a mergeable sketch (``percentile_approx``), so memory
+    per hour stays bounded however many events it holds; they are exact while
+    an hour has fewer than ``accuracy`` events.
+    """
+    kafka = _kafka(spark, tables_dir)
+    records = topic_records(kafka, ACCESS_TOPIC).select(
+        "partition", "offset", "value", F.unix_millis("timestamp").alias("_rec_ms"))
+    parsed = parse_access(records, ["time"], keep=["partition", "offset", "_rec_ms"])
+    timed = parsed.filter(F.col("ok") & F.col("time").isNotNull()).select("partition", "offset", "_rec_ms", "time")
+    events = timed.distinct()
+    day, hour = day_hour("time", zone)
+    delay = F.col("_rec_ms") - F.col("time")
+    return events.groupBy(day.alias("day"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(delay > F.lit(late_after_ms)).alias("late"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_ms"),
+        F.percentile_approx(delay, 0.99, accuracy).alias("p99_delay_ms"))
+
+
 # ---------------------------------------------------------------- parsing
 
 

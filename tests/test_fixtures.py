@@ -253,3 +253,32 @@ def test_kafka_values_start_position(spark, sf001):
                            start=dt.datetime.fromtimestamp(cut / 1000, dt.timezone.utc).isoformat()).count()
     everything = kafka_values(records, "word_lines").count()
     assert 0 < by_ms == by_text < everything
+
+
+def test_event_delay_profile_brute_force(spark, sf001):
+    import json
+
+    import numpy as np
+
+    from rillet.plans.access_reports import event_delay_profile
+    from rillet.sources.tables import read_table
+    seen, hours = set(), {}
+    for r in read_table(spark, sf001, "kafka_records").filter("topic = 'app_access'").collect():
+        if (r.partition, r.offset) in seen:
+            continue
+        seen.add((r.partition, r.offset))
+        try:
+            event = json.loads(bytes(r.value).decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(event, dict) or not isinstance(event.get("time"), int):
+            continue
+        t = event["time"]
+        stamp = dt.datetime.fromtimestamp(t / 1000, dt.timezone.utc)
+        rec_ms = int(r.timestamp.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        hours.setdefault((stamp.strftime("%Y%m%d"), stamp.strftime("%H")), []).append(rec_ms - t)
+    want = {k: (len(v), sum(d > 60_000 for d in v), int(np.percentile(v, 50, method="inverted_cdf")),
+                int(np.percentile(v, 99, method="inverted_cdf"))) for k, v in hours.items()}
+    got = {(r.day, r.hour): (r.events, r.late, r.p50_delay_ms, r.p99_delay_ms)
+           for r in event_delay_profile(spark, sf001).collect()}
+    assert got == want
