@@ -16,6 +16,7 @@ import json
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from rillet.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 from rillet.session import ship_package
 
 _DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+_QUANTUM = Decimal("1e-10")
 
 
 def ipv4_numbers(ips: pd.Series) -> pd.Series:
@@ -154,7 +156,11 @@ def register_avg_price(spark: SparkSession, name: str = "avg_price") -> None:
     @F.pandas_udf(T.DoubleType())
     def avg_price(values: pd.Series) -> float | None:
         kept = values.dropna()
-        return None if kept.empty else float(kept.sum() / len(kept))
+        if kept.empty:
+            return None
+        # Exact decimal sum (as the built-in money sums), so the mean does not depend on row order.
+        total = sum(Decimal(repr(float(v))).quantize(_QUANTUM) for v in kept)
+        return float(total) / len(kept)
 
     spark.udf.register(name, avg_price)
 
