@@ -267,14 +267,16 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
 # ---------------------------------------------------------------- deliveries
 
 
-def write_quarantine(records: DataFrame, path: str) -> int:
+def write_quarantine(records: DataFrame, path: str, replace: bool = False) -> int:
     """Write the unparsable access records (id and raw bytes) to ``path``; returns their count.
 
     The count is measured by the writing pass itself (an observed metric), not
-    by a second scan.
+    by a second scan.  An existing ``path`` is an error unless ``replace`` asks
+    for its contents to be replaced.
     """
     seen = Observation("quarantine")
-    quarantined_records(records).observe(seen, F.count(F.lit(1)).alias("bad")).write.mode("overwrite").parquet(path)
+    observed = quarantined_records(records).observe(seen, F.count(F.lit(1)).alias("bad"))
+    observed.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return int(seen.get["bad"])
 
 

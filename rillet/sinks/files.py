@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_text(df: DataFrame, path: str, writers: int = 2, column: str = "value") -> None:
-    """Replace the contents of ``path`` with one line per row, written by ``writers`` tasks.
+def write_text(df: DataFrame, path: str, writers: int = 2, column: str = "value", replace: bool = True) -> None:
+    """Write one line per row into ``path`` with ``writers`` tasks.
 
+    This sink's job is to replace the folder's contents (``replace=True``, the
+    caller's request); with ``replace=False`` an existing folder is an error.
     Round-robin repartitioning gives every writer rows whenever there are at
     least ``writers`` lines, so the folder ends with exactly that many data files.
     """
-    df.select(column).repartition(writers).write.mode("overwrite").text(path)
+    mode = "overwrite" if replace else "errorifexists"
+    df.select(column).repartition(writers).write.mode(mode).text(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], replace_partitions: bool = True,
