@@ -282,3 +282,22 @@ def test_event_delay_profile_brute_force(spark, sf001):
     got = {(r.day, r.hour): (r.events, r.late, r.p50_delay_ms, r.p99_delay_ms)
            for r in event_delay_profile(spark, sf001).collect()}
     assert got == want
+
+
+def test_with_event_time(spark):
+    from rillet.operators.windows import with_event_time
+    df = spark.createDataFrame([(1, 1000), (2, None)], "seq long, event_ms long")
+    out = with_event_time(df, "event_ms", delay="5 seconds")
+    assert [(r.seq, r.ts) for r in out.collect()] == [(1, dt.datetime(1970, 1, 1, 0, 0, 1))]
+    import contextlib
+    import io
+    import os
+
+    from rillet.session import fresh_subdir
+    folder = fresh_subdir(spark, "events").removeprefix("file:")
+    os.makedirs(folder)
+    stream = spark.readStream.schema("seq long, event_ms long").parquet(folder)
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        with_event_time(stream, "event_ms", delay="5 seconds").explain(extended=True)
+    assert "EventTimeWatermark" in text.getvalue()
