@@ -115,7 +115,12 @@ def folder_client_factory(folder: str) -> Callable[[], FolderHashClient]:
 
 
 def read_folder_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """The hash contents held by a ``FolderHashClient`` folder: one row per (hash, field)."""
-    calls = spark.read.schema("hash string, field string, value string, stamp bigint").json(folder)
+    """The hash contents held by a ``FolderHashClient`` folder: one row per (hash, field).
+
+    A task that died mid-write can leave a cut-off last line; such lines are
+    skipped (the retried task wrote the same absolute values again).
+    """
+    calls = (spark.read.schema("hash string, field string, value string, stamp bigint").json(folder)
+             .filter(F.col("hash").isNotNull() & F.col("field").isNotNull() & F.col("stamp").isNotNull()))
     latest = calls.groupBy("hash", "field").agg(F.max_by("value", "stamp").alias("value"))
     return latest.select("hash", "field", "value")

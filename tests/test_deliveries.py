@@ -148,3 +148,14 @@ def test_http_location_client_with_fake_service(spark):
     facts = spark.createDataFrame([(1, "10.0.0.1"), (2, "10.0.0.1"), (3, "10.0.0.9"), (4, None)], "id long, ip string")
     got = enrich_distinct(facts, "ip", factory, lookup, "ip string, province string, city string")
     assert sorted((r.id, r.province) for r in got.collect()) == [(1, "P-10.0.0.1"), (2, "P-10.0.0.1"), (3, None), (4, None)]
+
+
+def test_folder_hash_skips_cut_off_lines(spark):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), f"cut-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.jsonl"), "w") as out:
+        out.write('{"hash": "h", "field": "f", "value": "1", "stamp": 1}\n{"hash": "h", "fie')
+    with open(os.path.join(folder, "b.jsonl"), "w") as out:
+        out.write('{"hash": "h", "field": "f", "value": "1", "stamp": 2}\n{"hash": "h", "field": "g", "value": "7", "stamp": 2}\n')
+    stored = sorted(tuple(r) for r in read_folder_hash(spark, folder).collect())
+    assert stored == [("h", "f", "1"), ("h", "g", "7")]
