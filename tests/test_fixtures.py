@@ -301,3 +301,24 @@ def test_with_event_time(spark):
     with contextlib.redirect_stdout(text):
         with_event_time(stream, "event_ms", delay="5 seconds").explain(extended=True)
     assert "EventTimeWatermark" in text.getvalue()
+
+
+def test_cdc_feed_start_positions(spark):
+    src = "struct<db:string,table:string,ts_ms:bigint,file:string,pos:bigint,row:int>"
+    schema = f"op string, before map<string,string>, after map<string,string>, source {src}, ts_ms bigint"
+    rows = [("r", None, {"id": "1"}, ("shop", "member", 100, "", 0, 0), 100),
+            ("c", None, {"id": "2"}, ("shop", "member", 200, "bin.000001", 50, 0), 200),
+            ("u", {"id": "2"}, {"id": "2"}, ("shop", "member", 300, "bin.000001", 90, 0), 300),
+            ("d", {"id": "2"}, None, ("shop", "member", 400, "bin.000002", 10, 0), 400),
+            ("c", None, {"id": "7"}, ("crm", "contact", 250, "bin.000001", 60, 0), 250)]
+    env = spark.createDataFrame(rows, schema)
+
+    def ts(start, dbs=("shop",), tables=("shop.member",)):
+        return sorted(r.ts_ms for r in cdc.select_feed(env, list(dbs), list(tables), start).collect())
+
+    assert ts("initial") == [100, 200, 300, 400]
+    assert ts("earliest") == [200, 300, 400]
+    assert ts("latest") == []
+    assert ts(300) == [300, 400]
+    assert ts(("bin.000001", 90)) == [300, 400]
+    assert ts("initial", ("shop", "crm"), ("crm.contact",)) == [250]
