@@ -159,3 +159,19 @@ def test_folder_hash_skips_cut_off_lines(spark):
         out.write('{"hash": "h", "field": "f", "value": "1", "stamp": 2}\n{"hash": "h", "field": "g", "value": "7", "stamp": 2}\n')
     stored = sorted(tuple(r) for r in read_folder_hash(spark, folder).collect())
     assert stored == [("h", "f", "1"), ("h", "g", "7")]
+
+
+def test_store_lookup_reads_current_contents(spark):
+    from rillet.operators.joins import store_lookup
+    from rillet.sinks.jdbc import execute
+    options = derby("store")
+    spark.createDataFrame([("001", "Old")], "city_id string, city_name string").write.format("jdbc") \
+        .options(**options).option("dbtable", "cities").save()
+    visits = spark.createDataFrame([(1, "001"), (2, "002")], "seq long, city_id string")
+    enriched = store_lookup(spark, visits, options, "cities", "city_id", ["city_name"])
+    assert sorted((r.seq, r.city_name) for r in enriched.collect()) == [(1, "Old"), (2, None)]
+    execute(spark, options, ['UPDATE cities SET "city_name" = \'New\'',
+                             "INSERT INTO cities VALUES ('002', 'Added')"])
+    # Each micro-batch builds its lookup again, as here, and so sees the store's current rows.
+    again = store_lookup(spark, visits, options, "cities", "city_id", ["city_name"])
+    assert sorted((r.seq, r.city_name) for r in again.collect()) == [(1, "New"), (2, "Added")]
