@@ -26,3 +26,19 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], replace_partition
     else:
         writer = writer.mode("append")
     writer.save(path)
+
+
+def land_stream(records: DataFrame, path: str, checkpoint: str, by: list[str] | None = None,
+                available_now: bool = False, trigger_seconds: int = 60):
+    """Land a streaming DataFrame (for example raw topic records) as a partitioned parquet table.
+
+    Spark's file sink commits each micro-batch once through its checkpoint, so
+    a restart neither loses nor repeats rows.  Returns the started query.
+    """
+    writer = (records.writeStream.format("parquet").option("path", path)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if by:
+        writer = writer.partitionBy(*by)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds")
+    return writer.start()

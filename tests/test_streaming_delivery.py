@@ -177,3 +177,20 @@ def test_topic_endpoints_are_required(spark):
         read_topics(spark, "host:9092", [])
     with pytest.raises(ValueError):
         publish(spark.createDataFrame([("v",)], "value string"), "host:9092", "")
+
+
+def test_land_stream_partitions_and_restarts(spark, sf001):
+    from rillet.sinks.files import land_stream
+    records = read_table(spark, sf001, "kafka_records")
+    root = _land(spark, records.withColumn("_t", F.unix_millis("timestamp")), 2, "_t")
+    schema = records.withColumn("_t", F.lit(0).cast("bigint")).schema
+    base = os.path.join(shared_dir(spark), f"landed-{uuid.uuid4().hex[:8]}")
+    for _ in range(2):
+        stream = _stream(spark, root, schema).drop("_t").withColumn("day", F.to_date("timestamp"))
+        query = land_stream(stream, os.path.join(base, "table"), os.path.join(base, "ckpt"), ["topic", "day"],
+                            available_now=True)
+        query.awaitTermination(300)
+        query.stop()
+    landed = spark.read.parquet(os.path.join(base, "table"))
+    assert landed.count() == records.count()
+    assert sorted(r.topic for r in landed.select("topic").distinct().collect()) == ["app_access", "canal_binlog", "word_lines"]
