@@ -59,3 +59,14 @@ def test_blocked_prefix_with_time_blocks(spark):
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("t", F.sum("v").over(w).alias("s"))
     assert sorted(got.select("t", "s").collect()) == sorted(want.collect())
+
+
+def test_small_blocks_on_real_rows(spark, sf001):
+    from rillet.operators.ordered import keyed_prefix as prefix
+    from rillet.sources.tables import read_table
+    rows = read_table(spark, sf001, "spend_events").select("seq", "name", "money").filter("money is not null")
+    scans = [Scan("total", "sum", F.col("money").cast("decimal(38,10)")), Scan("n", "count", F.lit(1)),
+             Scan("top", "max", F.col("money"))]
+    small = prefix(rows, ["name"], "seq", scans, width=997).select("seq", "total", "n", "top")
+    large = prefix(rows, ["name"], "seq", scans).select("seq", "total", "n", "top")
+    assert sorted(small.collect()) == sorted(large.collect())
