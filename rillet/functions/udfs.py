@@ -29,12 +29,13 @@ from rillet.session import ship_package
 
 _DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
 _QUANTUM = Decimal("1e-10")
+# Characters at or below U+0020, trimmed from both ends of an address.
+_EDGE_CHARS = "".join(chr(c) for c in range(33))
 
 
 def ipv4_numbers(ips: pd.Series) -> pd.Series:
     """Unsigned numbers of (trimmed) dotted addresses; NaN when invalid or missing."""
-    text = ips.astype("object").where(ips.notna(), None)
-    trimmed = text.map(lambda s: s.strip("".join(chr(c) for c in range(33))) if isinstance(s, str) else None)
+    trimmed = ips.astype("object").str.strip(_EDGE_CHARS)
     parts = trimmed.str.extract(_DOTTED).astype("float64")
     valid = (parts <= 255).all(axis=1) & parts.notna().all(axis=1)
     number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
@@ -67,10 +68,10 @@ class RangeResolver:
     def location(self, ips: pd.Series) -> pd.Series:
         """``province-city`` (a null city as ''); '' in no range; None for an invalid address."""
         found = self.locate(ips)
-        text = [
-            None if not valid else ("" if prov is None else f"{prov}-{'' if city is None else city}")
-            for prov, city, valid in zip(found["province"], found["city"], found["valid"])]
-        return pd.Series(text, dtype="object")
+        province = pd.Series(found["province"], dtype="object")
+        city = pd.Series(found["city"], dtype="object").fillna("")
+        text = province.str.cat(city, sep="-").where(province.notna(), "")
+        return text.where(found["valid"].to_numpy(), None).astype("object")
 
 
 class HttpLocationClient:
