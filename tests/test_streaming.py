@@ -23,7 +23,6 @@ def _landing(spark, sf001):
 def _run_twice(spark, sf001, runner, name):
     records, cut, root = _landing(spark, sf001)
     landing = os.path.join(root, "in")
-    os.makedirs(landing)
     schema = records.schema
     hash_dir = os.path.join(shared_dir(spark), f"{name}-hash-{uuid.uuid4().hex[:8]}")
     checkpoint = os.path.join(shared_dir(spark), f"{name}-ckpt-{uuid.uuid4().hex[:8]}")
