@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from rillet.llm.common import connected_groups, stored
 from rillet.session import ship_package
@@ -33,6 +34,13 @@ def common_length(vectors: DataFrame, vector: str) -> int:
     return row["n"] if row else 0
 
 
+def units(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, in double precision; very large and very small components don't overflow."""
+    vectors = vectors.astype(np.float64)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 7) -> np.ndarray:
     """Spherical k-means: unit centres that maximise the cosine to their members."""
     rng = np.random.default_rng(seed)
@@ -47,7 +55,7 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 7)
 
 
 def near_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95,
-                reach: float = 0.6, cell_rows: int = 1000, max_cells: int = 1024, sample_rows: int = 16384,
+                reach: float = 0.6, cell_rows: int = 5000, max_cells: int = 1024, sample_rows: int = 16384,
                 block_rows: int = 2048) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and keep one per connected group.
 
@@ -92,9 +100,9 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
              sample_rows: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
     spark = copies.sparkSession
     sample = (copies.orderBy(F.xxhash64("first")).limit(sample_rows).select("vector").toPandas()["vector"])
-    units = np.stack(sample.to_numpy()).astype(np.float64)
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    centres = fit_centres(units, int(min(max_cells, len(units), max(1, distinct // cell_rows))))
+    sample = units(np.stack(sample.to_numpy()))
+    kind = np.float32 if copies.schema["vector"].dataType.elementType == FloatType() else np.float64
+    centres = fit_centres(sample, int(min(max_cells, len(sample), max(1, distinct // cell_rows))))
     gaps = np.linalg.norm(centres[:, None, :] - centres[None, :, :], axis=2)
     border = reach * np.sqrt(max(0.0, 2 - 2 * min_cosine)) * gaps
 
@@ -102,21 +110,19 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
         for batch in batches:
             if not batch.num_rows:
                 continue
-            flat = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            unit = flat.reshape(batch.num_rows, -1)
-            unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+            raw = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(batch.num_rows, -1)
+            unit = units(raw)
             near = unit @ centres.T
             home = np.argmax(near, axis=1)
             visits = near.max(axis=1, keepdims=True) - near <= border[home]
             visits[np.arange(len(home)), home] = True
             yield pa.RecordBatch.from_arrays(
-                [batch["first"], batch["weight"], pa.array([v.tobytes() for v in unit], pa.binary()),
+                [batch["first"], batch["weight"], pa.array([v.tobytes() for v in raw], pa.binary()),
                  pa.array(home.astype(np.int32)), pa.array([np.flatnonzero(v).astype(np.int32) for v in visits],
                                                            pa.list_(pa.int32()))],
-                names=["id", "weight", "unit", "home", "visits"])
+                names=["id", "weight", "vector", "home", "visits"])
 
-    placed = stored(copies.mapInArrow(assign, "id long, weight long, unit binary, home int, visits array<int>"), "cells")
+    placed = stored(copies.mapInArrow(assign, "id long, weight long, vector binary, home int, visits array<int>"), "cells")
     homes = placed.groupBy(F.col("home").alias("cell")).agg(F.count("*").alias("n_home"))
     guests = placed.select(F.explode("visits").alias("cell")).groupBy("cell").agg(F.count("*").alias("n_guest"))
     # One row per cell, max_cells at most.
@@ -126,13 +132,13 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
     salt = F.xxhash64("id")
     own = placed.withColumn("cell", F.col("home")).join(blocks, "cell").select(
         "cell", F.pmod(salt, F.col("h")).cast("int").alias("h_block"),
-        F.explode(F.sequence(F.lit(0), F.col("g") - 1)).alias("g_block"), F.lit(True).alias("own"), "id", "weight", "unit")
+        F.explode(F.sequence(F.lit(0), F.col("g") - 1)).alias("g_block"), F.lit(True).alias("own"), "id", "weight", "vector")
     visiting = placed.withColumn("cell", F.explode("visits")).join(blocks, "cell").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("h") - 1)).alias("h_block"),
-        F.pmod(salt, F.col("g")).cast("int").alias("g_block"), F.lit(False).alias("own"), "id", "weight", "unit")
+        F.pmod(salt, F.col("g")).cast("int").alias("g_block"), F.lit(False).alias("own"), "id", "weight", "vector")
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
-        return link_block(block, min_cosine)
+        return link_block(block, min_cosine, kind)
 
     found = stored(own.unionAll(visiting).groupBy("cell", "h_block", "g_block")
                    .applyInPandas(link, "id long, links long, other long"), "links")
@@ -140,7 +146,7 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
             connected_groups(found.select("id", "other")))
 
 
-def link_block(block: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+def link_block(block: pd.DataFrame, min_cosine: float, kind: type = np.float64) -> pd.DataFrame:
     """Links between the residents and the visitors of one block.
 
     Each resident gets the weight of the visitors it links with; residents and
@@ -151,7 +157,7 @@ def link_block(block: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     guest = block[~block["own"]]
     if own.empty or guest.empty:
         return pd.DataFrame({"id": [], "links": [], "other": []}).astype("int64")
-    a, b = (np.frombuffer(b"".join(x["unit"]), np.float64).reshape(len(x), -1) for x in (own, guest))
+    a, b = (units(np.frombuffer(b"".join(x["vector"]), kind).reshape(len(x), -1)) for x in (own, guest))
     a_id, b_id = own["id"].to_numpy(), guest["id"].to_numpy()
     linked = a @ b.T >= min_cosine
     linked &= a_id[:, None] != b_id[None, :]
