@@ -1,15 +1,16 @@
 """Remove repeated lines, also nearly equal ones, from a corpus; DataFrame functions only.
 
-Every line gets a SimHash: 96 bits, each the majority of that bit over the hashes
-of the line's words, so similar lines differ in few bits.  The bits are cut into
-four blocks.  Lines that differ in three bits or less have a block in common for
-certain, others with many equal bits most likely; lines with a common block are
-compared by edit distance.  Of each group of connected lines the first one stays.
-
-Lines that are equal after normalising are one line from the start.  In a block
-that very many lines share, all are first compared with one of them; only lines
-that are still in different groups are then compared in pairs, so thousands of
-variants of one line don't make millions of pairs.
+Every line gets a SimHash: 75 bits, each the majority of that bit over the hashes
+of the line's distinct words, so similar lines differ in few bits.  The bits are
+cut into three blocks.  Lines that differ in two bits or less have a block in
+common for certain, others with many equal bits most likely; lines with a common
+block are compared by their edit distance in words.  Of each group of connected
+lines the first one stays.
+
+Lines that are equal after normalising are one line from the start.  In a crowded
+block all lines are first compared with one of them; only those that are still in
+different groups are then compared in pairs, so thousands of variants of one line
+don't make millions of pairs.
 """
 
 from __future__ import annotations
@@ -21,108 +22,128 @@ from pyspark.sql import functions as F
 
 from rillet.llm.common import connected_groups, stored
 
-BLOCKS, BLOCK_BITS = 4, 24
-#: One long adds up three bits of a hash, 21 places apart, so lines may have two million words.
-LANES, LANE_BITS = 3, 21
-MAX_WORDS = (1 << LANE_BITS) - 1
-#: Compared lines are looked up in the texts behind a table of this many hash slots, which every task gets.
-SLOTS = 1 << 20
+#: The SimHash has three blocks of 25 bits: 21 from a word's hash, 4 from a second one.  While votes are
+#: counted, one long holds a counter of 21 bits for the same place of each block, enough for a million words.
+BLOCKS, LANE, MORE = 3, 21, 4
+EACH_BLOCK = sum(1 << (LANE * i) for i in range(BLOCKS))
+MAX_WORDS = (1 << (LANE - 1)) - 1
+#: Lines to compare are found in the texts with a bitmap of this many hash slots, 4 MB that every task gets.
+SLOTS = 1 << 25
+#: Lines of a block with no more than this many are compared in pairs at once.
+PAIRED_LINES = 32
 
 
-def normalised(line: Column) -> Column:
-    """Small letters, and single spaces between words."""
-    small = F.lower(line)
-    return F.when(small.rlike(r"^\s|\s$|\s\s|[\t\r\f\x0B]"), F.trim(F.regexp_replace(small, r"\s+", " "))).otherwise(small)
+def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Lines of at least ``min_chars`` characters in small letters with single spaces, and where they stand."""
+    text = F.col("_text")
+    uneven = reduce(Column.__or__, [text.contains(gap) for gap in ("  ", " \n", "\n ", "\t", "\r", "\f", "\x0b")],
+                    text.startswith(" ") | text.endswith(" "))
+    even = F.regexp_replace(F.trim(F.regexp_replace(text, r"[^\S\n]+", " ")), " ?\n ?", "\n")
+    lines = F.posexplode(F.split(F.lower(F.when(uneven, even).otherwise(text)), "\n"))
+    return (docs.select("_id", "_doc", lines.alias("pos", "line")).filter(F.length("line") >= min_chars)
+            .withColumn("line_id", F.xxhash64("line")))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Normalised lines of at least ``min_chars`` characters, with their document and position."""
-    exploded = docs.select("_id", "_doc", F.posexplode(F.split("_text", "\n")).alias("pos", "raw"))
-    return (exploded.filter(F.length("raw") >= min_chars).select("_id", "_doc", "pos", normalised(F.col("raw")).alias("line"))
-            .filter(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line", F.length("line"))))
+def _word_hashes() -> Column:
+    return F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
 
 
 def _simhashed(lines: DataFrame) -> DataFrame:
-    """One row per line with its SimHash in two longs of 48 bits."""
-    mask = F.lit(sum(1 << (LANE_BITS * lane) for lane in range(LANES)))
-    words = lines.select("_id", "_doc", "pos", "line_id", F.explode(F.split("line", " ")).alias("word")).select(
-        "_id", "_doc", "pos", "line_id", F.xxhash64("word").alias("a"), F.xxhash64("word", F.lit(1)).alias("b"))
-    bits = BLOCKS * BLOCK_BITS
-    sums = [("a", k) for k in range(LANE_BITS)] + [("b", k) for k in range(-(-bits // LANES) - LANE_BITS)]
-    counted = words.groupBy("_id", "_doc", "pos", "line_id").agg(
-        F.count("*").alias("n"),
-        *[F.sum(F.shiftrightunsigned(F.col(name), k).bitwiseAND(mask)).alias(f"s{i}") for i, (name, k) in enumerate(sums)])
-
-    def bit(number: int) -> Column:
-        lane = F.shiftright(F.col(f"s{number // LANES}"), LANE_BITS * (number % LANES)).bitwiseAND(F.lit(MAX_WORDS))
-        return (lane * 2 > F.col("n")).cast("long")
-
-    half = bits // 2
-    signs = [reduce(Column.bitwiseOR, [F.shiftleft(bit(part * half + i), i) for i in range(half)]) for part in range(2)]
-    return counted.filter(F.col("n") <= MAX_WORDS).select("_id", "_doc", "pos", "line_id",
-                                                        signs[0].alias("sign_a"), signs[1].alias("sign_b"))
+    """One row per line with its SimHash; each distinct word has one vote per bit."""
+    votes = lines.select("_id", "_doc", "pos", "line_id", F.explode(F.array_distinct(_word_hashes())).alias("a")).withColumn("b", F.xxhash64("a"))
+    places = [("a", i) for i in range(LANE)] + [("b", i) for i in range(MORE)]
+    counted = votes.groupBy("_id", "_doc", "pos", "line_id").agg(F.count("*").alias("n"), *[
+        F.sum(F.shiftrightunsigned(name, i).bitwiseAND(F.lit(EACH_BLOCK))).alias(f"{name}{i}") for name, i in places])
+    # A counter above half the votes reaches the top bit of its 21 once the rest to it is added.
+    lift = (F.lit(MAX_WORDS) - F.floor(F.col("n") / 2)) * F.lit(EACH_BLOCK)
+    signs = [reduce(Column.bitwiseOR, [
+        F.shiftleft(F.shiftrightunsigned(F.col(f"{name}{i}") + lift, LANE - 1).bitwiseAND(F.lit(EACH_BLOCK)), i)
+        for name, i in places if name == of]).alias(sign) for of, sign in (("a", "sign"), ("b", "more"))]
+    return counted.filter(F.col("n") <= MAX_WORDS).select(
+        "_id", "_doc", "pos", "line_id", *signs)
 
 
 def _differing(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in ("sign_a", "sign_b")), F.lit(0))
+    return F.bit_count(F.col(f"{a}.sign").bitwiseXOR(F.col(f"{b}.sign")))
+
 
+def _one_letter_per_word() -> Column:
+    """The line with every word replaced by one character, chosen by the word's hash."""
+    code = F.transform(_word_hashes(), lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit(0x7FFF))), 4, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
-def _similar(pairs: DataFrame, docs: DataFrame, min_chars: int, min_similarity: float, max_edits: int) -> DataFrame:
-    """Those pairs ``x, y`` of line ids whose lines have few enough edits between them."""
-    wanted = pairs.select(F.col("x").alias("line_id")).unionAll(pairs.select("y")).distinct()
+
+def _letters(wanted: DataFrame, docs: DataFrame, min_chars: int) -> DataFrame:
+    """The lines with the given ids, each word as one letter: ``line_id, line``."""
     slot = F.pmod(F.col("line_id"), F.lit(SLOTS))
-    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())  # SLOTS rows at most
-    texts = (_lines(docs, min_chars).withColumn("slot", slot).join(slots, "slot", "left_semi")
-             .join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]))
-    texts = stored(texts, "line-texts")
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmap = F.broadcast(wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (_lines(docs, min_chars).withColumn("bucket", bucket).withColumn("bit", bit).join(bitmap, "bucket")
+             .filter(F.bit_get(byte, (F.col("bit") % 8).cast("int")) == 1))
+    return found.select("line_id", _one_letter_per_word().alias("line")).distinct().join(wanted, "line_id", "left_semi")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Those pairs ``x, y`` of line ids whose lines have few enough word edits between them."""
     both = (pairs.join(texts.select(F.col("line_id").alias("x"), F.col("line").alias("line_x")), "x")
             .join(texts.select(F.col("line_id").alias("y"), F.col("line").alias("line_y")), "y"))
     longest = F.greatest(F.length("line_x"), F.length("line_y"))
-    allowed = both.withColumn("edits", F.least(F.floor(longest * (1 - min_similarity) + 1e-9), F.lit(max_edits)).cast("int"))
-    close = allowed.filter(F.abs(F.length("line_x") - F.length("line_y")) <= F.col("edits"))
+    edits = F.floor(longest * (1 - min_similarity) + 1e-9).cast("int")
+    close = both.withColumn("edits", edits).filter(F.abs(F.length("line_x") - F.length("line_y")) <= F.col("edits"))
     return close.filter(F.expr("levenshtein(line_x, line_y, edits) >= 0")).select("x", "y")
 
 
-def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarity: float, max_bits: int,
-                max_edits: int) -> DataFrame:
+def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarity: float, max_bits: int) -> DataFrame:
     """Groups of connected lines: ``node`` (a line id) and ``component`` for every line that is like another."""
-    distinct = lines.select("line_id", "sign_a", "sign_b").distinct()
-    block = F.shiftrightunsigned
+    distinct = lines.select("line_id", "sign", "more").distinct()
+    low = F.lit((1 << LANE) - 1)
     keys = F.array(*[
-        block(F.col(("sign_a", "sign_b")[i // 2]), BLOCK_BITS * (i % 2)).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-        .bitwiseOR(F.lit(i << BLOCK_BITS)) for i in range(BLOCKS)])
-    blocks = distinct.select("line_id", "sign_a", "sign_b", F.explode(keys).alias("block"))
+        F.shiftrightunsigned("sign", LANE * i).bitwiseAND(low)
+        .bitwiseOR(F.shiftleft(F.shiftrightunsigned("more", LANE * i).bitwiseAND(F.lit((1 << MORE) - 1)), LANE))
+        .bitwiseOR(F.lit(i << (LANE + MORE))) for i in range(BLOCKS)])
+    blocks = distinct.select("line_id", "sign", F.explode(keys).alias("block"))
     shared = blocks.groupBy("block").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    member = stored(blocks.join(shared.select("block", "first"), "block"), "line-blocks")
-
-    first = distinct.alias("f")
-    near_first = (member.alias("m").join(first, F.col("m.first") == F.col("f.line_id"))
-                  .filter((F.col("m.line_id") != F.col("m.first")) & (_differing("m", "f") <= max_bits))
-                  .select(F.col("m.line_id").alias("x"), F.col("m.first").alias("y")).distinct())
-    links = stored(_similar(stored(near_first, "line-pairs"), docs, min_chars, min_similarity, max_edits), "line-links")
-
+    member = stored(blocks.join(shared, "block"), "line-blocks")
+    crowded = member.filter(F.col("n") > PAIRED_LINES)
+
+    paired = _near_pairs(member.filter(F.col("n") <= PAIRED_LINES), F.lit(True), max_bits)
+    to_first = (crowded.alias("m").join(distinct.alias("f"), F.col("m.first") == F.col("f.line_id"))
+                .filter((F.col("m.line_id") != F.col("m.first")) & (_differing("m", "f") <= max_bits))
+                .select(F.col("m.first").alias("x"), F.col("m.line_id").alias("y")))
+    tried = stored(paired.unionAll(to_first).distinct(), "line-pairs")
+    wanted = tried.select(F.col("x").alias("line_id")).unionAll(tried.select("y")).unionAll(crowded.select("line_id"))
+    texts = stored(_letters(stored(wanted.distinct(), "line-ids"), docs, min_chars), "line-texts")
+    links = stored(_similar(tried, texts, min_similarity), "line-links")
     groups = connected_groups(links)
-    known = member.join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "block", "line_id", "sign_a", "sign_b", F.coalesce("component", "line_id").alias("of"))
+    if crowded.isEmpty():
+        return groups
+
+    known = crowded.join(groups, F.col("line_id") == F.col("node"), "left").select(
+        "block", "line_id", "sign", F.coalesce("component", "line_id").alias("of"))
     mixed = known.groupBy("block").agg(F.min("of").alias("low"), F.max("of").alias("high")).filter("low < high")
-    open_ = stored(known.join(mixed.select("block"), "block", "left_semi"), "line-open")
-    rest = (open_.alias("m").join(open_.alias("f"), (F.col("m.block") == F.col("f.block"))
-                                  & (F.col("m.of") < F.col("f.of")) & (_differing("m", "f") <= max_bits))
-            .select(F.col("m.line_id").alias("x"), F.col("f.line_id").alias("y")).distinct())
-    rest = stored(rest.join(near_first, ["x", "y"], "left_anti"), "line-pairs")
+    apart = stored(known.join(mixed.select("block"), "block", "left_semi"), "line-open")
+    rest = stored(_near_pairs(apart, F.col("m.of") != F.col("f.of"), max_bits).distinct()
+                  .join(tried, ["x", "y"], "left_anti"), "line-pairs")
     if rest.isEmpty():
         return groups
-    return connected_groups(links.unionAll(_similar(rest, docs, min_chars, min_similarity, max_edits)))
+    return connected_groups(links.unionAll(_similar(rest, texts, min_similarity)))
+
+
+def _near_pairs(member: DataFrame, also: Column, max_bits: int) -> DataFrame:
+    """Pairs ``x < y`` of lines in one block whose SimHashes differ in few bits."""
+    return (member.alias("m").join(member.alias("f"), (F.col("m.block") == F.col("f.block"))
+                                   & (F.col("m.line_id") < F.col("f.line_id")) & also & (_differing("m", "f") <= max_bits))
+            .select(F.col("m.line_id").alias("x"), F.col("f.line_id").alias("y")))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 30,
-                min_similarity: float = 0.9, max_bits: int = 20, max_edits: int = 1000,
-                removed_col: str | None = None) -> DataFrame:
+                min_similarity: float = 0.8, max_bits: int = 14, removed_col: str | None = None) -> DataFrame:
     """Keep one occurrence of every group of equal or nearly equal lines; drop the others from the texts.
 
-    Two lines are alike when their edit distance is at most a tenth of the longer
-    one's length (``min_similarity``) and at most ``max_edits``, and their
-    SimHashes share a block and differ in ``max_bits`` bits or less.  Groups are
+    Two lines are alike when one becomes the other by changing, adding or dropping
+    at most a fifth of its words (``min_similarity``), and their SimHashes share a
+    block and differ in ``max_bits`` bits or less.  Groups are
     connected: the occurrence that stays is the one with the smallest document
     id, then position.  Lines under ``min_chars`` characters say too little to be
     copies and stay as they are, like empty ones.
@@ -136,18 +157,19 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(*names).withColumn("_doc", F.xxhash64(id_col, text_col))
     slim = rows.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), "_doc")
     lines = stored(_simhashed(_lines(slim, min_chars)), "lines")
-    groups = line_groups(slim, lines, min_chars, min_similarity, max_bits, max_edits)
+    groups = line_groups(slim, lines, min_chars, min_similarity, max_bits)
     placed = (lines.join(groups, F.col("line_id") == F.col("node"), "left")
               .select("_id", "_doc", "pos", F.coalesce("component", "line_id").alias("of")))
     here = F.struct("_id", "pos", "_doc")
     stays = placed.groupBy("of").agg(F.min(here).alias("stays"), F.count("*").alias("n")).filter("n > 1")
     gone = (placed.join(stays.select("of", "stays"), "of").filter(~here.eqNullSafe(F.col("stays")))
             .groupBy("_doc").agg(F.collect_set("pos").alias("_gone")))
-    parts = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(F.col("_parts"), i)), "\n"))
-    joined = rows.join(gone, "_doc", "left").withColumn("_parts", F.when(F.col("_gone").isNotNull(), parts))
+    # The one-element array binds the split text to a name, so it is split once and not once per line.
+    whole = F.array(F.struct(F.split(text_col, "\n").alias("lines"), F.col("_gone").alias("gone")))
+    thinned = F.transform(whole, lambda doc: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(doc["lines"]) - 1), doc["gone"]), lambda i: F.get(doc["lines"], i)), "\n"))
+    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(thinned[0])
+    joined = rows.join(gone, "_doc", "left")
     out = [text.alias(c) if c == text_col else F.col(c) for c in names]
     if removed_col:
         out.append(F.coalesce(F.array_sort("_gone"), F.array().cast("array<int>")).alias(removed_col))
