@@ -2,13 +2,13 @@
 
 Every line gets a SimHash: 75 bits, each the majority of that bit over the hashes
 of the line's distinct words, so similar lines differ in few bits.  The bits are
-cut into three blocks.  Lines that differ in two bits or less have a block in
-common for certain, others with many equal bits most likely; lines with a common
-block are compared by their edit distance in words.  Of each group of connected
-lines the first one stays.
+cut into six blocks.  Lines that differ in four bits or less have two blocks in
+common for certain, others the more likely the fewer bits differ; lines with two
+common blocks are compared by their edit distance in words.  Of each group of
+connected lines the first one stays.
 
 Lines that are equal after normalising are one line from the start.  In a crowded
-block all lines are first compared with one of them; only those that are still in
+pair of blocks all lines are first compared with one of them; only those that are still in
 different groups are then compared in pairs, so thousands of variants of one line
 don't make millions of pairs.
 """
@@ -16,16 +16,19 @@ don't make millions of pairs.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.common import connected_groups, stored
 
-#: The SimHash has three blocks of 25 bits: 21 from a word's hash, 4 from a second one.  While votes are
-#: counted, one long holds a counter of 21 bits for the same place of each block, enough for a million words.
-BLOCKS, LANE, MORE = 3, 21, 4
-EACH_BLOCK = sum(1 << (LANE * i) for i in range(BLOCKS))
+#: The SimHash has three lanes of 25 bits: 21 from a word's hash, 4 from a second one.  While votes are
+#: counted, one long holds a counter of 21 bits for the same place of each lane, enough for a million words.
+LANES, LANE, MORE = 3, 21, 4
+EACH_LANE = sum(1 << (LANE * i) for i in range(LANES))
+#: A lane is cut into a block of this many bits and one of the others.
+CUT = 12
 MAX_WORDS = (1 << (LANE - 1)) - 1
 #: Lines to compare are found in the texts with a bitmap of this many hash slots, 4 MB that every task gets.
 SLOTS = 1 << 25
@@ -53,11 +56,11 @@ def _simhashed(lines: DataFrame) -> DataFrame:
     votes = lines.select("_id", "_doc", "pos", "line_id", F.explode(F.array_distinct(_word_hashes())).alias("a")).withColumn("b", F.xxhash64("a"))
     places = [("a", i) for i in range(LANE)] + [("b", i) for i in range(MORE)]
     counted = votes.groupBy("_id", "_doc", "pos", "line_id").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned(name, i).bitwiseAND(F.lit(EACH_BLOCK))).alias(f"{name}{i}") for name, i in places])
+        F.sum(F.shiftrightunsigned(name, i).bitwiseAND(F.lit(EACH_LANE))).alias(f"{name}{i}") for name, i in places])
     # A counter above half the votes reaches the top bit of its 21 once the rest to it is added.
-    lift = (F.lit(MAX_WORDS) - F.floor(F.col("n") / 2)) * F.lit(EACH_BLOCK)
+    lift = (F.lit(MAX_WORDS) - F.floor(F.col("n") / 2)) * F.lit(EACH_LANE)
     signs = [reduce(Column.bitwiseOR, [
-        F.shiftleft(F.shiftrightunsigned(F.col(f"{name}{i}") + lift, LANE - 1).bitwiseAND(F.lit(EACH_BLOCK)), i)
+        F.shiftleft(F.shiftrightunsigned(F.col(f"{name}{i}") + lift, LANE - 1).bitwiseAND(F.lit(EACH_LANE)), i)
         for name, i in places if name == of]).alias(sign) for of, sign in (("a", "sign"), ("b", "more"))]
     return counted.filter(F.col("n") <= MAX_WORDS).select(
         "_id", "_doc", "pos", "line_id", *signs)
@@ -97,11 +100,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
 def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarity: float, max_bits: int) -> DataFrame:
     """Groups of connected lines: ``node`` (a line id) and ``component`` for every line that is like another."""
     distinct = lines.select("line_id", "sign", "more").distinct()
-    low = F.lit((1 << LANE) - 1)
+    lanes = [F.shiftrightunsigned("sign", LANE * i).bitwiseAND(F.lit((1 << LANE) - 1)).bitwiseOR(
+        F.shiftleft(F.shiftrightunsigned("more", LANE * i).bitwiseAND(F.lit((1 << MORE) - 1)), LANE)) for i in range(LANES)]
+    parts = [part for lane in lanes for part in (lane.bitwiseAND(F.lit((1 << CUT) - 1)), F.shiftrightunsigned(lane, CUT))]
+    width = LANE + MORE - CUT
     keys = F.array(*[
-        F.shiftrightunsigned("sign", LANE * i).bitwiseAND(low)
-        .bitwiseOR(F.shiftleft(F.shiftrightunsigned("more", LANE * i).bitwiseAND(F.lit((1 << MORE) - 1)), LANE))
-        .bitwiseOR(F.lit(i << (LANE + MORE))) for i in range(BLOCKS)])
+        F.shiftleft(a, width).bitwiseOR(b).bitwiseOR(F.lit(i << (2 * width)))
+        for i, (a, b) in enumerate(combinations(parts, 2))])
     blocks = distinct.select("line_id", "sign", F.explode(keys).alias("block"))
     shared = blocks.groupBy("block").agg(F.min("line_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     member = stored(blocks.join(shared, "block"), "line-blocks")
@@ -142,10 +147,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Keep one occurrence of every group of equal or nearly equal lines; drop the others from the texts.
 
     Two lines are alike when one becomes the other by changing, adding or dropping
-    at most a fifth of its words (``min_similarity``), and their SimHashes share a
-    block and differ in ``max_bits`` bits or less.  Groups are
-    connected: the occurrence that stays is the one with the smallest document
-    id, then position.  Lines under ``min_chars`` characters say too little to be
+    at most a fifth of its words (``min_similarity``), and their SimHashes share two
+    blocks and differ in ``max_bits`` bits or less.  Groups are connected: the
+    occurrence that stays is the one with the smallest document id, then position.  Lines under ``min_chars`` characters say too little to be
     copies and stay as they are, like empty ones.
 
     Returns the columns of ``docs`` with shorter texts; ``removed_col`` adds the
@@ -154,8 +158,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     smallest.  Rows with equal id and text are one document: they keep the same lines.
     """
     names = [c for c in docs.columns if c != removed_col]
-    rows = docs.select(*names).withColumn("_doc", F.xxhash64(id_col, text_col))
-    slim = rows.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), "_doc")
+    slim = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+                       F.xxhash64(id_col, text_col).alias("_doc"))
+    # Other columns travel in one struct, so their names can't meet the ones used here.
+    rest = [F.col(c) for c in names if c not in (id_col, text_col)]
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+                       F.xxhash64(id_col, text_col).alias("_doc"), F.struct(*rest).alias("_rest"))
     lines = stored(_simhashed(_lines(slim, min_chars)), "lines")
     groups = line_groups(slim, lines, min_chars, min_similarity, max_bits)
     placed = (lines.join(groups, F.col("line_id") == F.col("node"), "left")
@@ -165,12 +173,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     gone = (placed.join(stays.select("of", "stays"), "of").filter(~here.eqNullSafe(F.col("stays")))
             .groupBy("_doc").agg(F.collect_set("pos").alias("_gone")))
     # The one-element array binds the split text to a name, so it is split once and not once per line.
-    whole = F.array(F.struct(F.split(text_col, "\n").alias("lines"), F.col("_gone").alias("gone")))
+    whole = F.array(F.struct(F.split("_text", "\n").alias("lines"), F.col("_gone").alias("gone")))
     thinned = F.transform(whole, lambda doc: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(doc["lines"]) - 1), doc["gone"]), lambda i: F.get(doc["lines"], i)), "\n"))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(thinned[0])
+    text = F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(thinned[0])
     joined = rows.join(gone, "_doc", "left")
-    out = [text.alias(c) if c == text_col else F.col(c) for c in names]
+    out = [text.alias(c) if c == text_col else F.col("_id").alias(c) if c == id_col else F.col("_rest")[c].alias(c)
+           for c in names]
     if removed_col:
         out.append(F.coalesce(F.array_sort("_gone"), F.array().cast("array<int>")).alias(removed_col))
     return joined.select(*out)
