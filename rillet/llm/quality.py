@@ -33,6 +33,8 @@ class Shape:
 
 
 SHAPE = Shape()
+#: Text bytes whose features are looked for at once on the driver.
+TRAIN_SLICE_BYTES = 1 << 19
 
 
 def features(column: pa.Array, shape: Shape = SHAPE) -> tuple[np.ndarray, np.ndarray]:
@@ -104,17 +106,21 @@ def train(texts: pa.Array, labels: np.ndarray, shape: Shape = SHAPE, epochs: int
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1, 1, (1 << shape.bucket_bits, shape.length)) / shape.length
     layer, bias = np.zeros((2, shape.length)), np.zeros(2)
-    buckets, offsets = features(texts, shape)
-    docs = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(offsets, offsets[1:])]
+    docs = []
+    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", max_bytes=TRAIN_SLICE_BYTES):
+        buckets, offsets = features(part["text"], shape)
+        for a, b in zip(offsets, offsets[1:]):
+            ids, count = np.unique(buckets[a:b], return_counts=True)
+            docs.append((ids, (count / max(1, b - a)).astype(np.float32)))
     share = np.bincount(labels, minlength=2) / max(len(labels), 1)
     weigh = 0.5 / np.maximum(share, 1e-9)
     steps, done = epochs * len(docs), 0
     for _ in range(epochs):
         for i in rng.permutation(len(docs)):
-            (ids, count), label = docs[i], labels[i]
+            (ids, part), label = docs[i], labels[i]
+            part = part[:, None]
             step = rate * (1 - done / steps) * min(weigh[label], 10)
             done += 1
-            part = (count / count.sum())[:, None] if len(ids) else np.zeros((0, 1))
             hidden = (vectors[ids] * part).sum(axis=0)
             logits = layer @ hidden + bias
             chance = np.exp(logits - logits.max())
@@ -143,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
     sample = sample.sort_by("_id").combine_chunks()
     if not sample.num_rows:
         return Model(np.zeros(1 << SHAPE.bucket_bits, np.float32), 0.0, SHAPE)
-    return train(sample["_text"], sample["_low"].to_numpy().astype(np.int64))
+    return train(sample["_text"].combine_chunks(), sample["_low"].to_numpy().astype(np.int64))
 
 
 def score_texts(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
