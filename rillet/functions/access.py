@@ -1,11 +1,12 @@
 """Binding app-access JSON records to typed columns.
 
-Each ``app_access`` record holds one JSON object.  Scalars are bound as text so
-a field of an unexpected type never spoils the rest of the record, then cast
-leniently: ``nu`` accepts a number or quoted digits (anything else is 0) and
-``time`` is epoch milliseconds.  A record counts as parsed only when its bytes
-are valid UTF-8 and hold a JSON object; everything else (cut off, ``{broken``,
-empty, ``null``, arrays, bad bytes) is marked not ok.
+Each ``app_access`` record holds one JSON object.  Its fields are bound as
+variants, which keep their JSON type, so a field of an unexpected type is null
+and never spoils the rest of the record.  ``nu`` accepts a number or quoted
+digits (anything else is 0) and ``time`` is epoch milliseconds.  A record counts
+as parsed only when its bytes are valid UTF-8 and hold exactly one JSON object;
+everything else (cut off, ``{broken``, empty, ``null``, arrays, text after the
+object, single quotes, bad bytes) is marked not ok.
 """
 
 from __future__ import annotations
@@ -21,28 +22,34 @@ from rillet.sources.kafka import strict_utf8
 ACCESS_FIELDS = ["device", "deviceType", "os", "event", "net", "channel", "uid",
                  "nu", "nu2", "ip", "time", "version", "province", "city", "product"]
 
-CORRUPT = "_corrupt_record"
+# Stands behind the record while it is parsed: it is found only if nothing in the record hides it.
+END = "_end_of_record"
 
-ACCESS_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ACCESS_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())])
+ACCESS_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(name, T.VariantType()) for name in ACCESS_FIELDS] + [T.StructField(END, T.BooleanType())]))
 
-PRODUCT_SCHEMA = T.StructType([T.StructField("category", T.StringType()),
-                               T.StructField("name", T.StringType())])
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
+def bind_access(value: Column) -> Column:
+    """The bytes as a list: the record's object, then the end mark; see ``_is_object``."""
+    text = F.concat(F.lit("["), strict_utf8(value), F.lit(f',{{"{END}":true}}]'))
+    return F.from_json(text, ACCESS_SCHEMA, _JSON_OPTIONS)
+
+
+def _is_object(bound: Column) -> Column:
+    whole = (F.size(bound) == 2) & F.get(bound, 0).isNotNull() & F.get(bound, 1)[END]
+    return F.coalesce(whole, F.lit(False))
 
-def lenient_int(text: Column) -> Column:
-    """Integer from a JSON number or quoted digits; missing, null or non-numeric give 0."""
-    return F.coalesce(text.try_cast("int"), F.lit(0))
 
+def _text(field: Column) -> Column:
+    """A JSON string's text; null for every other type."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
-def bind_access(value: Column) -> tuple[Column, Column]:
-    """``(ok, event)``: whether the bytes hold a JSON object, and the bound struct."""
-    event = F.from_json(strict_utf8(value), ACCESS_SCHEMA, _JSON_OPTIONS)
-    ok = event.isNotNull() & event[CORRUPT].isNull()
-    return ok, event
+
+def _lenient_int(field: Column) -> Column:
+    """Integer from a JSON number or quoted digits; missing, null or non-numeric give 0."""
+    return F.coalesce(F.try_variant_get(field, "$", "string").try_cast("int"), F.lit(0))
 
 
 def access_columns(event: Column, ok: Column, fields: list[str]) -> list[Column]:
@@ -53,15 +60,16 @@ def access_columns(event: Column, ok: Column, fields: list[str]) -> list[Column]
     """
     cols = []
     for name in fields:
-        raw = event[name]
+        field = event[name]
         if name in ("nu", "nu2"):
-            col = lenient_int(raw)
+            col = _lenient_int(field)
         elif name == "time":
-            col = raw.try_cast("bigint")
+            col = F.when(F.schema_of_variant(field) != "STRING", F.try_variant_get(field, "$", "string").try_cast("bigint"))
         elif name == "product":
-            col = F.from_json(raw, PRODUCT_SCHEMA)
+            col = F.struct(*[_text(F.try_variant_get(field, f"$.{part}", "variant")).alias(part)
+                             for part in ("category", "name")])
         else:
-            col = raw
+            col = _text(field)
         cols.append(F.when(ok, col).alias(name))
     return cols
 
@@ -74,13 +82,11 @@ def parse_access(records: DataFrame, fields: list[str], keep: list[str] | None =
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
     records = spread_if_narrow(records, ["partition", "offset"])
-    _, event = bind_access(F.col(value))
     # A one-element explode keeps the parse in one place: filters on the bound
     # fields cannot be pushed below it, so each record is parsed exactly once.
-    bound = records.select(*keep, F.explode(F.array(event)).alias("_ev"))
-    ev = F.col("_ev")
-    ok = ev.isNotNull() & ev[CORRUPT].isNull()
-    return bound.select(*keep, ok.alias("ok"), *access_columns(ev, ok, fields))
+    bound = records.select(*keep, F.explode(F.array(bind_access(F.col(value)))).alias("_ev"))
+    ok = _is_object(F.col("_ev"))
+    return bound.select(*keep, ok.alias("ok"), *access_columns(F.get("_ev", 0), ok, fields))
 
 
 def parsed_access(records: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:

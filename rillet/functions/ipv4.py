@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import control_trim
 
-_DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_DOTTED = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_to_number(ip: Column | str, trim: bool = True) -> Column:

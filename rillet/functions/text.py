@@ -21,7 +21,7 @@ TOKEN_SEPARATORS = "[,， \t\n\u000b\f\r]"
 # Runs of ASCII whitespace, for whitespace word splitting.
 ASCII_WHITESPACE_RUN = "[ \t\n\u000b\f\r]+"
 # Characters at or below U+0020 at either end of a string.
-_EDGE_CONTROL = "^[\u0000- ]+|[\u0000- ]+$"
+_EDGE_CONTROL = "^[\u0000- ]+|[\u0000- ]+\\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 # English month abbreviations accepted in quote times, with their capitalisation.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-_MONTH_NAME_TIME = r"^([0-9]{2})-(" + "|".join(MONTH_ABBREVIATIONS) + r")-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_LOCAL_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_MONTH_NAME_TIME = r"^([0-9]{2})-(" + "|".join(MONTH_ABBREVIATIONS) + r")-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_LOCAL_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 _EPOCH_NTZ = "1970-01-01 00:00:00"
+YEARS_1_TO_9999_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def possible_millis(epoch_ms: Column | str) -> Column:
+    """Epoch milliseconds within the years 1 to 9999; null for all others, which no timestamp can show."""
+    ms = _col(epoch_ms)
+    return F.when(ms.between(*YEARS_1_TO_9999_MS), ms)
+
+
 def millis_to_ts(epoch_ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp."""
-    return F.timestamp_millis(_col(epoch_ms))
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.timestamp_millis(possible_millis(epoch_ms))
 
 
 def wall_clock(epoch_us: Column, zone: str = "UTC") -> Column:
@@ -39,8 +46,8 @@ def format_instant(ts: Column | str, pattern: str, zone: str = "UTC") -> Column:
 
 
 def day_hour(epoch_ms: Column | str, zone: str = "UTC") -> tuple[Column, Column]:
-    """Partition strings ``yyyyMMdd`` and ``HH`` of an epoch-ms time in ``zone``; null for null time."""
-    local = wall_clock(_col(epoch_ms) * 1000, zone)
+    """Partition strings ``yyyyMMdd`` and ``HH`` of an epoch-ms time in ``zone``; null for a missing or impossible time."""
+    local = wall_clock(possible_millis(epoch_ms) * 1000, zone)
     return F.date_format(local, "yyyyMMdd"), F.date_format(local, "HH")
 
 

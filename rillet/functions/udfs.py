@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from rillet.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 from rillet.session import ship_package
 
-_DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+_DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\Z"
 _QUANTUM = Decimal("1e-10")
 # Characters at or below U+0020, trimmed from both ends of an address.
 _EDGE_CHARS = "".join(chr(c) for c in range(33))

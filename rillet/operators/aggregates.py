@@ -2,7 +2,8 @@
 
 Money is summed as ``decimal(38,10)`` and returned as double, so a total does
 not depend on the order in which partial sums meet; the same input always
-gives the same bits, on one core or a thousand.
+gives the same bits, on one core or a thousand.  Amounts that this type can't
+hold (not finite, huge, or under 1e-10) are added as doubles beside it.
 """
 
 from __future__ import annotations
@@ -19,18 +20,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _inexact(value: Column | str) -> Column:
+    """True for amounts that would turn to null or 0 as ``EXACT``."""
+    held = _col(value).try_cast(EXACT)
+    return _col(value).isNotNull() & (held.isNull() | ((held == 0) & (_col(value) != 0)))
+
+
 def exact(value: Column | str) -> Column:
-    return _col(value).cast(EXACT)
+    """The amount as ``EXACT``, for running sums; an amount that it can't hold is an error."""
+    problem = F.concat(F.lit("no exact running sum with the amount "), _col(value).cast("string"))
+    return F.when(_inexact(value), F.raise_error(problem).cast(EXACT)).otherwise(_col(value).try_cast(EXACT))
 
 
 def exact_mean(value: Column | str) -> Column:
     """Mean of non-null values: the exact sum as double divided by their count (null when none)."""
-    return F.sum(exact(value)).cast("double") / F.count(_col(value))
+    return exact_sum(value) / F.count(_col(value))
 
 
 def exact_sum(value: Column | str) -> Column:
     """Sum of non-null values (null when none), computed exactly and returned as double."""
-    return F.sum(exact(value)).cast("double")
+    held = F.sum(F.when(~_inexact(value), _col(value).try_cast(EXACT))).cast("double")
+    rest = F.sum(F.when(_inexact(value), _col(value).cast("double")))
+    return F.when(rest.isNull(), held).otherwise(F.coalesce(held, F.lit(0.0)) + rest)
 
 
 def keyed_sum(df: DataFrame, keys: list[str], value: str, seq: str,

@@ -285,6 +285,6 @@ def write_day_hour(events: DataFrame, path: str) -> None:
     write_partitioned(events, path, ["day", "hour"])
 
 
-def upsert_province_counts(counts: DataFrame, options: dict, table: str, key_type: dict | None = None) -> None:
+def upsert_province_counts(counts: DataFrame, options: dict, table: str) -> None:
     """Merge absolute (province, nu) counts into a keyed table; a null province matches a null province."""
-    upsert(counts, options, table, ["province", "nu"], key_type=key_type)
+    upsert(counts, options, table, ["province", "nu"])

@@ -59,7 +59,7 @@ def parse_delimited(lines: DataFrame, line: str = "line", sep: str = ",",
     """
     fields = lines.withColumn("_f", F.split(F.col(line), re.escape(sep), -1))
     fourth = F.element_at("_f", 4)
-    ok = (F.size("_f") >= 4) & fourth.rlike(r"^[+-]?[0-9]+$") & fourth.try_cast("bigint").isNotNull()
+    ok = (F.size("_f") >= 4) & fourth.rlike(r"^[+-]?[0-9]+\z") & fourth.try_cast("bigint").isNotNull()
     if strict:
         ok = F.when(ok, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("line does not fit the layout: "), F.col(line))))

@@ -145,16 +145,17 @@ def window_avg(spark: SparkSession, tables_dir: str, size: str = "5 seconds") ->
 # ---------------------------------------------------------------- processing-time windows
 
 
-def ingest_tumbling(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
-    """Rows and money per name per processing-time window."""
-    return window_aggregate(spend(spark, tables_dir), "ingest_ts", size, ["name"],
+def ingest_tumbling(spark: SparkSession, tables_dir: str, size: str = "5 seconds",
+                    keys: tuple[str, ...] = ("name",)) -> DataFrame:
+    """Rows and money per name per processing-time window; over all names with ``keys=()``."""
+    return window_aggregate(spend(spark, tables_dir), "ingest_ts", size, [*keys],
                             [F.count(F.lit(1)).alias("n"), exact_sum("money").alias("total")])
 
 
 def ingest_sliding(spark: SparkSession, tables_dir: str, size_seconds: int = 10,
-                   slide_seconds: int = 5) -> DataFrame:
-    """Rows and money over all names per sliding processing-time window (pre-aggregated panes)."""
-    return sliding_pane_aggregate(spend(spark, tables_dir), "ingest_ts", size_seconds, slide_seconds, [],
+                   slide_seconds: int = 5, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Rows and money per sliding processing-time window (pre-aggregated panes), over all names or per ``keys``."""
+    return sliding_pane_aggregate(spend(spark, tables_dir), "ingest_ts", size_seconds, slide_seconds, [*keys],
                                   sums={"total": "money"})
 
 

@@ -1,9 +1,8 @@
 """Restartable streaming jobs over landed or live Kafka records.
 
 Each job is the batch job's plan on a streaming DataFrame: the same parsing
-and counting functions, plus a watermark so that de-duplication state stays
-bounded, an aggregation in ``update`` mode, and ``foreachBatch`` delivery of
-absolute totals.  Absolute values make redelivery of a micro-batch harmless;
+and counting functions, an aggregation in ``update`` mode, and ``foreachBatch``
+delivery of absolute totals.  No record is dropped for being late.  Absolute values make redelivery of a micro-batch harmless;
 the checkpoint (under the shared folder) makes a stop or crash resume exactly
 where it was, without double counting.
 """
@@ -27,32 +26,35 @@ from rillet.sinks.jdbc import append, upsert
 from rillet.sinks.keyvalue import hash_field, write_hash
 from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
 
-# How long a landed copy of a record may trail the original and still be recognised.
-DEFAULT_COPY_DELAY = "1 hour"
 
+def distinct_stream_records(records: DataFrame, topic: str, landed_copies: bool = True) -> DataFrame:
+    """Records of one topic, each (topic, partition, offset) once.
 
-def distinct_stream_records(records: DataFrame, topic: str, delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
-    """Records of one topic, each (topic, partition, offset) once, with de-duplication state bounded by ``delay``."""
+    Landed files may hold a record again at any distance from the first copy, so
+    the key of every record stays in the stream's state; use the RocksDB state
+    store for long topics.  A live topic delivers each offset once: pass
+    ``landed_copies=False`` there, which keeps no state.
+    """
     picked = records.filter(F.col("topic") == topic).select(*RECORD_KEY, "timestamp", "value")
-    return picked.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return picked.dropDuplicates(RECORD_KEY) if landed_copies else picked
 
 
-def word_totals_stream(records: DataFrame, marker: str = "pk", delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def word_totals_stream(records: DataFrame, marker: str = "pk", landed_copies: bool = True) -> DataFrame:
     """Running totals of lower-cased comma tokens of the text topic; marker lines set aside."""
-    lines = distinct_stream_records(records, "word_lines", delay).select(utf8_text("value").alias("line"))
+    lines = distinct_stream_records(records, "word_lines", landed_copies).select(utf8_text("value").alias("line"))
     return marker_free_totals(lines, marker)
 
 
-def marker_lines_stream(records: DataFrame, marker: str = "pk", delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def marker_lines_stream(records: DataFrame, marker: str = "pk", landed_copies: bool = True) -> DataFrame:
     """The quarantined lines (holding ``marker``) with their record ids."""
-    recs = distinct_stream_records(records, "word_lines", delay)
+    recs = distinct_stream_records(records, "word_lines", landed_copies)
     return recs.select(record_id().alias("id"), utf8_text("value").alias("line")).filter(
         F.col("line").contains(marker))
 
 
-def startup_counts_stream(records: DataFrame, delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def startup_counts_stream(records: DataFrame, landed_copies: bool = True) -> DataFrame:
     """Running startup counts per (os, nu) from the access topic."""
-    recs = distinct_stream_records(records, "app_access", delay)
+    recs = distinct_stream_records(records, "app_access", landed_copies)
     parsed = parse_access(recs, ["event", "os", "nu"], keep=[]).filter("ok")
     return parsed.filter(F.col("event") == "startup").groupBy("os", "nu").agg(F.count(F.lit(1)).alias("n"))
 
@@ -68,6 +70,17 @@ def start(totals: DataFrame, deliver: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
+def drain(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait until the query has read all its available input; raise if that takes longer than ``timeout_s``."""
+    try:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
+            raise TimeoutError(f"input was left after {timeout_s} seconds; run again to resume from the checkpoint")
+    finally:
+        query.stop()
+
+
 def hash_delivery(hash_name: str, field: Callable[[], object], value: Callable[[], object],
                   client_factory) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing absolute values into a key-value hash."""
@@ -79,16 +92,15 @@ def hash_delivery(hash_name: str, field: Callable[[], object], value: Callable[[
 
 
 def run_word_totals(spark: SparkSession, records: DataFrame, checkpoint: str, client_factory,
-                    hash_name: str = "word_totals", timeout_s: int = 600) -> None:
+                    hash_name: str = "word_totals", timeout_s: int | None = None) -> None:
     """Drain the available input into hash ``hash_name`` (word -> total) and stop; resumable."""
     deliver = hash_delivery(hash_name, lambda: F.col("word"), lambda: F.col("count"), client_factory)
     query = start(word_totals_stream(records), deliver, checkpoint)
-    query.awaitTermination(timeout_s)
-    query.stop()
+    drain(query, timeout_s)
 
 
 def run_marker_quarantine(records: DataFrame, path: str, checkpoint: str, marker: str = "pk",
-                          timeout_s: int = 600) -> None:
+                          timeout_s: int | None = None) -> None:
     """Drain the text topic's lines holding ``marker`` into a quarantine folder, instead of failing.
 
     A file sink with its own checkpoint: a restart resumes without writing a
@@ -96,34 +108,32 @@ def run_marker_quarantine(records: DataFrame, path: str, checkpoint: str, marker
     """
     query = (marker_lines_stream(records, marker).writeStream.format("parquet").option("path", path)
              .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    query.stop()
+    drain(query, timeout_s)
 
 
 def run_startup_counts(spark: SparkSession, records: DataFrame, checkpoint: str, client_factory,
-                       hash_name: str = "os_nu_counts", timeout_s: int = 600) -> None:
+                       hash_name: str = "os_nu_counts", timeout_s: int | None = None) -> None:
     """Drain the available input into hash fields ``<os>_<nu>`` and stop; resumable."""
     deliver = hash_delivery(hash_name, lambda: hash_field("os", "nu"), lambda: F.col("n"), client_factory)
     query = start(startup_counts_stream(records), deliver, checkpoint)
-    query.awaitTermination(timeout_s)
-    query.stop()
+    drain(query, timeout_s)
 
 
 # ---------------------------------------------------------------- delivery of whole jobs
 
 
-def token_totals_stream(records: DataFrame, delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def token_totals_stream(records: DataFrame, landed_copies: bool = True) -> DataFrame:
     """Running totals of comma tokens of the text topic, tokens unchanged."""
-    lines = distinct_stream_records(records, "word_lines", delay).select(utf8_text("value").alias("line"))
+    lines = distinct_stream_records(records, "word_lines", landed_copies).select(utf8_text("value").alias("line"))
     return token_totals(lines)
 
 
-def upsert_delivery(options: dict, table: str, keys: list[str], key_type: str | None = None,
-                    delete_flag: str | None = None) -> Callable[[DataFrame, int], None]:
+def upsert_delivery(options: dict, table: str, keys: list[str], delete_flag: str | None = None
+                    ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging absolute values into a keyed database table."""
 
     def deliver(batch: DataFrame, _epoch: int) -> None:
-        upsert(batch, options, table, keys, key_type=key_type, delete_flag=delete_flag)
+        upsert(batch, options, table, keys, delete_flag=delete_flag)
 
     return deliver
 
@@ -141,11 +151,10 @@ def append_delivery(options: dict, table: str, batch_size: int = 50) -> Callable
 
 
 def run_token_totals(records: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
-                     timeout_s: int = 600) -> None:
+                     timeout_s: int | None = None) -> None:
     """Drain the text topic's available input, delivering absolute totals per word; resumable."""
     query = start(token_totals_stream(records), deliver, checkpoint)
-    query.awaitTermination(timeout_s)
-    query.stop()
+    drain(query, timeout_s)
 
 
 def current_rows_stream(envelopes: DataFrame, id_field: str = "id") -> DataFrame:
@@ -153,25 +162,23 @@ def current_rows_stream(envelopes: DataFrame, id_field: str = "id") -> DataFrame
     return latest_per_key(envelopes, id_field)
 
 
-def mirror_delivery(options: dict, table: str, columns: list[str], key_type: str | None = None
-                    ) -> Callable[[DataFrame, int], None]:
+def mirror_delivery(options: dict, table: str, columns: list[str]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging the latest change per key into a mirror table (deletes included)."""
 
     def deliver(batch: DataFrame, _epoch: int) -> None:
         image = F.col("image")
         rows = batch.select("id", *[image[c].alias(c) for c in columns],
                             F.when(F.col("op") == "d", 1).otherwise(0).alias("deleted"))
-        upsert(rows, options, table, ["id"], key_type=key_type, delete_flag="deleted")
+        upsert(rows, options, table, ["id"], delete_flag="deleted")
 
     return deliver
 
 
 def run_mirror(envelopes: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
-               timeout_s: int = 600) -> None:
+               timeout_s: int | None = None) -> None:
     """Drain available change envelopes into a mirror table; resumable."""
     query = start(current_rows_stream(envelopes), deliver, checkpoint)
-    query.awaitTermination(timeout_s)
-    query.stop()
+    drain(query, timeout_s)
 
 
 def warehouse_delivery(ranges: DataFrame, warehouse: str, quarantine: str, zone: str = "UTC"
@@ -202,14 +209,13 @@ def warehouse_delivery(ranges: DataFrame, warehouse: str, quarantine: str, zone:
 
 
 def run_warehouse_load(records: DataFrame, ranges: DataFrame, warehouse: str, quarantine: str,
-                       checkpoint: str, zone: str = "UTC", timeout_s: int = 600) -> None:
+                       checkpoint: str, zone: str = "UTC", timeout_s: int | None = None) -> None:
     """Drain the access topic's available input into the warehouse and quarantine folders; resumable."""
     recs = distinct_stream_records(records, "app_access")
     query = (recs.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(warehouse_delivery(ranges, warehouse, quarantine, zone))
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    query.stop()
+    drain(query, timeout_s)
 
 
 def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,

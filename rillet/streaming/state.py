@@ -198,7 +198,7 @@ def as_of_names(events: DataFrame, key: str, seq: str, kind: str, value: str, mi
 
     ``events`` holds both inputs: ``kind`` 0 for an update (carrying ``value``),
     1 for a fact.  On equal seq the update applies first.  Output: ``seq, key, value``
-    for facts; a key without updates gives ``missing``.
+    for facts; a key without updates, or a null key, gives ``missing``.
     """
     ship_package(events.sparkSession)
 
@@ -218,8 +218,10 @@ def as_of_names(events: DataFrame, key: str, seq: str, kind: str, value: str, mi
 
     schema = f"{seq} bigint, {key} string, {value} string"
     keyed = events.filter(F.col(key).isNotNull())
-    return keyed.groupBy(key).applyInPandasWithState(step, schema, "current string", "append",
-                                                     GroupStateTimeout.NoTimeout)
+    named = keyed.groupBy(key).applyInPandasWithState(step, schema, "current string", "append",
+                                                      GroupStateTimeout.NoTimeout)
+    rest = events.filter(F.col(key).isNull() & (F.col(kind) == 1))
+    return named.unionAll(rest.select(F.col(seq).cast("bigint"), F.col(key).cast("string"), F.lit(missing).alias(value)))
 
 
 def v_shape_matches(df: DataFrame, key: str, ts: str, tie: str, price: str) -> DataFrame:

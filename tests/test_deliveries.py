@@ -57,8 +57,8 @@ def test_province_upsert_twice(spark, sf001):
     options = derby("provinces")
     counts = access_reports.startups_by_province(spark, sf001)
     for _ in range(2):
-        access_reports.upsert_province_counts(counts, options, "province_counts", {"province": "VARCHAR(4000)"})
-    got = sorted((tuple(r) for r in jdbc_scan(spark, options, table="province_counts").collect()), key=repr)
+        access_reports.upsert_province_counts(counts, options, "province_counts")
+    got = sorted((tuple(r) for r in jdbc_scan(spark, options, table="province_counts").drop("row_key").collect()), key=repr)
     assert got == sorted((tuple(r) for r in counts.collect()), key=repr)
     assert any(r[0] is None for r in got)
 

@@ -51,11 +51,11 @@ def test_token_totals_upserted_and_replayed(spark, sf001):
     schema = records.withColumn("_t", F.lit(0).cast("bigint")).schema
     options = derby("tokens")
     checkpoint = os.path.join(shared_dir(spark), f"tokens-{uuid.uuid4().hex[:8]}")
-    deliver = jobs.upsert_delivery(options, "word_totals", ["word"], key_type="VARCHAR(4000)")
+    deliver = jobs.upsert_delivery(options, "word_totals", ["word"])
     jobs.run_token_totals(_stream(spark, root, schema), checkpoint, deliver)
     jobs.run_token_totals(_stream(spark, root, schema), checkpoint, deliver)  # restart: nothing new
     deliver(words.word_count_delivery(spark, sf001), 0)  # a replayed delivery of absolute totals
-    got = sorted(tuple(r) for r in jdbc_scan(spark, options, table="word_totals").collect())
+    got = sorted(tuple(r) for r in jdbc_scan(spark, options, table="word_totals").drop("row_key").collect())
     want = sorted(tuple(r) for r in words.word_count_delivery(spark, sf001).collect())
     assert got == want
 
@@ -66,9 +66,9 @@ def test_cdc_mirror_stream(spark, sf001):
     root = _land(spark, raw.filter("source.db = 'shop' and source.table = 'member'"), 3, "ts_ms")
     options = derby("mirror")
     checkpoint = os.path.join(shared_dir(spark), f"mirror-{uuid.uuid4().hex[:8]}")
-    deliver = jobs.mirror_delivery(options, "member_copy", ["name", "level", "city"], key_type="VARCHAR(4000)")
+    deliver = jobs.mirror_delivery(options, "member_copy", ["name", "level", "city"])
     jobs.run_mirror(_stream(spark, root, raw.schema), checkpoint, deliver)
-    got = sorted(tuple(r) for r in jdbc_scan(spark, options, table="member_copy").collect())
+    got = sorted(tuple(r) for r in jdbc_scan(spark, options, table="member_copy").drop("row_key").collect())
     from rillet.operators.cdc import current_table
     want = sorted((r.id, r.image.get("name"), r.image.get("level"), r.image.get("city"))
                   for r in current_table(member).collect())
