@@ -10,11 +10,11 @@ one window over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.aggregates import exact
-from rillet.operators.ordered import global_prefix_max
+from rillet.operators.aggregates import exact, exact_sum
+from rillet.operators.ordered import Scan, global_prefix_max, keyed_prefix
 
 ON_TIME, LATE_UPDATE, TOO_LATE, LATE = "on_time", "late_update", "too_late", "late"
 
@@ -41,10 +41,19 @@ def tag_lateness(df: DataFrame, seq: str, event_ms: str, size_ms: int, delay_ms:
                          last.alias("window_last_ms"), status.alias("status")).drop("_seen")
 
 
+def store_by_status(tagged: DataFrame, path: str) -> DataFrame:
+    """Write the tagged rows to a new folder, one subfolder per status, and return them as stored.
+
+    The folders of late rows are their side tables; one pass writes them all.
+    """
+    tagged.write.partitionBy("status").parquet(path)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path).select(*tagged.columns)
+
+
 def on_time_window_sums(tagged: DataFrame, keys: list[str], value: str, size_ms: int) -> DataFrame:
     """The main output beside the side output: per (window, key) sums of on-time rows."""
     kept = tagged.filter(F.col("status") == ON_TIME)
-    return kept.groupBy("window_start", *keys).agg(F.sum(exact(value)).cast("double").alias("total")) \
+    return kept.groupBy("window_start", *keys).agg(exact_sum(value).alias("total")) \
         .withColumn("window_end", F.col("window_start") + F.expr(f"make_dt_interval(0, 0, 0, {size_ms / 1000})"))
 
 
@@ -52,11 +61,10 @@ def emitted_totals(tagged: DataFrame, keys: list[str], value: str, seq: str) ->
     """Add ``emitted_total`` to late-update rows: the corrected sum their window re-emits.
 
     The sum runs over the (key, window) rows that were accepted (on time or late
-    update) with seq at or below the row.  A window of one key is a small group,
-    so an ordinary window partitioned by (window, key) suffices.
+    update) with seq at or below the row.  It is scanned in blocks, so a hot key's
+    window isn't one task's work.
     """
-    accepted = F.col("status") != TOO_LATE
-    frame = Window.partitionBy("window_start", *keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(F.when(accepted, exact(value))).over(frame)
-    return tagged.withColumn(
-        "emitted_total", F.when(F.col("status") == LATE_UPDATE, running.cast("double")))
+    accepted = F.when(F.col("status") != TOO_LATE, exact(value))
+    running = keyed_prefix(tagged, ["window_start", *keys], seq, [Scan("_running", "sum", accepted)])
+    return running.withColumn(
+        "emitted_total", F.when(F.col("status") == LATE_UPDATE, F.col("_running").cast("double"))).drop("_running")

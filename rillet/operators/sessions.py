@@ -25,9 +25,12 @@ SKEY = "_skey"
 
 
 def gap_sessions(df: DataFrame, ts: str, gap_seconds: float, keys: list[str],
-                 value: str | None = None, buckets_per_block: int | None = None) -> DataFrame:
+                 value: str | None = None, buckets_per_block: int | None = None, kind: str | None = None) -> DataFrame:
     """One row per session: ``*keys, session_start, session_end, n, total``.
 
+    ``kind`` names a column with few different values and adds ``kinds``, the
+    number of different non-null ones in the session.
+
     ``total`` is the exact sum of non-null ``value`` (null when none), returned
     as double; it is omitted when ``value`` is None.
 
@@ -42,10 +45,10 @@ def gap_sessions(df: DataFrame, ts: str, gap_seconds: float, keys: list[str],
     t = F.unix_micros(F.col(ts))
     rows = df.filter(F.col(ts).isNotNull()).select(
         key_struct(keys).alias(SKEY), t.alias("_t"),
-        *([exact(value).alias("_v")] if value else []))
+        *([exact(value).alias("_v")] if value else []), *([F.col(kind).alias("_kind")] if kind else []))
     buckets = rows.groupBy(SKEY, F.floor(F.col("_t") / gap_us).alias("_bucket")).agg(
         F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_n"),
-        *([F.sum("_v").alias("_s")] if value else []))
+        *([F.sum("_v").alias("_s")] if value else []), *([F.collect_set("_kind").alias("_kinds")] if kind else []))
     if buckets_per_block is None and keys:
         order = Window.partitionBy(SKEY).orderBy("_lo")
         flagged = buckets.withColumn("_new", F.when(
@@ -61,9 +64,10 @@ def gap_sessions(df: DataFrame, ts: str, gap_seconds: float, keys: list[str],
         numbered = blocked_prefix(flagged, [SKEY], [F.col("_lo")], block, [Scan("_sid", "sum", F.col("_new"))])
     sessions = numbered.groupBy(SKEY, "_sid").agg(
         F.min("_lo").alias("_start"), F.max("_hi").alias("_end"), F.sum("_n").alias("n"),
-        *([F.sum("_s").cast("double").alias("total")] if value else []))
+        *([F.sum("_s").cast("double").alias("total")] if value else []),
+        *([F.size(F.array_distinct(F.flatten(F.collect_list("_kinds")))).cast("bigint").alias("kinds")] if kind else []))
     return sessions.select(
         *[F.col(f"{SKEY}.{k}").alias(k) for k in keys],
         F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros(F.col("_end") + gap_us).alias("session_end"),
-        "n", *(["total"] if value else []))
+        "n", *(["total"] if value else []), *(["kinds"] if kind else []))

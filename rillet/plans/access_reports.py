@@ -9,13 +9,15 @@ aggregation before the exchange absorbs any hot key (such as a load-test user).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.access import parse_access
-from rillet.functions.timefmt import day_hour, millis_to_ts
+from rillet.functions.timefmt import day_hour, millis_to_ts, possible_millis
 from rillet.operators import ranges as range_join
+from rillet.operators.sessions import gap_sessions
 from rillet.operators.windows import sliding_pane_aggregate
+from rillet.session import fresh_subdir
 from rillet.sinks.files import write_partitioned
 from rillet.sinks.jdbc import upsert
 from rillet.sources.kafka import distinct_records, record_id, topic_records
@@ -89,20 +91,20 @@ def daily_active_users(spark: SparkSession, tables_dir: str, zone: str = "UTC")
     every task instead of being collected in one place.
     """
     events = access_events(_kafka(spark, tables_dir), ["uid", "time"],
-                           event_filter=F.col("time").isNotNull() & F.col("uid").isNotNull())
+                           event_filter=possible_millis("time").isNotNull() & F.col("uid").isNotNull())
     day, _ = day_hour("time", zone)
     per_user = events.groupBy(day.alias("day"), "uid").agg(F.count(F.lit(1)).alias("_n"))
     return per_user.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"), F.sum("_n").alias("events"))
 
 
 def event_delay_profile(spark: SparkSession, tables_dir: str, late_after_ms: int = 60_000,
-                        zone: str = "UTC", accuracy: int = 10_000) -> DataFrame:
+                        zone: str = "UTC") -> DataFrame:
     """Per hour of event time: events, how many landed more than ``late_after_ms`` after
     they happened, and the median and 99th-percentile delay (record time minus event time).
 
-    Percentiles come from a mergeable sketch (``percentile_approx``), so memory
-    per hour stays bounded however many events it holds; they are exact while
-    an hour has fewer than ``accuracy`` events.
+    Events are counted per hour and delay first; the percentiles are then exact
+    (the smallest delay that so many events don't exceed) and an hour's task sees
+    a row per different delay, not per event.
     """
     kafka = _kafka(spark, tables_dir)
     records = topic_records(kafka, ACCESS_TOPIC).select(
@@ -111,12 +113,27 @@ def event_delay_profile(spark: SparkSession, tables_dir: str, late_after_ms: int
     timed = parsed.filter(F.col("ok") & F.col("time").isNotNull()).select("partition", "offset", "_rec_ms", "time")
     events = timed.distinct()
     day, hour = day_hour("time", zone)
-    delay = F.col("_rec_ms") - F.col("time")
-    return events.groupBy(day.alias("day"), hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(delay > F.lit(late_after_ms)).alias("late"),
-        F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_ms"),
-        F.percentile_approx(delay, 0.99, accuracy).alias("p99_delay_ms"))
+    counts = events.filter(possible_millis("time").isNotNull()).groupBy(
+        day.alias("day"), hour.alias("hour"), (F.col("_rec_ms") - F.col("time")).alias("_delay")).agg(F.count("*").alias("_n"))
+    order = Window.partitionBy("day", "hour")
+    ranked = counts.withColumn("_upto", F.sum("_n").over(order.orderBy("_delay"))).withColumn("_all", F.sum("_n").over(order))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("_delay")))
+
+    return ranked.groupBy("day", "hour").agg(
+        F.sum("_n").alias("events"),
+        F.sum(F.when(F.col("_delay") > late_after_ms, F.col("_n")).otherwise(0)).alias("late"),
+        percentile(50).alias("p50_delay_ms"), percentile(99).alias("p99_delay_ms"))
+
+
+def session_gap_by_user(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's sessions of app events: a session ends when nothing happens for ``gap_seconds``."""
+    events = access_events(_kafka(spark, tables_dir), ["uid", "time", "event"],
+                           event_filter=F.col("uid").isNotNull() & possible_millis("time").isNotNull())
+    timed = events.select("uid", "event", millis_to_ts("time").alias("ts"))
+    return gap_sessions(timed, "ts", gap_seconds, ["uid"], kind="event").select(
+        "uid", "session_start", "session_end", F.col("n").alias("events"), F.col("kinds").alias("event_types"))
 
 
 # ---------------------------------------------------------------- parsing
@@ -183,7 +200,7 @@ def startups_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 def province_hourly_startups(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     """Hourly startup counts per province and ``nu``; events without a time are dropped."""
     startups = access_events(_kafka(spark, tables_dir), ["event", "ip", "nu", "time"],
-                             event_filter=(F.col("event") == STARTUP) & F.col("time").isNotNull())
+                             event_filter=(F.col("event") == STARTUP) & possible_millis("time").isNotNull())
     ranges = read_table(spark, tables_dir, "ip_ranges").select("start_ip", "end_ip", "province")
     day, hour = day_hour("time", zone)
     placed = range_join.ip_range_enrich(startups.select("ip", "nu", day.alias("day"), hour.alias("hour")),
@@ -224,7 +241,7 @@ def sliding_event_count(spark: SparkSession, tables_dir: str, size: str = "5 min
                         slide: str = "1 minute") -> DataFrame:
     """Events per event type in sliding event-time windows."""
     events = access_events(_kafka(spark, tables_dir), ["event", "time"],
-                           event_filter=F.col("time").isNotNull())
+                           event_filter=possible_millis("time").isNotNull())
     timed = events.select("event", millis_to_ts("time").alias("ts"))
     return sliding_pane_aggregate(timed, "ts", _seconds(size), _seconds(slide), ["event"])
 
@@ -243,7 +260,7 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
     size_ms, slide_ms = _seconds(size) * 1000, _seconds(slide) * 1000
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    keep = (~F.col("event").eqNullSafe(F.lit(STARTUP)) & F.col("time").isNotNull()
+    keep = (~F.col("event").eqNullSafe(F.lit(STARTUP)) & possible_millis("time").isNotNull()
             & F.col("product.name").isNotNull())
     parsed = parse_access(access_records(_kafka(spark, tables_dir)), ["event", "time", "product"])
     rows = parsed.filter(F.col("ok") & keep).select(
@@ -280,6 +297,13 @@ def write_quarantine(records: DataFrame, path: str, replace: bool = False) -> in
     return int(seen.get["bad"])
 
 
+def access_quarantine_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The stored table of access records that do not parse, for repair; running it again on ``path`` replaces it."""
+    path = path or fresh_subdir(spark, "quarantine")
+    write_quarantine(_kafka(spark, tables_dir), path, replace=True)
+    return spark.read.schema("id string, value binary").parquet(path)
+
+
 def write_day_hour(events: DataFrame, path: str) -> None:
     """Write parsed events partitioned by ``day`` and ``hour``; a re-run replaces only the hours it writes."""
     write_partitioned(events, path, ["day", "hour"])

@@ -14,9 +14,10 @@ from rillet.functions.timefmt import format_instant
 from rillet.functions.timefmt import shift_hours as shift_hours_expr
 from rillet.operators import aggregates as agg
 from rillet.operators.aggregates import exact, exact_mean, exact_sum
-from rillet.operators.lateness import emitted_totals, tag_lateness
+from rillet.operators.lateness import emitted_totals, on_time_window_sums, store_by_status, tag_lateness
 from rillet.operators.sessions import gap_sessions
 from rillet.operators.windows import sliding_pane_aggregate, window_aggregate
+from rillet.session import fresh_subdir
 from rillet.sources.tables import read_table
 
 
@@ -167,19 +168,39 @@ def ingest_session(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.
 # ---------------------------------------------------------------- lateness
 
 
-def late_rows(spark: SparkSession, tables_dir: str, size_ms: int = 10_000, delay_ms: int = 5_000) -> DataFrame:
-    """Each row's window and whether that window had closed when the row arrived."""
+def _stored_lateness(spark: SparkSession, tables_dir: str, size_ms: int, delay_ms: int, path: str | None) -> DataFrame:
     rows = spend(spark, tables_dir).select("seq", "name", "event_ms", "money")
     tagged = tag_lateness(rows, "seq", "event_ms", size_ms, delay_ms)
-    return tagged.select("seq", "name", "window_start", "status")
+    return store_by_status(tagged, path or fresh_subdir(spark, "late-rows"))
+
+
+def late_rows(spark: SparkSession, tables_dir: str, size_ms: int = 10_000, delay_ms: int = 5_000,
+              path: str | None = None) -> DataFrame:
+    """Each row's window and whether that window had closed when the row arrived.
+
+    Rows are stored under ``path`` (a new folder under the shared one by
+    default); its subfolder ``status=late`` is the side table of late rows.
+    """
+    return _stored_lateness(spark, tables_dir, size_ms, delay_ms, path).select("seq", "name", "window_start", "status")
+
+
+def late_rows_main_output(spark: SparkSession, tables_dir: str, size_ms: int = 10_000, delay_ms: int = 5_000,
+                          path: str | None = None) -> DataFrame:
+    """Money per window and name over on-time rows; late rows go to the side table, as in ``late_rows``."""
+    stored = _stored_lateness(spark, tables_dir, size_ms, delay_ms, path)
+    return on_time_window_sums(stored, ["name"], "money", size_ms).select("window_start", "window_end", "name", "total")
 
 
 def allowed_lateness(spark: SparkSession, tables_dir: str, size_ms: int = 6_000, delay_ms: int = 2_000,
-                     grace_ms: int = 3_000) -> DataFrame:
-    """On time, late-but-within-grace (with the corrected window sum) or too late."""
+                     grace_ms: int = 3_000, path: str | None = None) -> DataFrame:
+    """On time, late-but-within-grace (with the corrected window sum) or too late.
+
+    Rows are stored as in ``late_rows``; ``status=too_late`` is the side table.
+    """
     rows = spend(spark, tables_dir).select("seq", "name", "event_ms", "money")
     tagged = tag_lateness(rows, "seq", "event_ms", size_ms, delay_ms, grace_ms)
-    return emitted_totals(tagged, ["name"], "money", "seq").select(
+    totals = emitted_totals(tagged, ["name"], "money", "seq")
+    return store_by_status(totals, path or fresh_subdir(spark, "late-rows")).select(
         "seq", "name", "window_start", "status", "emitted_total")
 
 
