@@ -8,7 +8,7 @@ every task before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import millis_to_ts
@@ -92,6 +92,27 @@ def sliding_pane_aggregate(df: DataFrame, ts: str, size_seconds: int, slide_seco
                       *keys, *([count] if count else []), *sums)
 
 
+def moving_mean(df: DataFrame, keys: list[str], ts: str, value: str, span_seconds: int, name: str) -> DataFrame:
+    """Add the mean of the key's values from ``span_seconds`` before each row's time up to that time.
+
+    ``ts`` has whole seconds.  Values are first merged to one (sum, count) per key and
+    second.  Time is cut into blocks; seconds near the end of a block also go to
+    the next one, so a task scans one block of a key, however many rows the key has.
+    Rows with a null time or value must be dropped before; a null key is one group.
+    """
+    block = max(span_seconds, 3600)
+    seconds = (df.groupBy(F.struct(*keys).alias("_key"), F.unix_seconds(ts).alias("_s"))
+               .agg(F.sum(exact(value)).alias("_sum"), F.count(value).alias("_n")))
+    own = F.floor(F.col("_s") / F.lit(block)).cast("bigint")
+    blocks = F.array_distinct(F.array(own, F.floor((F.col("_s") + F.lit(span_seconds)) / F.lit(block)).cast("bigint")))
+    spread = seconds.withColumn("_own", own).withColumn("_blk", F.explode(blocks))
+    span = Window.partitionBy("_key", "_blk").orderBy("_s").rangeBetween(-span_seconds, 0)
+    mean = F.sum("_sum").over(span).cast("double") / F.sum("_n").over(span)
+    means = spread.withColumn(name, mean).filter("_blk = _own").select("_key", "_s", name)
+    rows = df.withColumn("_key", F.struct(*keys)).withColumn("_s", F.unix_seconds(ts))
+    return rows.join(means, ["_key", "_s"]).select(*df.columns, name)
+
+
 def window_apply(df: DataFrame, ts: str, size: str, keys: list[str], fn, schema: str) -> DataFrame:
     """Run ``fn(pandas_frame) -> pandas_frame`` over the whole contents of each (window, *keys).
 

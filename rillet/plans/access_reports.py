@@ -136,6 +136,49 @@ def session_gap_by_user(spark: SparkSession, tables_dir: str, gap_seconds: int =
         "uid", "session_start", "session_end", F.col("n").alias("events"), F.col("kinds").alias("event_types"))
 
 
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product category, the users who browsed, then clicked, then paid.
+
+    A user counts for a step only with an event at or after one that reached the
+    step before.  Sending an event again changes nothing, so events are reduced to
+    distinct (user, category, event, time) at once.  The first browse and the last
+    pay of a user enclose the clicks that lead to a purchase.
+    """
+    wanted = F.col("event").isin("browse", "click", "pay") & F.col("uid").isNotNull() & F.col("time").isNotNull()
+    parsed = parse_access(access_records(_kafka(spark, tables_dir)), ["uid", "event", "time", "product"])
+    events = parsed.filter(F.col("ok") & wanted & F.col("product.category").isNotNull()).select(
+        "uid", F.col("product.category").alias("category"), "event", "time").distinct()
+    user = ["uid", "category"]
+
+    def time_of(event: str) -> Column:
+        return F.when(F.col("event") == event, F.col("time"))
+
+    bounds = events.groupBy(*user).agg(F.min(time_of("browse")).alias("_browse"), F.max(time_of("pay")).alias("_pay"))
+    click = time_of("click")
+    steps = events.join(bounds, user).groupBy(*user).agg(
+        F.max(F.col("_browse").isNotNull()).alias("_1"),
+        F.max(F.coalesce(click >= F.col("_browse"), F.lit(False))).alias("_2"),
+        F.max(F.coalesce(click.between(F.col("_browse"), F.col("_pay")), F.lit(False))).alias("_3"))
+    return steps.groupBy("category").agg(
+        F.count_if("_1").alias("browsed"), F.count_if("_2").alias("clicked"), F.count_if("_3").alias("paid"))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first-use day (UTC) came back so many days later.
+
+    Events are reduced to distinct (user, day) before anything is compared, so
+    a very active user is a row per day.
+    """
+    parsed = parse_access(access_records(_kafka(spark, tables_dir)), ["uid", "time"])
+    days = parsed.filter(F.col("ok") & F.col("uid").isNotNull() & possible_millis("time").isNotNull()).select(
+        "uid", F.date_from_unix_date(F.floor(F.col("time") / F.lit(86_400_000)).cast("int")).alias("day")).distinct()
+    dated = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("uid")))
+    counts = dated.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("cohort_size", size).withColumn("rate", F.col("users") / F.col("cohort_size"))
+
+
 # ---------------------------------------------------------------- parsing
 
 

@@ -165,6 +165,17 @@ def ingest_session(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.
     return gap_sessions(spend(spark, tables_dir), "ingest_ts", gap_seconds, [], "money")
 
 
+def ingest_name_share(spark: SparkSession, tables_dir: str, size_seconds: int = 10,
+                      slide_seconds: int = 5) -> DataFrame:
+    """Each name's rows and money per sliding processing-time window, beside the total of all names."""
+    named = ingest_sliding(spark, tables_dir, size_seconds, slide_seconds, keys=("name",))
+    # The totals come from the same per-name counts, which are few, not from the rows again.
+    every = named.groupBy("window_start").agg(F.sum("n").alias("all_n"), exact_sum("total").alias("all_total"))
+    return named.join(every, "window_start").select(
+        "window_start", "window_end", "name", "n", "total", "all_n", "all_total",
+        (F.col("n") / F.col("all_n")).alias("share"))
+
+
 # ---------------------------------------------------------------- lateness
 
 

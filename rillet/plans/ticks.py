@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import parse_month_name_time as month_name_ts
 from rillet.operators import patterns
+from rillet.operators.windows import moving_mean
 from rillet.session import ship_package
 from rillet.sources.tables import read_table
 
@@ -35,6 +36,16 @@ def v_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.v_shapes(quotes, ["symbol"], "ts", "tick_id", "price", fold_repeats=True)
 
 
+def moving_avg_price(spark: SparkSession, tables_dir: str, span_seconds: int = 60) -> DataFrame:
+    """Each quote with the mean price of its symbol over the last ``span_seconds``, both ends included.
+
+    Repeated quotes (same symbol, time and price) count once, under their lowest id.
+    """
+    quotes = readable_quotes(ticks(spark, tables_dir)).groupBy("symbol", "ts", "price").agg(F.min("tick_id").alias("tick_id"))
+    return moving_mean(quotes, ["symbol"], "ts", "price", span_seconds, "avg_price").select(
+        "tick_id", "symbol", "ts", "price", "avg_price")
+
+
 def split_time(rows: DataFrame, text: str = "time_text") -> DataFrame:
     """Lateral split of a time text at its first space into ``days`` and ``hours``.
 

@@ -25,6 +25,7 @@ from rillet.sinks.batches import write_batch
 from rillet.sinks.jdbc import append, upsert
 from rillet.sinks.keyvalue import hash_field, write_hash
 from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
+from rillet.streaming.state import running_totals
 
 
 def distinct_stream_records(records: DataFrame, topic: str, landed_copies: bool = True) -> DataFrame:
@@ -60,9 +61,10 @@ def startup_counts_stream(records: DataFrame, landed_copies: bool = True) -> Dat
 
 
 def start(totals: DataFrame, deliver: Callable[[DataFrame, int], None], checkpoint: str,
-          available_now: bool = True, trigger_seconds: int = 5, name: str | None = None) -> StreamingQuery:
-    """Run an aggregating stream in ``update`` mode, handing each micro-batch to ``deliver``."""
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(deliver)
+          available_now: bool = True, trigger_seconds: int = 5, name: str | None = None,
+          output_mode: str = "update") -> StreamingQuery:
+    """Run a stream, by default an aggregating one in ``update`` mode, handing each micro-batch to ``deliver``."""
+    writer = totals.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(deliver)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -157,6 +159,17 @@ def run_token_totals(records: DataFrame, checkpoint: str, deliver: Callable[[Dat
     drain(query, timeout_s)
 
 
+def run_running_totals(rows: DataFrame, path: str, checkpoint: str, key: str = "name", value: str = "money",
+                       seq: str = "seq", timeout_s: int | None = None) -> None:
+    """Drain the available rows, storing each with its key's running total under ``path``; resumable.
+
+    Totals live in the checkpoint, and a micro-batch that is delivered again replaces its own rows.
+    """
+    query = start(running_totals(rows, key, value, seq), lambda batch, epoch: write_batch(batch, path, epoch),
+                  checkpoint, output_mode="append")
+    drain(query, timeout_s)
+
+
 def current_rows_stream(envelopes: DataFrame, id_field: str = "id") -> DataFrame:
     """Per (db, table, id), the latest change seen so far (streaming ``max_by``; replayed copies change nothing)."""
     return latest_per_key(envelopes, id_field)
