@@ -6,17 +6,17 @@ call functions by name in SQL text or need a client per task.  All run as
 Arrow-batched pandas code, never row by row.
 
 * ``ip_parser(ip)``: ``province-city`` from an injected resolver.
-* ``avg_price(x)``: mean of non-null values from a mergeable accumulator.
+* ``avg_price(x)``: mean of non-null values, from ``RunningMean``.
 * ``map_with_resource``: set up a resource once per task, map every row, tear down.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,6 @@ from rillet.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 from rillet.session import ship_package
 
 _DOTTED = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\Z"
-_QUANTUM = Decimal("1e-10")
 # Characters at or below U+0020, trimmed from both ends of an address.
 _EDGE_CHARS = "".join(chr(c) for c in range(33))
 
@@ -145,23 +144,55 @@ def register_ip_parser(spark: SparkSession, resolver_factory: Callable[[], objec
     spark.udf.register(name, ip_parser)
 
 
-def register_avg_price(spark: SparkSession, name: str = "avg_price") -> None:
-    """Register ``name(x double) -> double``: mean of non-null inputs, null when there are none.
+class RunningMean:
+    """A mean that takes values in, gives them back and merges with other means.
 
-    The accumulator is (sum, count): adding a value adds to both, retracting
-    subtracts from both, and merging two accumulators adds them component-wise,
-    so partial results combine to the same mean as one pass.
+    The sum is kept as a double and what rounding took from it, so partial means
+    combine to the mean of one pass, and a retracted value leaves no trace.
+    Infinite values are counted apart, since they can't be subtracted.
     """
+
+    def __init__(self):
+        self.total, self.count, self.above, self.below = (0.0, 0.0), 0, 0, 0
+
+    def _change(self, parts: list[float], count: int, above: int, below: int) -> RunningMean:
+        parts = [*self.total, *parts]
+        total = math.fsum(parts)
+        self.total = (total, math.fsum([*parts, -total]))
+        self.count, self.above, self.below = self.count + count, self.above + above, self.below + below
+        return self
+
+    def _values(self, values: pd.Series, sign: int) -> RunningMean:
+        kept = values.dropna().to_numpy(dtype="float64")
+        return self._change((sign * kept[np.isfinite(kept)]).tolist(), sign * len(kept),
+                            sign * int(np.isposinf(kept).sum()), sign * int(np.isneginf(kept).sum()))
+
+    def add(self, values: pd.Series) -> RunningMean:
+        return self._values(values, 1)
+
+    def retract(self, values: pd.Series) -> RunningMean:
+        """Take back values that were added before."""
+        return self._values(values, -1)
+
+    def merge(self, other: RunningMean) -> RunningMean:
+        return self._change([*other.total], other.count, other.above, other.below)
+
+    def value(self) -> float | None:
+        """The mean; None without values."""
+        if self.count == 0:
+            return None
+        if self.above or self.below:
+            return math.nan if self.above and self.below else math.inf if self.above else -math.inf
+        return self.total[0] / self.count
+
+
+def register_avg_price(spark: SparkSession, name: str = "avg_price") -> None:
+    """Register ``name(x double) -> double``: mean of non-null inputs, null when there are none."""
     ship_package(spark)
 
     @F.pandas_udf(T.DoubleType())
     def avg_price(values: pd.Series) -> float | None:
-        kept = values.dropna()
-        if kept.empty:
-            return None
-        # Exact decimal sum (as the built-in money sums), so the mean does not depend on row order.
-        total = sum(Decimal(repr(float(v))).quantize(_QUANTUM) for v in kept)
-        return float(total) / len(kept)
+        return RunningMean().add(values).value()
 
     spark.udf.register(name, avg_price)
 

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import importlib.util
 import json
-import os
 import time
 import uuid
-from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,24 +93,28 @@ class FolderHashClient:
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
-        self._out = open(self._path, "a", encoding="utf-8")
+        store, path = FileSystem.from_uri(folder)
+        store.create_dir(path, recursive=True)
+        self._out = store.open_output_stream(f"{path}/{uuid.uuid4().hex}.jsonl")
 
     def hset(self, name: str, mapping: dict) -> None:
         stamp = time.time_ns()
         for field, value in mapping.items():
-            self._out.write(json.dumps({"hash": name, "field": field, "value": value, "stamp": stamp}) + "\n")
+            line = json.dumps({"hash": name, "field": field, "value": value, "stamp": stamp}) + "\n"
+            self._out.write(line.encode())
 
     def close(self) -> None:
         self._out.close()
 
 
 def folder_client_factory(folder: str) -> Callable[[], FolderHashClient]:
-    """Factory of folder clients; ``folder`` may be a local path or a ``file:`` URI."""
-    local = urlparse(folder).path if folder.startswith("file:") else folder
-    return lambda: FolderHashClient(local)
+    """Factory of folder clients; ``folder`` is an absolute path or the URI of a store that all tasks reach.
+
+    A kind of URI that can't be written to is an error here, before any task starts.
+    """
+    uri = "file://" + folder.removeprefix("file:") if folder.startswith("file:/") and not folder.startswith("file://") else folder
+    FileSystem.from_uri(uri)
+    return lambda: FolderHashClient(uri)
 
 
 def read_folder_hash(spark: SparkSession, folder: str) -> DataFrame:

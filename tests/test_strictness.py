@@ -3,17 +3,22 @@
 All rows are made up for these tests.  Databases are Apache Derby embedded in the Spark JVM (in-memory, no server).
 """
 
+import json
+import math
 import os
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions.access import parse_access
 from rillet.functions.text import control_trim
 from rillet.functions.timefmt import day_hour, millis_to_ts, parse_local_time_ms, parse_month_name_time
+from rillet.functions.udfs import RunningMean
 from rillet.operators.aggregates import exact, exact_sum
 from rillet.plans import access_reports, words
+from rillet.plans.access_reports import purchase_funnel
 from rillet.session import fresh_subdir
 from rillet.sinks.jdbc import jdbc_options, upsert, upsert_statements
 from rillet.sinks.keyvalue import folder_client_factory, hash_field, read_folder_hash
@@ -146,3 +151,44 @@ def test_a_drain_that_takes_too_long_raises():
     with pytest.raises(TimeoutError):
         jobs.drain(query, 1)
     assert query.stopped
+
+
+def test_running_mean_adds_retracts_and_merges():
+    values = pd.Series([0.1, 1e15, None, 0.2, -1e15, 7.5])
+    whole = RunningMean().add(values)
+    assert whole.value() == pytest.approx(7.8 / 5)
+    assert RunningMean().add(values[:2]).merge(RunningMean().add(values[2:])).value() == whole.value()
+    assert whole.retract(pd.Series([1e15, -1e15, 7.5])).value() == pytest.approx(0.15)
+    assert whole.retract(pd.Series([0.1, 0.2])).value() is None
+    endless = RunningMean().add(pd.Series([1.0, math.inf]))
+    assert endless.value() == math.inf and endless.retract(pd.Series([math.inf])).value() == 1.0
+
+
+def test_hash_folder_takes_uris_and_refuses_unknown_stores(spark, tmp_path):
+    for folder in (f"file://{tmp_path}/a", f"file:{tmp_path}/b", f"{tmp_path}/c"):
+        client = folder_client_factory(folder)()
+        client.hset("h", mapping={"f": "1"})
+        client.close()
+        assert [tuple(r) for r in read_folder_hash(spark, folder).collect()] == [("h", "f", "1")]
+    with pytest.raises(Exception, match="nosuchstore"):
+        folder_client_factory("nosuchstore://bucket/x")
+
+
+def test_rows_missing_from_the_batch_leave_the_table(spark):
+    options = jdbc_options(f"jdbc:derby:memory:others_{uuid.uuid4().hex[:8]};create=true",
+                           driver="org.apache.derby.jdbc.EmbeddedDriver")
+    for rows in ([("a", 1), (None, 2), ("b", 3)], [(None, 5), ("b", 3)], [(None, 5), ("b", 3)]):
+        upsert(spark.createDataFrame(rows, "k string, n int"), options, "figures", ["k"], drop_others=True)
+    stored = spark.read.format("jdbc").options(**options).option("dbtable", "figures").load()
+    assert sorted((r.k or "", r.n) for r in stored.collect()) == [("", 5), ("b", 3)]
+
+
+def test_funnel_steps_follow_each_other_in_time(spark, tmp_path):
+    """Events made up for the test: u1 finishes, u2 pays before the click, u3 clicks before browsing."""
+    events = [("u1", "browse", 1), ("u1", "click", 1), ("u1", "pay", 2), ("u1", "pay", 2), ("u2", "browse", 1),
+              ("u2", "pay", 2), ("u2", "click", 3), ("u3", "click", 1), ("u3", "browse", 2), ("u3", "pay", 9), ("u4", "Browse", 1)]
+    rows = [("app_access", 0, i, json.dumps({"uid": u, "event": e, "time": t, "product": {"category": "c"}}).encode())
+            for i, (u, e, t) in enumerate(events)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value binary").write.parquet(
+        f"{tmp_path}/kafka_records.parquet")
+    assert [tuple(r) for r in purchase_funnel(spark, str(tmp_path)).collect()] == [("c", 3, 2, 1)]
