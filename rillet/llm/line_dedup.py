@@ -7,7 +7,8 @@ common for certain, others the more likely the fewer bits differ; lines with two
 common blocks are compared by their edit distance in words.  Of each group of
 connected lines the first one stays.
 
-Lines that are equal after normalising are one line from the start.  In a crowded
+Lines that are equal after normalising are one line from the start, however short
+they are; only the search for nearly equal ones leaves out the short.  In a crowded
 pair of blocks all lines are first compared with one of them; only those that are still in
 different groups are then compared in pairs, so thousands of variants of one line
 don't make millions of pairs.
@@ -36,14 +37,14 @@ SLOTS = 1 << 25
 PAIRED_LINES = 32
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Lines of at least ``min_chars`` characters in small letters with single spaces, and where they stand."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines but empty ones, in small letters with single spaces, and where they stand."""
     text = F.col("_text")
     uneven = reduce(Column.__or__, [text.contains(gap) for gap in ("  ", " \n", "\n ", "\t", "\r", "\f", "\x0b")],
                     text.startswith(" ") | text.endswith(" "))
     even = F.regexp_replace(F.trim(F.regexp_replace(text, r"[^\S\n]+", " ")), " ?\n ?", "\n")
     lines = F.posexplode(F.split(F.lower(F.when(uneven, even).otherwise(text)), "\n"))
-    return (docs.select("_id", "_doc", lines.alias("pos", "line")).filter(F.length("line") >= min_chars)
+    return (docs.select("_id", "_doc", lines.alias("pos", "line")).filter("line <> ''")
             .withColumn("line_id", F.xxhash64("line")))
 
 
@@ -51,11 +52,16 @@ def _word_hashes() -> Column:
     return F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
 
 
-def _simhashed(lines: DataFrame) -> DataFrame:
-    """One row per line with its SimHash; each distinct word has one vote per bit."""
-    votes = lines.select("_id", "_doc", "pos", "line_id", F.explode(F.array_distinct(_word_hashes())).alias("a")).withColumn("b", F.xxhash64("a"))
+def _simhashed(lines: DataFrame, min_chars: int) -> DataFrame:
+    """One row per line with its SimHash; each distinct word has one vote per bit.
+
+    Lines under ``min_chars`` characters have no votes and a null SimHash.
+    """
+    nobody = F.array(F.lit(None).cast("long"))
+    voters = F.when(F.length("line") >= min_chars, F.array_distinct(_word_hashes())).otherwise(nobody)
+    votes = lines.select("_id", "_doc", "pos", "line_id", F.explode(voters).alias("a")).withColumn("b", F.xxhash64("a"))
     places = [("a", i) for i in range(LANE)] + [("b", i) for i in range(MORE)]
-    counted = votes.groupBy("_id", "_doc", "pos", "line_id").agg(F.count("*").alias("n"), *[
+    counted = votes.groupBy("_id", "_doc", "pos", "line_id").agg(F.count("a").alias("n"), *[
         F.sum(F.shiftrightunsigned(name, i).bitwiseAND(F.lit(EACH_LANE))).alias(f"{name}{i}") for name, i in places])
     # A counter above half the votes reaches the top bit of its 21 once the rest to it is added.
     lift = (F.lit(MAX_WORDS) - F.floor(F.col("n") / 2)) * F.lit(EACH_LANE)
@@ -82,7 +88,7 @@ def _letters(wanted: DataFrame, docs: DataFrame, min_chars: int) -> DataFrame:
     bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
     bitmap = F.broadcast(wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")))
     byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = (_lines(docs, min_chars).withColumn("bucket", bucket).withColumn("bit", bit).join(bitmap, "bucket")
+    found = (_lines(docs).filter(F.length("line") >= min_chars).withColumn("bucket", bucket).withColumn("bit", bit).join(bitmap, "bucket")
              .filter(F.bit_get(byte, (F.col("bit") % 8).cast("int")) == 1))
     return found.select("line_id", _one_letter_per_word().alias("line")).distinct().join(wanted, "line_id", "left_semi")
 
@@ -99,7 +105,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
 
 def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarity: float, max_bits: int) -> DataFrame:
     """Groups of connected lines: ``node`` (a line id) and ``component`` for every line that is like another."""
-    distinct = lines.select("line_id", "sign", "more").distinct()
+    distinct = lines.filter("sign is not null").select("line_id", "sign", "more").distinct()
     lanes = [F.shiftrightunsigned("sign", LANE * i).bitwiseAND(F.lit((1 << LANE) - 1)).bitwiseOR(
         F.shiftleft(F.shiftrightunsigned("more", LANE * i).bitwiseAND(F.lit((1 << MORE) - 1)), LANE)) for i in range(LANES)]
     parts = [part for lane in lanes for part in (lane.bitwiseAND(F.lit((1 << CUT) - 1)), F.shiftrightunsigned(lane, CUT))]
@@ -149,8 +155,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Two lines are alike when one becomes the other by changing, adding or dropping
     at most a fifth of its words (``min_similarity``), and their SimHashes share two
     blocks and differ in ``max_bits`` bits or less.  Groups are connected: the
-    occurrence that stays is the one with the smallest document id, then position.  Lines under ``min_chars`` characters say too little to be
-    copies and stay as they are, like empty ones.
+    occurrence that stays is the one with the smallest document id, then position.
+    Lines under ``min_chars`` characters have too few words to be nearly equal; of
+    them only equal ones are copies.  Empty lines stay as they are.
 
     Returns the columns of ``docs`` with shorter texts; ``removed_col`` adds the
     positions of the dropped lines.  Documents stay even if all their lines go;
@@ -164,7 +171,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rest = [F.col(c) for c in names if c not in (id_col, text_col)]
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                        F.xxhash64(id_col, text_col).alias("_doc"), F.struct(*rest).alias("_rest"))
-    lines = stored(_simhashed(_lines(slim, min_chars)), "lines")
+    lines = stored(_simhashed(_lines(slim), min_chars), "lines")
     groups = line_groups(slim, lines, min_chars, min_similarity, max_bits)
     placed = (lines.join(groups, F.col("line_id") == F.col("node"), "left")
               .select("_id", "_doc", "pos", F.coalesce("component", "line_id").alias("of")))

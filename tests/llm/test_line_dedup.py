@@ -19,7 +19,13 @@ def thinned(spark, rows, schema="doc_id long, text string", **options):
 def test_first_occurrence_of_a_repeated_line_stays(spark):
     same, other = " ".join(sentence(1)), " ".join(sentence(2))
     got, _ = thinned(spark, [(3, f"{same}\nshort"), (1, f"{other}\n{same}"), (2, f"short\n  {same.upper()}  \nshort")])
-    assert got == {1: (f"{other}\n{same}", []), 2: ("short\nshort", [1]), 3: ("short", [0])}
+    assert got == {1: (f"{other}\n{same}", []), 2: ("short", [1, 2]), 3: ("", [0, 1])}
+
+
+def test_short_lines_go_only_if_they_are_equal(spark):
+    rows = [(1, "All rights reserved.\n\nRead more"), (2, "all  rights reserved.\n\nRead me"), (3, "Read more\n}\n}")]
+    got, _ = thinned(spark, rows)
+    assert got == {1: (rows[0][1], []), 2: ("\nRead me", [0]), 3: ("}", [0, 2])}
 
 
 def test_nearly_equal_lines_go_and_different_ones_stay(spark):
