@@ -55,11 +55,14 @@ def _word_hashes() -> Column:
 def _simhashed(lines: DataFrame, min_chars: int) -> DataFrame:
     """One row per line with its SimHash; each distinct word has one vote per bit.
 
-    Lines under ``min_chars`` characters have no votes and a null SimHash.
+    Lines under ``min_chars`` characters and those with more words than a counter
+    holds have no votes and a null SimHash.
     """
     nobody = F.array(F.lit(None).cast("long"))
     voters = F.when(F.length("line") >= min_chars, F.array_distinct(_word_hashes())).otherwise(nobody)
-    votes = lines.select("_id", "_doc", "pos", "line_id", F.explode(voters).alias("a")).withColumn("b", F.xxhash64("a"))
+    votes = lines.select("_id", "_doc", "pos", "line_id", voters.alias("voters")).select(
+        "_id", "_doc", "pos", "line_id", F.explode(F.when(F.size("voters") <= MAX_WORDS, F.col("voters")).otherwise(nobody)).alias("a")
+    ).withColumn("b", F.xxhash64("a"))
     places = [("a", i) for i in range(LANE)] + [("b", i) for i in range(MORE)]
     counted = votes.groupBy("_id", "_doc", "pos", "line_id").agg(F.count("a").alias("n"), *[
         F.sum(F.shiftrightunsigned(name, i).bitwiseAND(F.lit(EACH_LANE))).alias(f"{name}{i}") for name, i in places])
@@ -68,8 +71,7 @@ def _simhashed(lines: DataFrame, min_chars: int) -> DataFrame:
     signs = [reduce(Column.bitwiseOR, [
         F.shiftleft(F.shiftrightunsigned(F.col(f"{name}{i}") + lift, LANE - 1).bitwiseAND(F.lit(EACH_LANE)), i)
         for name, i in places if name == of]).alias(sign) for of, sign in (("a", "sign"), ("b", "more"))]
-    return counted.filter(F.col("n") <= MAX_WORDS).select(
-        "_id", "_doc", "pos", "line_id", *signs)
+    return counted.select("_id", "_doc", "pos", "line_id", *signs)
 
 
 def _differing(a: str, b: str) -> Column:
@@ -157,7 +159,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks and differ in ``max_bits`` bits or less.  Groups are connected: the
     occurrence that stays is the one with the smallest document id, then position.
     Lines under ``min_chars`` characters have too few words to be nearly equal; of
-    them only equal ones are copies.  Empty lines stay as they are.
+    them, and of lines with over a million distinct words, only equal ones are
+    copies.  Empty lines stay as they are.
 
     Returns the columns of ``docs`` with shorter texts; ``removed_col`` adds the
     positions of the dropped lines.  Documents stay even if all their lines go;

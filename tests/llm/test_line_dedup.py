@@ -28,6 +28,12 @@ def test_short_lines_go_only_if_they_are_equal(spark):
     assert got == {1: (rows[0][1], []), 2: ("\nRead me", [0]), 3: ("}", [0, 2])}
 
 
+def test_equal_lines_go_however_many_words_they_have(spark):
+    docs = spark.range(1, 3).selectExpr("id as doc_id", "array_join(transform(sequence(1, 1100000), i -> hex(i)), ' ') as text")
+    out = dedup_lines(docs, removed_col="gone").selectExpr("doc_id", "length(text) > 0 as full", "gone").collect()
+    assert sorted(map(tuple, out)) == [(1, True, []), (2, False, [0])]
+
+
 def test_nearly_equal_lines_go_and_different_ones_stay(spark):
     words = sentence(3, 200)
     near = [*words]
