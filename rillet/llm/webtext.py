@@ -5,8 +5,10 @@ a page that hold its article share few paths with much text and punctuation;
 menus, notices and adverts have many short texts.  Per path, text length and
 punctuation are summed and divided by the number of its nodes.  Both ratios are
 smoothed along the page, fused into one score, and paths over a threshold choose
-the content nodes.  The article is the smallest element that holds nearly all of
-them; its short paragraphs and headings belong to it, whatever their own ratio.
+the content nodes.  The body of the article is the smallest element that holds
+nearly all of them; its short paragraphs and headings belong to it, whatever their
+own ratio.  Content nodes beside it belong to the article too, each with the
+largest element around it that doesn't hold the body, or the headings before it.
 """
 
 from __future__ import annotations
@@ -163,7 +165,14 @@ def main_text(page: str | None) -> str:
     while holder.weight < 0.9 * total and holder.parent is not None:
         holder = holder.parent
     scope = _enclosing(holder, "article main") or _enclosing(holder, "div section td body html") or _root(holder)
-    return "\n".join(line for element, line in found if _inside(element, scope))
+    above = set(_upwards(scope))
+    parts = {scope} | {_beside(element, above) for keep, (element, _) in zip(content, found) if keep}
+    taken = [bool(keep) or any(e in parts for e in _upwards(element)) for keep, (element, _) in zip(content, found)]
+    for i in range(len(found) - 2, -1, -1):
+        following = found[i + 1][0]
+        if taken[i + 1] and not taken[i] and scope not in _upwards(following):
+            taken[i] = _enclosing(found[i][0], "h1 h2 h3 h4 h5 h6") is not None
+    return "\n".join(line for take, (_, line) in zip(taken, found) if take)
 
 
 def _enclosing(element: Element | None, tags: str) -> Element | None:
@@ -178,12 +187,18 @@ def _root(element: Element) -> Element:
     return element
 
 
-def _inside(element: Element | None, scope: Element) -> bool:
+def _upwards(element: Element | None) -> Iterator[Element]:
     while element is not None:
-        if element is scope:
-            return True
+        yield element
         element = element.parent
-    return False
+
+
+def _beside(element: Element, above: set[Element]) -> Element | None:
+    """The largest element around ``element``, itself included, that isn't one of ``above``."""
+    part = None
+    while element is not None and element not in above:
+        part, element = element, element.parent
+    return part
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

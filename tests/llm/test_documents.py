@@ -156,6 +156,16 @@ ARTICLE = ("A title & more\nThe first paragraph has some text, bold and plain, w
            "Short one.\nThe last paragraph, again, holds a sentence; it ends with été.")
 
 
+def test_content_beside_the_body_of_an_article_is_kept():
+    lead = "The lead says, in short, what happened; who did it, and why."
+    body = [f"Paragraph {i} goes on, at length, about the matter; it has words, commas, and a full stop." for i in range(12)]
+    links = "<div><ul><li>One</li><li>Two</li><li>Three</li></ul></div>"
+    text = "<div>" + "".join(f"<p>{line}</p>" for line in body) + "</div>"
+    for top in (f"<div><h1>Headline</h1><p>{lead}</p></div>", f"<h1>Headline</h1><p>{lead}</p>"):
+        page = f"<html><body>{links}{top}{text}{links}</body></html>"
+        assert webtext.main_text(page).split("\n") == ["Headline", lead, *body]
+
+
 def test_article_of_a_page_and_odd_pages(spark):
     rows = [(1, PAGE, "old"), (2, None, "old"), (3, "", "old"), (4, "Only text, no tags.", "old"), (5, "<p", "old"),
             (6, "<nav>Menu</nav>", "old"), (7, "<div>" * 3000 + "Deep text." + "</div>" * 3000, "old"), (1, PAGE, "old")]
