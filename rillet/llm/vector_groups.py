@@ -2,7 +2,8 @@
 
 Every vector has a home cell, that of its nearest centre, and visits the other
 cells that a near vector may live in.  Links of a vector are counted in its home
-cell only, against all visitors, so no pair is counted twice.  Crowded cells are
+cell, against all visitors.  If a visitor's own cell isn't visited in return, the
+link is counted for the visitor there too, so each counts once.  Crowded cells are
 cut into blocks of bounded size, and equal vectors are folded into one weighted
 row first, so neither copies nor a hot cell meet in one task.
 """
@@ -65,9 +66,8 @@ def near_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
 
     ``sample_rows`` vectors fit the centres; all are assigned and compared.  A
     vector visits a cell when the border to it is nearer than ``reach`` times
-    the largest distance of linked vectors.  At 1.0 no link can be missed; at the
-    default a link is missed only if its difference points almost straight
-    across a border, less than once in 100,000 links in 64 dimensions.
+    the largest distance of linked vectors.  From 0.5 on, at least one of two
+    linked vectors visits the other's cell, so no link is missed.
 
     Null, zero and non-finite vectors, and those of another length than most,
     link with nothing.  Rows with a null id link with nothing and are kept.
@@ -132,10 +132,12 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
     salt = F.xxhash64("id")
     own = placed.withColumn("cell", F.col("home")).join(blocks, "cell").select(
         "cell", F.pmod(salt, F.col("h")).cast("int").alias("h_block"),
-        F.explode(F.sequence(F.lit(0), F.col("g") - 1)).alias("g_block"), F.lit(True).alias("own"), "id", "weight", "vector")
+        F.explode(F.sequence(F.lit(0), F.col("g") - 1)).alias("g_block"), F.lit(True).alias("own"), "id", "weight", "vector",
+        "home", "visits")
     visiting = placed.withColumn("cell", F.explode("visits")).join(blocks, "cell").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("h") - 1)).alias("h_block"),
-        F.pmod(salt, F.col("g")).cast("int").alias("g_block"), F.lit(False).alias("own"), "id", "weight", "vector")
+        F.pmod(salt, F.col("g")).cast("int").alias("g_block"), F.lit(False).alias("own"), "id", "weight", "vector",
+        "home", F.array().cast("array<int>").alias("visits"))
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         return link_block(block, min_cosine, kind)
@@ -149,9 +151,10 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
 def link_block(block: pd.DataFrame, min_cosine: float, kind: type = np.float64) -> pd.DataFrame:
     """Links between the residents and the visitors of one block.
 
-    Each resident gets the weight of the visitors it links with; residents and
-    visitors of a connected group all point at its smallest id, which keeps the
-    output as short as the input.
+    Each resident gets the weight of the visitors it links with, and a visitor that
+    of the residents that don't visit its home.  Residents and visitors of a
+    connected group all point at its smallest id, which keeps the output as short
+    as the input.
     """
     own = block[block["own"]]
     guest = block[~block["own"]]
@@ -164,6 +167,11 @@ def link_block(block: pd.DataFrame, min_cosine: float, kind: type = np.float64)
     some_a, some_b = linked.any(axis=1), linked.any(axis=0)
     linked, a_id, b_id = linked[np.ix_(some_a, some_b)], a_id[some_a], b_id[some_b]
     links = linked @ guest["weight"].to_numpy()[some_b]
+    visits, guest_home = own["visits"].to_numpy()[some_a], guest["home"].to_numpy()[some_b]
+    returned = np.zeros((len(a_id), int(guest["home"].max()) + 1), bool)
+    for row, cells in zip(returned, visits):
+        row[cells[cells < len(row)]] = True
+    guest_links = own["weight"].to_numpy()[some_a] @ (linked & ~returned[:, guest_home])
     low_a, low_b = a_id.copy(), b_id.copy()
     top = np.iinfo(np.int64).max
     while len(a_id):
@@ -173,4 +181,4 @@ def link_block(block: pd.DataFrame, min_cosine: float, kind: type = np.float64)
             break
         low_a, low_b = new_a, new_b
     return pd.DataFrame({"id": np.concatenate([a_id, b_id]), "other": np.concatenate([low_a, low_b]),
-                         "links": np.concatenate([links, np.zeros(len(b_id), np.int64)])})[["id", "links", "other"]]
+                         "links": np.concatenate([links, guest_links])})[["id", "links", "other"]]

@@ -41,6 +41,15 @@ def test_groups_equal_brute_force(spark):
         assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in out} == want
 
 
+def test_links_across_a_border_count_for_both_vectors(spark):
+    # On a circle, linked vectors differ straight across the border between two cells.
+    angle = np.sort(np.random.default_rng(3).uniform(0, 2 * np.pi, 400))
+    vectors = np.stack([np.cos(angle), np.sin(angle)], axis=1)
+    want = {i: int(n) - 1 for i, n in enumerate((vectors @ vectors.T >= 0.95).sum(axis=1))}
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], SCHEMA)
+    assert {r.vec_id: r.n_links for r in near_groups(rows, cell_rows=50, block_rows=30).collect()} == want
+
+
 def test_groups_of_odd_tables(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (0, [2.0, 0.0], 1)], SCHEMA)
     out = near_groups(rows).collect()
