@@ -32,9 +32,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies, and all documents without an id."""
-    groups = ngram_join.near_documents(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = ngram_join.near_documents(docs, first_col="_first").select("_first").distinct()
+    kept = (docs.filter("doc_id is not null").withColumn("_first", ngram_join.document_key())
+            .join(first, "_first", "left_semi").dropDuplicates(["_first"]).drop("_first"))
     return kept.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
 
 

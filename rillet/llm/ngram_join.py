@@ -22,7 +22,7 @@ from os.path import commonprefix
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.common import connected_groups, slices, stored
@@ -160,12 +160,19 @@ def link_sets(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[linked], "other": group[linked]})
 
 
+def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A document's identity: a hash of its id and its text, as merged corpora may use an id twice."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
 def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                   similarity: float = 0.75, tree_rows: int = 1000) -> DataFrame:
+                   similarity: float = 0.75, tree_rows: int = 1000, first_col: str | None = None) -> DataFrame:
     """Connect documents whose word n-gram sets have a Jaccard similarity of at least ``similarity``.
 
     Returns one row per document: the id, ``n_shingles`` (size of its set) and
     ``component_id`` (smallest id it reaches through links, itself included).
+    ``first_col`` adds the ``document_key`` of the one document with that id that
+    stands for the group.
     Words are separated by white space; ASCII capitals count as small letters.
 
     A pair at the default similarity has no root path in common, and may be
@@ -173,10 +180,11 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a million.  All found candidates are compared by their whole sets.
 
     A null or empty text has an empty set and links with nothing, and so does a
-    row with a null id.  Rows that share an id count as one node.
+    row with a null id.  Rows that share id and text count as one node.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       document_key(id_col, text_col).alias("doc"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -192,14 +200,14 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             where = np.zeros(len(count) + 1, np.int32)
             where[1:] = np.cumsum((count > 0) * PATHS)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(count.astype(np.int64)), *(pa.array(m.view(np.int64)) for m in marks),
+                [batch["id"], batch["doc"], pa.array(count.astype(np.int64)), *(pa.array(m.view(np.int64)) for m in marks),
                  pa.ListArray.from_arrays(pa.array(where), pa.array(paths.reshape(-1).view(np.int64)))],
-                names=["doc", "n_shingles", "mark_a", "mark_b", "paths"])
+                names=["id", "doc", "n_shingles", "mark_a", "mark_b", "paths"])
 
     facts = stored(rows.mapInArrow(
-        describe, "doc long, n_shingles long, mark_a long, mark_b long, paths array<long>"), "sets")
+        describe, "id long, doc long, n_shingles long, mark_a long, mark_b long, paths array<long>"), "sets")
     same = ["n_shingles", "mark_a", "mark_b"]
-    usable = facts.filter(F.col("doc").isNotNull() & (F.col("n_shingles") > 0))
+    usable = facts.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     equal = usable.groupBy(*same).agg(F.min("doc").alias("first"))
 
     path = usable.join(equal.select(F.col("first").alias("doc"), *same), ["doc", *same], "left_semi").select(
@@ -238,8 +246,11 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not crowded.isEmpty():
         found = found.unionAll(stored(search(_across(crowded, found, tree_rows)), "links"))
     groups = connected_groups(found.unionAll(_equal_links(usable, equal, same)))
-    return facts.select("doc", "n_shingles").join(groups, F.col("doc") == F.col("node"), "left").select(
-        F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
+    named = facts.select("id", "doc", "n_shingles").join(groups, F.col("doc") == F.col("node"), "left").select(
+        "id", "doc", "n_shingles", F.coalesce("component", "doc").alias("of"))
+    first = named.groupBy("of").agg(F.min(F.struct("id", "doc")).alias("first"))
+    out = [F.col("id").alias(id_col), F.col("n_shingles"), F.col("first.id").alias("component_id")]
+    return named.join(first, "of").select(*out, *([F.col("first.doc").alias(first_col)] if first_col else []))
 
 
 def _equal_links(usable: DataFrame, equal: DataFrame, same: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from rillet.llm import ngram_join, packing, quality, webtext
 from rillet.llm.common import connected_groups
 
@@ -71,6 +72,12 @@ def test_ngram_join_keeps_rows_without_an_id_and_repeated_rows(spark):
     assert ngram_join.near_documents(rows.limit(0)).count() == 0
 
 
+def test_different_documents_with_one_id_both_stay(spark):
+    rows = [(5, "a b c"), (5, "x y z"), (5, "x y z"), (7, "A b c"), (None, "a b c"), (5, "X y z")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "a b c"), (5, "a b c"), (5, "x y z")]
+
+
 def test_packing_plan_fills_sequences_without_overlap():
     rng = random.Random(4)
     counts = defaultdict(int)
