@@ -177,6 +177,15 @@ class RunningMean:
     def merge(self, other: RunningMean) -> RunningMean:
         return self._change([*other.total], other.count, other.above, other.below)
 
+    def state(self) -> list[float]:
+        """All that ``from_state`` needs to make this mean again."""
+        return [*self.total, float(self.count), float(self.above), float(self.below)]
+
+    @classmethod
+    def from_state(cls, state: list[float]) -> RunningMean:
+        mean = cls()
+        return mean._change([float(x) for x in state[:2]], *(int(x) for x in state[2:]))
+
     def value(self) -> float | None:
         """The mean; None without values."""
         if self.count == 0:
@@ -187,14 +196,31 @@ class RunningMean:
 
 
 def register_avg_price(spark: SparkSession, name: str = "avg_price") -> None:
-    """Register ``name(x double) -> double``: mean of non-null inputs, null when there are none."""
+    """Register ``name(x double) -> double``: mean of non-null inputs, null when there are none.
+
+    A group's values are all held by one task.  For large groups, ``name_part(x)``
+    makes partial means of parts of a group, and ``name_merge(part)`` their mean.
+    """
     ship_package(spark)
 
     @F.pandas_udf(T.DoubleType())
     def avg_price(values: pd.Series) -> float | None:
         return RunningMean().add(values).value()
 
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def part(values: pd.Series) -> list[float]:
+        return RunningMean().add(values).state()
+
+    @F.pandas_udf(T.DoubleType())
+    def merge(parts: pd.Series) -> float | None:
+        mean = RunningMean()
+        for state in parts:
+            mean.merge(RunningMean.from_state(state))
+        return mean.value()
+
     spark.udf.register(name, avg_price)
+    spark.udf.register(f"{name}_part", part)
+    spark.udf.register(f"{name}_merge", merge)
 
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object],

@@ -25,14 +25,20 @@ def udf_ip_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udaf_avg_price(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
-    """Mean money per tumbling event-time window with the ``avg_price`` SQL aggregate."""
+    """Mean money per tumbling event-time window with the ``avg_price`` SQL aggregate.
+
+    Each input partition makes a partial mean per window, so no task holds a whole busy window.
+    """
     udfs.register_avg_price(spark)
     read_table(spark, tables_dir, "spend_events").createOrReplaceTempView("spend_rows")
     return spark.sql(f"""
-        SELECT window.start AS win_start, window.end AS win_end, avg_price(money) AS avgs
-        FROM spend_rows
-        WHERE event_ms IS NOT NULL
-        GROUP BY window(timestamp_millis(event_ms), '{size}')""")
+        WITH placed AS (
+            SELECT window(timestamp_millis(event_ms), '{size}') AS win, spark_partition_id() AS source, money
+            FROM spend_rows
+            WHERE event_ms IS NOT NULL),
+        parts AS (SELECT win.start AS win_start, win.end AS win_end, avg_price_part(money) AS part
+                  FROM placed GROUP BY win.start, win.end, source)
+        SELECT win_start, win_end, avg_price_merge(part) AS avgs FROM parts GROUP BY win_start, win_end""")
 
 
 def _place(resolver, batch: pd.DataFrame) -> pd.DataFrame:

@@ -156,6 +156,7 @@ def test_a_drain_that_takes_too_long_raises():
 def test_running_mean_adds_retracts_and_merges():
     values = pd.Series([0.1, 1e15, None, 0.2, -1e15, 7.5])
     whole = RunningMean().add(values)
+    assert RunningMean.from_state(RunningMean().add(values).state()).value() == whole.value()
     assert whole.value() == pytest.approx(7.8 / 5)
     assert RunningMean().add(values[:2]).merge(RunningMean().add(values[2:])).value() == whole.value()
     assert whole.retract(pd.Series([1e15, -1e15, 7.5])).value() == pytest.approx(0.15)
