@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import bytetokens, line_dedup, nearest, ngram_join, packing, quality, tokenfiles, vector_groups, webtext
+from rillet.llm import (bytetokens, line_dedup, nearest, ngram_join, packing, phrases, quality, tokenfiles,
+                        vector_groups, warc, webtext)
 from rillet.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +88,13 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
     """The 20 nearest vectors of every row whose id is divisible by ``every``."""
     return nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % every == 0)
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words occur together most exclusively."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written to WARC archives and read back, equal payloads stored once."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages")).drop("url")
