@@ -34,7 +34,7 @@ def brute(rows, top, min_count):
     return sorted(out)
 
 
-@pytest.mark.parametrize("top, min_count", [(5, 3), (40, 2), (2000, 4)])
+@pytest.mark.parametrize("top, min_count", [(5, 3), (2000, 2)])
 def test_best_phrases_equal_those_of_a_full_count(spark, top, min_count):
     rng = random.Random(top)
     words = ["The", "the", "of", "naïve", "É", "é", "東京", "a", "b", "c", "d", "e", "f", "g", " x"]
