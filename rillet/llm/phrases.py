@@ -31,10 +31,12 @@ from rillet.session import ship_package
 SCALE = 1_000_000
 #: Characters that end a piece; no phrase crosses one.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
+#: Text whose words are read at once.
+SLICE_BYTES = 2 << 20
 #: Word sequences that a task counts before it passes their counts on.
-BUFFER = 1 << 22
+BUFFER = 1 << 20
 #: Text whose counts one range of keys holds.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 4 << 20
 #: A pair's bit in a filter is given by the lowest bits of its key.
 FILTER_BITS = 26
 
@@ -130,7 +132,7 @@ def count(docs: DataFrame, names: list[str], pick: Callable[[Words], list[np.nda
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = {}, 0
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES)):
             words = read_words(batch)
             if by_lang:
                 langs = np.array(batch["lang"].to_pylist(), object)
@@ -184,7 +186,7 @@ def spell(docs: DataFrame, ids: DataFrame) -> DataFrame:
     keep = key_filter(ids)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES)):
             words = read_words(batch)
             wanted = np.flatnonzero(has_bit(np.frombuffer(keep.value, np.uint8), words.id))
             found, at = np.unique(words.id[wanted], return_index=True)
