@@ -47,9 +47,15 @@ def _text(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
+def _whole_number(field: Column, kind: str) -> Column:
+    """A JSON number without a fraction, however it is written; null for every other value."""
+    number = F.when(F.schema_of_variant(field) != "STRING", F.try_variant_get(field, "$", "string").try_cast("decimal(38,10)"))
+    return F.when(number == F.floor(number), number.try_cast(kind))
+
+
 def _lenient_int(field: Column) -> Column:
     """Integer from a JSON number or quoted digits; missing, null or non-numeric give 0."""
-    return F.coalesce(F.try_variant_get(field, "$", "string").try_cast("int"), F.lit(0))
+    return F.coalesce(F.try_variant_get(field, "$", "string").try_cast("int"), _whole_number(field, "int"), F.lit(0))
 
 
 def access_columns(event: Column, ok: Column, fields: list[str]) -> list[Column]:
@@ -64,7 +70,7 @@ def access_columns(event: Column, ok: Column, fields: list[str]) -> list[Column]
         if name in ("nu", "nu2"):
             col = _lenient_int(field)
         elif name == "time":
-            col = F.when(F.schema_of_variant(field) != "STRING", F.try_variant_get(field, "$", "string").try_cast("bigint"))
+            col = _whole_number(field, "bigint")
         elif name == "product":
             col = F.struct(*[_text(F.try_variant_get(field, f"$.{part}", "variant")).alias(part)
                              for part in ("category", "name")])

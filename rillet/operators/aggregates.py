@@ -2,16 +2,22 @@
 
 Money is summed as ``decimal(38,10)`` and returned as double, so a total does
 not depend on the order in which partial sums meet; the same input always
-gives the same bits, on one core or a thousand.  Amounts that this type can't
-hold (not finite, huge, or under 1e-10) are added as doubles beside it.
+gives the same bits, on one core or a thousand.  Amounts that change in this
+type (not finite, huge, or with more decimals) are added as doubles beside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import Scan, keyed_prefix
+from rillet.operators.sizing import broadcast_if_small
+from rillet.session import ship_package
 
 EXACT = "decimal(38,10)"
 
@@ -20,28 +26,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _inexact(value: Column | str) -> Column:
-    """True for amounts that would turn to null or 0 as ``EXACT``."""
-    held = _col(value).try_cast(EXACT)
-    return _col(value).isNotNull() & (held.isNull() | ((held == 0) & (_col(value) != 0)))
+def _changed(value: str) -> str:
+    return f"({value} IS NOT NULL AND NOT (CAST(try_cast({value} AS {EXACT}) AS DOUBLE) <=> CAST({value} AS DOUBLE)))"
 
 
 def exact(value: Column | str) -> Column:
-    """The amount as ``EXACT``, for running sums; an amount that it can't hold is an error."""
+    """The amount as ``EXACT``, for running sums; an amount that it can't hold to nine digits is an error."""
+    held = _col(value).try_cast(EXACT)
     problem = F.concat(F.lit("no exact running sum with the amount "), _col(value).cast("string"))
-    return F.when(_inexact(value), F.raise_error(problem).cast(EXACT)).otherwise(_col(value).try_cast(EXACT))
+    off = F.abs(held.cast("double") - _col(value)) > F.abs(_col(value)) * 1e-9
+    return F.when(_col(value).isNotNull() & (held.isNull() | off), F.raise_error(problem).cast(EXACT)).otherwise(held)
+
+
+def exact_sum_sql(value: str) -> str:
+    """SQL text of ``exact_sum``, for queries over views."""
+    held = f"CAST(SUM(CASE WHEN NOT {_changed(value)} THEN try_cast({value} AS {EXACT}) END) AS DOUBLE)"
+    rest = f"SUM(CASE WHEN {_changed(value)} THEN CAST({value} AS DOUBLE) END)"
+    return f"CASE WHEN {rest} IS NULL THEN {held} ELSE coalesce({held}, 0D) + {rest} END"
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str) -> Column:
     """Mean of non-null values: the exact sum as double divided by their count (null when none)."""
-    return exact_sum(value) / F.count(_col(value))
+    return exact_sum(value) / F.count(value)
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Sum of non-null values (null when none), computed exactly and returned as double."""
-    held = F.sum(F.when(~_inexact(value), _col(value).try_cast(EXACT))).cast("double")
-    rest = F.sum(F.when(_inexact(value), _col(value).cast("double")))
-    return F.when(rest.isNull(), held).otherwise(F.coalesce(held, F.lit(0.0)) + rest)
+def exact_sum(value: str) -> Column:
+    """Sum of non-null values of a column (null when none), computed exactly and returned as double."""
+    return F.expr(exact_sum_sql(f"`{value}`"))
 
 
 def keyed_sum(df: DataFrame, keys: list[str], value: str, seq: str,
@@ -67,36 +78,89 @@ def keyed_reduce(df: DataFrame, keys: list[str], value: str, name: str) -> DataF
     return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(name))
 
 
-def running_total(df: DataFrame, keys: list[str], value: str, seq: str, name: str = "total") -> DataFrame:
-    """Each row with the total of its key's values up to and including it (``seq`` order).
+def running_sums(df: DataFrame, keys: list[str], value: str, seq: str, before: DataFrame | None = None) -> DataFrame:
+    """Add ``run`` and ``n`` to rows with a non-null value: exact sum and count of the key's values so far.
 
-    Rows with a null value are skipped.
+    ``before`` may hold the sums of earlier rows, as ``keys, run, n``.
     """
     kept = df.filter(F.col(value).isNotNull())
-    scanned = keyed_prefix(kept, keys, seq, [Scan("_run", "sum", exact(value))])
-    return scanned.withColumn(name, F.col("_run").cast("double")).drop("_run")
+    scanned = keyed_prefix(kept, keys, seq, [Scan("run", "sum", exact(value)), Scan("n", "count", F.lit(1))])
+    return scanned if before is None else add_before(scanned, before, keys)
+
+
+def key_sums(df: DataFrame, keys: list[str], value: str, before: DataFrame) -> DataFrame:
+    """``keys, run, n`` after all rows of ``df``, for the keys in it."""
+    sums = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.sum(exact(value)).alias("run"), F.count(F.lit(1)).alias("n"))
+    return add_before(sums, before, keys)
+
+
+def add_before(rows: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each key's earlier ``run`` and ``n`` to those of ``rows``; a null key is one group."""
+    earlier = before.select(F.struct(*keys).alias("_key"), F.col("run").alias("_run"), F.col("n").alias("_n"))
+    joined = rows.withColumn("_key", F.struct(*keys)).join(broadcast_if_small(earlier), "_key", "left")
+    return joined.withColumns({"run": (F.col("run") + F.coalesce("_run", F.lit(0))).cast(EXACT),
+                               "n": F.col("n") + F.coalesce("_n", F.lit(0))}).drop("_key", "_run", "_n")
 
 
-def aggregate_changelog(df: DataFrame, keys: list[str], value: str, seq: str,
-                        adds_only: bool = False, name: str = "total") -> DataFrame:
+def running_total(df: DataFrame, keys: list[str], value: str, seq: str, name: str = "total",
+                  before: DataFrame | None = None) -> DataFrame:
+    """Each row with the total of its key's values up to and including it (``seq`` order).
+
+    Rows with a null value are skipped.  ``before`` is as for ``running_sums``.
+    """
+    return running_sums(df, keys, value, seq, before).withColumn(name, F.col("run").cast("double")).drop("run", "n")
+
+
+def aggregate_changelog(df: DataFrame, keys: list[str], value: str, seq: str, adds_only: bool = False,
+                        name: str = "total", before: DataFrame | None = None) -> DataFrame:
     """The retract-and-add stream of running totals per key.
 
     The first row of a key adds its value; every later row retracts the
     previous total and adds the new one, both stamped with that row's seq.
+    ``before`` is as for ``running_sums``: its keys have had their first row.
     """
-    kept = df.filter(F.col(value).isNotNull())
-    scanned = keyed_prefix(kept, keys, seq, [Scan("_run", "sum", exact(value)),
-                                             Scan("_n", "count", F.lit(1))])
-    previous = (F.col("_run") - exact(value)).cast("double")
+    scanned = running_sums(df, keys, value, seq, before)
+    previous = (F.col("run") - exact(value)).cast("double")
     changes = F.array(
-        F.struct(F.lit(False).alias("is_add"), previous.alias(name), (F.col("_n") > 1).alias("_emit")),
-        F.struct(F.lit(True).alias("is_add"), F.col("_run").cast("double").alias(name), F.lit(True).alias("_emit")))
+        F.struct(F.lit(False).alias("is_add"), previous.alias(name), (F.col("n") > 1).alias("_emit")),
+        F.struct(F.lit(True).alias("is_add"), F.col("run").cast("double").alias(name), F.lit(True).alias("_emit")))
     out = scanned.select(seq, *keys, F.inline(changes)).filter("_emit").drop("_emit")
     if adds_only:
         out = out.filter("is_add")
     return out.select(seq, "is_add", *keys, name)
 
 
+def ordered_fold(df: DataFrame, keys: list[str], value: str, seq: str, function: Callable, name: str,
+                 width: int = 10_000) -> DataFrame:
+    """Fold each key's non-null values in ``seq`` order with any associative ``function(left, right)``.
+
+    A task folds at most ``width`` neighbouring values of a key; the results are
+    folded in the same way until one is left, so neither the partitioning nor a
+    hot key matters, even to a function that depends on the order.  Rows need
+    different ``seq`` values within a key; a null key is one group, and a key
+    without values gives no row.
+    """
+    ship_package(df.sparkSession)
+    kept = df.filter(F.col(value).isNotNull()).select(F.struct(*keys).alias("_of"), F.col(seq), F.col(value).alias(name))
+    parts = keyed_prefix(kept, ["_of"], seq, [Scan("_at", "count", F.lit(1))]).select(
+        "_of", (F.col("_at") - 1).alias("_at"), name)
+    longest = parts.agg(F.max("_at")).first()[0] or 0
+
+    def fold(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_at")
+        out = rows[["_of", "_at", name]].iloc[:1].copy()
+        out["_at"] //= width
+        out[name] = [reduce(function, rows[name].tolist())]
+        return out
+
+    while True:
+        parts = parts.groupBy("_of", F.floor(F.col("_at") / width).alias("_block")).applyInPandas(fold, parts.schema)
+        longest //= width
+        if longest == 0:
+            return parts.select(*(F.col(f"_of.{k}").alias(k) for k in keys), name)
+
+
 def count_window_avg(df: DataFrame, keys: list[str], value: str, seq: str, n: int = 3) -> DataFrame:
     """Mean of every ``n`` consecutive values of a key (``seq`` order); an incomplete tail emits nothing."""
     kept = df.filter(F.col(value).isNotNull())

@@ -13,22 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.aggregates import exact, exact_sum
+from rillet.functions.timefmt import possible_millis
+from rillet.operators.aggregates import add_before, exact, exact_sum
 from rillet.operators.ordered import Scan, global_prefix_max, keyed_prefix
 
 ON_TIME, LATE_UPDATE, TOO_LATE, LATE = "on_time", "late_update", "too_late", "late"
 
 
 def tag_lateness(df: DataFrame, seq: str, event_ms: str, size_ms: int, delay_ms: int,
-                 grace_ms: int | None = None) -> DataFrame:
+                 grace_ms: int | None = None, seen_ms: int | None = None) -> DataFrame:
     """Add ``window_start`` (timestamp), ``window_last_ms`` and ``status``.
 
     Without ``grace_ms`` the statuses are ``on_time`` and ``late``; with it,
-    ``on_time``, ``late_update`` and ``too_late``.  Rows without event time are
-    dropped and do not move the watermark.
+    ``on_time``, ``late_update`` and ``too_late``.  Rows without event time, or with
+    one that no timestamp can show, are dropped and do not move the watermark.
+    ``seen_ms`` is the highest event time before these rows, if there were others.
     """
-    timed = df.filter(F.col(event_ms).isNotNull())
+    timed = df.filter(possible_millis(event_ms).isNotNull())
     marked = global_prefix_max(timed, seq, event_ms, "_seen")
+    if seen_ms is not None:
+        marked = marked.withColumn("_seen", F.greatest("_seen", F.lit(seen_ms)))
     start_ms = F.col(event_ms) - F.pmod(F.col(event_ms), F.lit(size_ms))
     last = start_ms + F.lit(size_ms - 1)
     wm = F.col("_seen") - F.lit(delay_ms)
@@ -41,13 +45,10 @@ def tag_lateness(df: DataFrame, seq: str, event_ms: str, size_ms: int, delay_ms:
                          last.alias("window_last_ms"), status.alias("status")).drop("_seen")
 
 
-def store_by_status(tagged: DataFrame, path: str) -> DataFrame:
-    """Write the tagged rows to a new folder, one subfolder per status, and return them as stored.
-
-    The folders of late rows are their side tables; one pass writes them all.
-    """
-    tagged.write.partitionBy("status").parquet(path)
-    return tagged.sparkSession.read.schema(tagged.schema).parquet(path).select(*tagged.columns)
+def store_late(tagged: DataFrame, path: str) -> DataFrame:
+    """Write the rows that came too late to count to a new folder, their side table, and return ``tagged`` unchanged."""
+    tagged.filter(F.col("status").isin(LATE, TOO_LATE)).write.parquet(path)
+    return tagged
 
 
 def on_time_window_sums(tagged: DataFrame, keys: list[str], value: str, size_ms: int) -> DataFrame:
@@ -57,14 +58,19 @@ def on_time_window_sums(tagged: DataFrame, keys: list[str], value: str, size_ms:
         .withColumn("window_end", F.col("window_start") + F.expr(f"make_dt_interval(0, 0, 0, {size_ms / 1000})"))
 
 
-def emitted_totals(tagged: DataFrame, keys: list[str], value: str, seq: str) -> DataFrame:
+def emitted_totals(tagged: DataFrame, keys: list[str], value: str, seq: str,
+                   before: DataFrame | None = None) -> DataFrame:
     """Add ``emitted_total`` to late-update rows: the corrected sum their window re-emits.
 
     The sum runs over the (key, window) rows that were accepted (on time or late
     update) with seq at or below the row.  It is scanned in blocks, so a hot key's
-    window isn't one task's work.
+    window isn't one task's work.  ``before`` may hold the sums of earlier rows, as
+    ``window_start``, ``keys``, ``run`` and ``n``.
     """
     accepted = F.when(F.col("status") != TOO_LATE, exact(value))
-    running = keyed_prefix(tagged, ["window_start", *keys], seq, [Scan("_running", "sum", accepted)])
-    return running.withColumn(
-        "emitted_total", F.when(F.col("status") == LATE_UPDATE, F.col("_running").cast("double"))).drop("_running")
+    groups = ["window_start", *keys]
+    running = keyed_prefix(tagged, groups, seq, [Scan("run", "sum", accepted), Scan("n", "count", accepted)])
+    if before is not None:
+        running = add_before(running.withColumn("run", F.coalesce("run", F.lit(0))), before, groups)
+    return running.withColumn("emitted_total", F.when(
+        (F.col("status") == LATE_UPDATE) & (F.col("n") > 0), F.col("run").cast("double"))).drop("run", "n")

@@ -303,27 +303,38 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3, size: str = "
     size_ms, slide_ms = _seconds(size) * 1000, _seconds(slide) * 1000
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    keep = (~F.col("event").eqNullSafe(F.lit(STARTUP)) & possible_millis("time").isNotNull()
-            & F.col("product.name").isNotNull())
-    parsed = parse_access(access_records(_kafka(spark, tables_dir)), ["event", "time", "product"])
-    rows = parsed.filter(F.col("ok") & keep).select(
-        "partition", "offset", "event", F.col("product.category").alias("category"),
-        F.col("product.name").alias("product_name"),
-        F.floor(F.col("time") / F.lit(slide_ms)).cast("bigint").alias("_pane"))
+    rows = product_events(access_records(_kafka(spark, tables_dir)), ["partition", "offset"]).withColumn(
+        "_pane", F.floor(F.col("time") / F.lit(slide_ms)).cast("bigint")).drop("time")
     pane_keys = ["_pane", "event", "category", "product_name"]
     panes = rows.distinct().groupBy(*pane_keys).agg(F.count(F.lit(1)).alias("_n"))
     covers = size_ms // slide_ms
     spread = panes.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(covers - 1)))).withColumn(
         "window_start", F.timestamp_millis((F.col("_pane") - F.col("_k")) * F.lit(slide_ms)))
-    rank_keys = ["window_start", "event", "category"]
-    counts = spread.repartition(*rank_keys).groupBy(*rank_keys, "product_name").agg(F.sum("_n").alias("n"))
-    rank_window = Window.partitionBy(*rank_keys).orderBy(F.col("n").desc(), F.col("product_name").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(rank_window)).filter(F.col("rank") <= n)
-    return ranked.select(
+    counts = spread.repartition(*RANKED).groupBy(*RANKED, "product_name").agg(F.sum("_n").alias("n"))
+    return top_products(counts, n).select(
         "window_start", (F.col("window_start") + F.expr(f"make_dt_interval(0, 0, 0, {size_ms // 1000})")).alias("window_end"),
         "event", "category", "product_name", "n", "rank")
 
 
+# Products are ranked apart for each of these.
+RANKED = ["window_start", "event", "category"]
+
+
+def product_events(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``event, category, product_name, time`` of events that name a product and a possible time, but for startups."""
+    wanted = (~F.col("event").eqNullSafe(F.lit(STARTUP)) & possible_millis("time").isNotNull()
+              & F.col("product.name").isNotNull())
+    parsed = parse_access(records, ["event", "time", "product"], keep)
+    return parsed.filter(F.col("ok") & wanted).select(
+        *keep, "event", F.col("product.category").alias("category"), F.col("product.name").alias("product_name"), "time")
+
+
+def top_products(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` products with the highest count ``n`` per window, event and category; ties rank by name."""
+    order = Window.partitionBy(*RANKED).orderBy(F.col("n").desc(), F.col("product_name").asc())
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+
+
 # ---------------------------------------------------------------- deliveries
 
 

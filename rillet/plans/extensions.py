@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import udfs
+from rillet.operators.aggregates import exact_sum_sql
 from rillet.plans import access_reports, shop, words
 from rillet.session import fresh_subdir
 from rillet.sinks.keyvalue import folder_client_factory, hash_field, read_folder_hash, write_hash
@@ -117,7 +118,7 @@ def insert_select(spark: SparkSession, tables_dir: str, target: str | None = Non
               f"LOCATION '{location}'")
     read_table(spark, tables_dir, "spend_events").createOrReplaceTempView("spend_rows")
     spark.sql(f"""INSERT INTO {target}
-                  SELECT name, CAST(SUM(CAST(money AS DECIMAL(38,10))) AS DOUBLE) AS total
+                  SELECT name, {exact_sum_sql('money')} AS total
                   FROM spend_rows GROUP BY name""")
     return spark.table(target)
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.timefmt import format_instant
+from rillet.functions.timefmt import YEARS_1_TO_9999_MS, format_instant, millis_to_ts
 from rillet.functions.timefmt import shift_hours as shift_hours_expr
 from rillet.operators import aggregates as agg
-from rillet.operators.aggregates import exact, exact_mean, exact_sum
-from rillet.operators.lateness import emitted_totals, on_time_window_sums, store_by_status, tag_lateness
+from rillet.operators.aggregates import exact, exact_mean, exact_sum, exact_sum_sql
+from rillet.operators.lateness import emitted_totals, on_time_window_sums, store_late, tag_lateness
 from rillet.operators.sessions import gap_sessions
 from rillet.operators.windows import sliding_pane_aggregate, window_aggregate
 from rillet.session import fresh_subdir
@@ -26,9 +26,12 @@ def spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timed_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spend rows with an event time ``ts``; rows without ``event_ms`` are dropped."""
-    rows = spend(spark, tables_dir)
-    return rows.filter(F.col("event_ms").isNotNull()).withColumn("ts", F.timestamp_millis("event_ms"))
+    """Spend rows with an event time ``ts``; rows without one that a timestamp can show are dropped."""
+    return with_time(spend(spark, tables_dir))
+
+
+def with_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ts", millis_to_ts("event_ms")).filter("ts IS NOT NULL")
 
 
 # ---------------------------------------------------------------- keyed
@@ -39,7 +42,7 @@ def keyed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.keyed_sum(spend(spark, tables_dir), ["name"], "money", "seq", ["book", "event_ms"])
 
 
-GROUP_SUM_SQL = "SELECT book, CAST(SUM(CAST(money AS DECIMAL(38,10))) AS DOUBLE) AS total, COUNT(*) AS rows FROM {view} GROUP BY book"
+GROUP_SUM_SQL = f"SELECT book, {exact_sum_sql('money')} AS total, COUNT(*) AS rows FROM {{view}} GROUP BY book"
 
 
 def sql_group_sum(spark: SparkSession, tables_dir: str, view: str = "spend_rows") -> DataFrame:
@@ -95,12 +98,12 @@ def tumbling_report(spark: SparkSession, tables_dir: str, size: str = "5 seconds
     return sums.select(line.alias("line"))
 
 
-TUMBLE_SQL = """
-SELECT window.start AS win_start, window.end AS win_end, name,
-       CAST(SUM(CAST(money AS DECIMAL(38,10))) AS DOUBLE) AS moneys
-FROM {view}
-WHERE event_ms IS NOT NULL
-GROUP BY window(timestamp_millis(event_ms), '{size}'), name
+TUMBLE_SQL = f"""
+SELECT window.start AS win_start, window.end AS win_end, name, {exact_sum_sql('money')} AS moneys
+FROM (SELECT name, money, timestamp_millis(CASE WHEN event_ms BETWEEN {YEARS_1_TO_9999_MS[0]} AND {YEARS_1_TO_9999_MS[1]}
+                                                THEN event_ms END) AS ts FROM {{view}})
+WHERE ts IS NOT NULL
+GROUP BY window(ts, '{{size}}'), name
 """
 
 
@@ -113,8 +116,7 @@ def sql_tumble(spark: SparkSession, tables_dir: str, size: str = "5 seconds",
 
 def tumble_expressions(rows: DataFrame, size: str = "5 seconds") -> DataFrame:
     """The same tumbling sums with table expressions."""
-    timed = rows.filter(F.col("event_ms").isNotNull()).withColumn("ts", F.timestamp_millis("event_ms"))
-    out = window_aggregate(timed, "ts", size, ["name"], [exact_sum("money").alias("moneys")])
+    out = window_aggregate(with_time(rows), "ts", size, ["name"], [exact_sum("money").alias("moneys")])
     return out.withColumnsRenamed({"window_start": "win_start", "window_end": "win_end"})
 
 
@@ -182,15 +184,15 @@ def ingest_name_share(spark: SparkSession, tables_dir: str, size_seconds: int =
 def _stored_lateness(spark: SparkSession, tables_dir: str, size_ms: int, delay_ms: int, path: str | None) -> DataFrame:
     rows = spend(spark, tables_dir).select("seq", "name", "event_ms", "money")
     tagged = tag_lateness(rows, "seq", "event_ms", size_ms, delay_ms)
-    return store_by_status(tagged, path or fresh_subdir(spark, "late-rows"))
+    return store_late(tagged, path or fresh_subdir(spark, "late-rows"))
 
 
 def late_rows(spark: SparkSession, tables_dir: str, size_ms: int = 10_000, delay_ms: int = 5_000,
               path: str | None = None) -> DataFrame:
     """Each row's window and whether that window had closed when the row arrived.
 
-    Rows are stored under ``path`` (a new folder under the shared one by
-    default); its subfolder ``status=late`` is the side table of late rows.
+    Late rows are stored under ``path`` too, their side table (a new folder under
+    the shared one by default).
     """
     return _stored_lateness(spark, tables_dir, size_ms, delay_ms, path).select("seq", "name", "window_start", "status")
 
@@ -206,12 +208,12 @@ def allowed_lateness(spark: SparkSession, tables_dir: str, size_ms: int = 6_000,
                      grace_ms: int = 3_000, path: str | None = None) -> DataFrame:
     """On time, late-but-within-grace (with the corrected window sum) or too late.
 
-    Rows are stored as in ``late_rows``; ``status=too_late`` is the side table.
+    Rows that came too late are stored under ``path``, as in ``late_rows``.
     """
     rows = spend(spark, tables_dir).select("seq", "name", "event_ms", "money")
     tagged = tag_lateness(rows, "seq", "event_ms", size_ms, delay_ms, grace_ms)
     totals = emitted_totals(tagged, ["name"], "money", "seq")
-    return store_by_status(totals, path or fresh_subdir(spark, "late-rows")).select(
+    return store_late(totals, path or fresh_subdir(spark, "late-rows")).select(
         "seq", "name", "window_start", "status", "emitted_total")
 
 

@@ -1,14 +1,14 @@
 """Restartable streaming jobs over landed or live Kafka records.
 
-Each job is the batch job's plan on a streaming DataFrame: the same parsing
-and counting functions, an aggregation in ``update`` mode, and ``foreachBatch``
-delivery of absolute totals.  No record is dropped for being late.  Absolute values make redelivery of a micro-batch harmless;
-the checkpoint (under the shared folder) makes a stop or crash resume exactly
-where it was, without double counting.
+Each job runs the batch job's parsing and counting functions and delivers
+absolute totals, micro-batch by micro-batch.  Absolute values make redelivery of
+a micro-batch harmless; the checkpoint (under the shared folder) makes a stop or
+crash resume exactly where it was, without double counting.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.access import parse_access
-from rillet.functions.timefmt import day_hour
-from rillet.operators.cdc import latest_per_key
+from rillet.functions.timefmt import day_hour, millis_to_ts
+from rillet.operators.cdc import changelog, envelope_digest, latest_per_key
 from rillet.operators.ranges import ip_range_enrich
-from rillet.plans.access_reports import WAREHOUSE_COLUMNS
+from rillet.plans.access_reports import WAREHOUSE_COLUMNS, product_events, top_products
 from rillet.plans.words import marker_free_totals, token_totals
 from rillet.sinks.batches import write_batch
 from rillet.sinks.jdbc import append, upsert
 from rillet.sinks.keyvalue import hash_field, write_hash
 from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
-from rillet.streaming.state import running_totals
+from rillet.streaming.carried import SeenOffsets, run_batches, run_record_counts
 
 
 def distinct_stream_records(records: DataFrame, topic: str, landed_copies: bool = True) -> DataFrame:
@@ -40,12 +40,6 @@ def distinct_stream_records(records: DataFrame, topic: str, landed_copies: bool
     return picked.dropDuplicates(RECORD_KEY) if landed_copies else picked
 
 
-def word_totals_stream(records: DataFrame, marker: str = "pk", landed_copies: bool = True) -> DataFrame:
-    """Running totals of lower-cased comma tokens of the text topic; marker lines set aside."""
-    lines = distinct_stream_records(records, "word_lines", landed_copies).select(utf8_text("value").alias("line"))
-    return marker_free_totals(lines, marker)
-
-
 def marker_lines_stream(records: DataFrame, marker: str = "pk", landed_copies: bool = True) -> DataFrame:
     """The quarantined lines (holding ``marker``) with their record ids."""
     recs = distinct_stream_records(records, "word_lines", landed_copies)
@@ -53,13 +47,6 @@ def marker_lines_stream(records: DataFrame, marker: str = "pk", landed_copies: b
         F.col("line").contains(marker))
 
 
-def startup_counts_stream(records: DataFrame, landed_copies: bool = True) -> DataFrame:
-    """Running startup counts per (os, nu) from the access topic."""
-    recs = distinct_stream_records(records, "app_access", landed_copies)
-    parsed = parse_access(recs, ["event", "os", "nu"], keep=[]).filter("ok")
-    return parsed.filter(F.col("event") == "startup").groupBy("os", "nu").agg(F.count(F.lit(1)).alias("n"))
-
-
 def start(totals: DataFrame, deliver: Callable[[DataFrame, int], None], checkpoint: str,
           available_now: bool = True, trigger_seconds: int = 5, name: str | None = None,
           output_mode: str = "update") -> StreamingQuery:
@@ -93,12 +80,20 @@ def hash_delivery(hash_name: str, field: Callable[[], object], value: Callable[[
     return deliver
 
 
+def text_lines(records: DataFrame) -> DataFrame:
+    """The text topic's lines."""
+    return records.filter(F.col("topic") == "word_lines").select(utf8_text("value").alias("line"))
+
+
 def run_word_totals(spark: SparkSession, records: DataFrame, checkpoint: str, client_factory,
-                    hash_name: str = "word_totals", timeout_s: int | None = None) -> None:
-    """Drain the available input into hash ``hash_name`` (word -> total) and stop; resumable."""
-    deliver = hash_delivery(hash_name, lambda: F.col("word"), lambda: F.col("count"), client_factory)
-    query = start(word_totals_stream(records), deliver, checkpoint)
-    drain(query, timeout_s)
+                    hash_name: str = "word_totals", marker: str = "pk", timeout_s: int | None = None) -> None:
+    """Drain the available input into hash ``hash_name`` (word -> total) and stop; resumable.
+
+    Tokens are lower-cased; lines that hold ``marker`` are left out.
+    """
+    deliver = hash_delivery(hash_name, lambda: F.col("word"), lambda: F.col("n"), client_factory)
+    run_record_counts(records.filter("topic = 'word_lines'"), lambda new: marker_free_totals(text_lines(new), marker, count="n"),
+                      "word string", ["word"], deliver, checkpoint, timeout_s)
 
 
 def run_marker_quarantine(records: DataFrame, path: str, checkpoint: str, marker: str = "pk",
@@ -116,18 +111,16 @@ def run_marker_quarantine(records: DataFrame, path: str, checkpoint: str, marker
 def run_startup_counts(spark: SparkSession, records: DataFrame, checkpoint: str, client_factory,
                        hash_name: str = "os_nu_counts", timeout_s: int | None = None) -> None:
     """Drain the available input into hash fields ``<os>_<nu>`` and stop; resumable."""
-    deliver = hash_delivery(hash_name, lambda: hash_field("os", "nu"), lambda: F.col("n"), client_factory)
-    query = start(startup_counts_stream(records), deliver, checkpoint)
-    drain(query, timeout_s)
 
+    def count(new: DataFrame) -> DataFrame:
+        parsed = parse_access(new, ["event", "os", "nu"], keep=[]).filter("ok AND event = 'startup'")
+        return parsed.groupBy("os", "nu").agg(F.count(F.lit(1)).alias("n"))
 
-# ---------------------------------------------------------------- delivery of whole jobs
+    deliver = hash_delivery(hash_name, lambda: hash_field("os", "nu"), lambda: F.col("n"), client_factory)
+    run_record_counts(records.filter("topic = 'app_access'"), count, "os string, nu int", ["os", "nu"], deliver, checkpoint, timeout_s)
 
 
-def token_totals_stream(records: DataFrame, landed_copies: bool = True) -> DataFrame:
-    """Running totals of comma tokens of the text topic, tokens unchanged."""
-    lines = distinct_stream_records(records, "word_lines", landed_copies).select(utf8_text("value").alias("line"))
-    return token_totals(lines)
+# ---------------------------------------------------------------- delivery of whole jobs
 
 
 def upsert_delivery(options: dict, table: str, keys: list[str], delete_flag: str | None = None
@@ -154,20 +147,10 @@ def append_delivery(options: dict, table: str, batch_size: int = 50) -> Callable
 
 def run_token_totals(records: DataFrame, checkpoint: str, deliver: Callable[[DataFrame, int], None],
                      timeout_s: int | None = None) -> None:
-    """Drain the text topic's available input, delivering absolute totals per word; resumable."""
-    query = start(token_totals_stream(records), deliver, checkpoint)
-    drain(query, timeout_s)
-
-
-def run_running_totals(rows: DataFrame, path: str, checkpoint: str, key: str = "name", value: str = "money",
-                       seq: str = "seq", timeout_s: int | None = None) -> None:
-    """Drain the available rows, storing each with its key's running total under ``path``; resumable.
-
-    Totals live in the checkpoint, and a micro-batch that is delivered again replaces its own rows.
-    """
-    query = start(running_totals(rows, key, value, seq), lambda batch, epoch: write_batch(batch, path, epoch),
-                  checkpoint, output_mode="append")
-    drain(query, timeout_s)
+    """Drain the text topic's available input, delivering absolute totals (``word, count``) per word; resumable."""
+    run_record_counts(records.filter("topic = 'word_lines'"), lambda new: token_totals(text_lines(new), count="n"),
+                      "word string", ["word"], lambda batch, epoch: deliver(batch.withColumnRenamed("n", "count"), epoch),
+                      checkpoint, timeout_s)
 
 
 def current_rows_stream(envelopes: DataFrame, id_field: str = "id") -> DataFrame:
@@ -224,11 +207,14 @@ def warehouse_delivery(ranges: DataFrame, warehouse: str, quarantine: str, zone:
 def run_warehouse_load(records: DataFrame, ranges: DataFrame, warehouse: str, quarantine: str,
                        checkpoint: str, zone: str = "UTC", timeout_s: int | None = None) -> None:
     """Drain the access topic's available input into the warehouse and quarantine folders; resumable."""
-    recs = distinct_stream_records(records, "app_access")
-    query = (recs.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(warehouse_delivery(ranges, warehouse, quarantine, zone))
-             .trigger(availableNow=True).start())
-    drain(query, timeout_s)
+    seen = SeenOffsets(records.sparkSession, os.path.join(checkpoint, "seen"))
+    deliver = warehouse_delivery(ranges, warehouse, quarantine, zone)
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        deliver(seen.fresh(batch, epoch), epoch)
+        seen.put(batch, epoch)
+
+    run_batches(records.filter("topic = 'app_access'").select(*RECORD_KEY, "timestamp", "value"), step, checkpoint, timeout_s)
 
 
 def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
@@ -244,3 +230,50 @@ def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str
           .withColumnRenamed(key, "_rkey"))
     joined = lw.join(rw, (lw[key] == rw["_rkey"]) & (lw["_lw"] == rw["_rw"]), how)
     return joined.withColumn("window_start", F.col("_lw.start")).drop("_lw", "_rw", "_rkey")
+
+
+def interval_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                         lower: str, upper: str, delay: str) -> DataFrame:
+    """Stream-stream join of rows with equal non-null ``key`` and ``left_ts + lower <= right_ts <= left_ts + upper``.
+
+    Repeated whole rows count once.  Rows come up to ``delay`` after newer ones;
+    Spark forgets a row once no later partner can fall in its interval.
+    """
+    lw = left.withWatermark(left_ts, delay).dropDuplicates(left.columns)
+    rw = right.withWatermark(right_ts, delay).dropDuplicates(right.columns).withColumnRenamed(key, "_rkey")
+    near = (rw[right_ts] >= lw[left_ts] + F.expr(f"INTERVAL {lower}")) & (rw[right_ts] <= lw[left_ts] + F.expr(f"INTERVAL {upper}"))
+    return lw.join(rw, (lw[key] == rw["_rkey"]) & near, "inner").drop("_rkey")
+
+
+def changelog_stream(envelopes: DataFrame) -> DataFrame:
+    """Additions and retractions of whole rows from a stream of change envelopes, repeated envelopes once.
+
+    A checksum of every envelope stays in the stream's state, as a copy may come at any time.
+    """
+    return changelog(envelopes.withColumn("_digest", envelope_digest()).dropDuplicates(["_digest"]))
+
+
+def run_cdc_changelog(envelopes: DataFrame, path: str, checkpoint: str, timeout_s: int | None = None) -> None:
+    """Store the changes of all available envelopes under ``path``; resumable, and safe to replay."""
+    drain(start(changelog_stream(envelopes), lambda batch, epoch: write_batch(batch, path, epoch), checkpoint,
+                output_mode="append"), timeout_s)
+
+
+def run_top_products(records: DataFrame, path: str, checkpoint: str, n: int = 3, size: str = "5 minutes",
+                     slide: str = "1 minute", delay: str = "1 hour", timeout_s: int | None = None) -> None:
+    """Store the top ``n`` products of every sliding window under ``path``, once the watermark has closed it.
+
+    Events that come more than ``delay`` after newer ones are left out.  The rows are
+    those of the batch job ``window_top_n``; windows still open wait for the next run.
+    """
+    events = product_events(records.filter("topic = 'app_access'"), RECORD_KEY)
+    timed = (events.withColumn("ts", millis_to_ts("time")).withWatermark("ts", delay)
+             # With the time among the columns, Spark forgets records that the watermark has passed.
+             .dropDuplicates([*RECORD_KEY, "ts"]))
+    counts = timed.groupBy(F.window("ts", size, slide).alias("w"), "event", "category", "product_name").agg(
+        F.count(F.lit(1)).alias("n"))
+    closed = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                           "event", "category", "product_name", "n")
+    # All counts of a window come in the micro-batch that closes it, so they can be ranked there.
+    drain(start(closed, lambda batch, epoch: write_batch(top_products(batch, n), path, epoch), checkpoint,
+                output_mode="append"), timeout_s)

@@ -3,7 +3,6 @@
 Batch jobs compute these with blocked scans; a stream instead keeps a small
 state per key and emits as rows arrive:
 
-* ``running_totals``: a running sum per key; every input row yields its row.
 * ``count_window_means``: partial groups of n values per key.
 * ``lateness_tags``: on-time / late-update / too-late against Spark's event-time
   watermark, with the open windows' accepted sums per key (closed windows are
@@ -24,7 +23,7 @@ rows for the key; rows behind the watermark are dropped there anyway.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,7 +36,12 @@ _QUANTUM = Decimal("1e-10")
 
 
 def _exact(x) -> Decimal:
-    return Decimal(repr(float(x))).quantize(_QUANTUM)
+    """The amount to ten decimals, by the rule of ``operators.aggregates.exact``."""
+    amount = Decimal(repr(float(x)))
+    held = amount.quantize(_QUANTUM, context=Context(prec=40)) if amount.is_finite() and abs(amount) < 10 ** 28 - 1 else None
+    if held is None or abs(held - amount) > abs(amount) * Decimal("1e-9"):
+        raise ValueError(f"no exact running sum with the amount {x}")
+    return held
 
 
 def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -45,26 +49,6 @@ def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def running_totals(df: DataFrame, key: str, value: str, seq: str, name: str = "total") -> DataFrame:
-    """``seq, key, total`` for every row with a non-null value: the key's running sum so far."""
-    ship_package(df.sparkSession)
-
-    def step(keys, frames, state):
-        rows = _concat(frames)
-        total = Decimal(state.get[0]) if state.exists else Decimal(0)
-        out = []
-        for s, v in rows.sort_values(seq)[[seq, value]].itertuples(index=False):
-            total += _exact(v)
-            out.append((int(s), keys[0], float(total)))
-        state.update((str(total),))
-        yield pd.DataFrame(out, columns=[seq, key, name])
-
-    kept = df.filter(F.col(value).isNotNull()).select(seq, key, value)
-    schema = f"{seq} bigint, {key} {dict(df.dtypes)[key]}, {name} double"
-    return kept.groupBy(key).applyInPandasWithState(step, schema, "total string", "append",
-                                                    GroupStateTimeout.NoTimeout)
-
-
 def count_window_means(df: DataFrame, key: str, value: str, seq: str, n: int = 3) -> DataFrame:
     """``key, group_no, avg, last_seq`` for every full group of ``n`` values; partial groups wait in state."""
     ship_package(df.sparkSession)

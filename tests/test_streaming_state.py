@@ -64,19 +64,6 @@ def _spend_rows(n=24, seed=11):
              rnd.choice([1.25, 2.5, None, -0.75, 10.0])) for i in range(n)]
 
 
-def test_running_totals_across_restart(spark):
-    rows = _spend_rows()
-    replay = Replay(spark, SPEND)
-    for chunk in (rows[:7], rows[7:15]):
-        replay.add(chunk)
-    replay.run(lambda s: state.running_totals(s, "name", "money", "seq"))
-    replay.add(rows[15:])
-    replay.run(lambda s: state.running_totals(s, "name", "money", "seq"))
-    batch = agg.running_total(spark.createDataFrame(rows, SPEND), ["name"], "money", "seq")
-    want = sorted((r.seq, r.name, r.total) for r in batch.collect())
-    assert sorted(replay.result()) == want
-
-
 def test_count_window_means(spark):
     rows = _spend_rows(seed=4)
     replay = Replay(spark, SPEND)
