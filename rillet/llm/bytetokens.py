@@ -27,7 +27,10 @@ from rillet.session import ship_package
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Each step takes one pair of a word, so words over this many bytes go through a queue of pairs instead.
 LONG_WORD = 500
-WORDS_PER_QUERY = 50_000
+WORDS_PER_QUERY = 20_000
+TOKENS_PER_QUERY = 500_000
+#: Pieces whose ids a task remembers; they take about 100 bytes each.
+REMEMBERED = 600_000
 
 # A token's place is its word's number times 65,536 plus its position in the word.
 CONTRACT = """
@@ -78,7 +81,7 @@ class ByteTokenizer:
         self.ranks = read_ranks(path)
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         merges = merge_table(self.ranks)
         names = pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
                           "hex": pa.array([t.hex() for t in self.ranks])})
@@ -86,7 +89,7 @@ class ByteTokenizer:
             self.db.register("given", table)
             self.db.execute(f"create table {name} as select * from given")
             self.db.unregister("given")
-        self.texts = PieceCache(self.encode_pieces, keep_space=True)
+        self.texts = PieceCache(self.encode_pieces, keep_space=True, limit=REMEMBERED)
 
     def encode_pieces(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of pieces of text, each split into words first."""
@@ -125,16 +128,18 @@ class ByteTokenizer:
         return length, np.concatenate(out).astype(np.int32) if out else np.zeros(0, np.int32)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """The bytes of each text, whose ids lie between two offsets."""
-        count = np.diff(offsets)
-        self.db.register("ids", pa.table({"text": pa.array(np.repeat(np.arange(len(count)), count)),
-                                          "pos": pa.array(np.arange(len(ids))), "token": pa.array(ids)}))
-        rows = self.db.sql(DECODE).to_arrow_table()
-        self.db.unregister("ids")
-        out = [b""] * len(count)
-        for text, data in zip(rows["text"].to_pylist(), rows["hex"].to_pylist()):
-            out[text] = bytes.fromhex(data)
-        return out
+        """The bytes of each text, whose ids lie between two offsets; a long text is decoded in parts."""
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        out: list[list[bytes]] = [[] for _ in range(len(offsets) - 1)]
+        for low in range(0, len(ids), TOKENS_PER_QUERY):
+            part = slice(low, low + TOKENS_PER_QUERY)
+            self.db.register("ids", pa.table({"text": pa.array(text[part]), "pos": pa.array(np.arange(len(ids[part]))),
+                                              "token": pa.array(ids[part])}))
+            rows = self.db.sql(DECODE).to_arrow_table()
+            self.db.unregister("ids")
+            for i, data in zip(rows["text"].to_pylist(), rows["hex"].to_pylist()):
+                out[i].append(bytes.fromhex(data))
+        return [b"".join(parts) for parts in out]
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.session import ship_package
@@ -81,6 +81,11 @@ def read_turn(parts: list[str], template: Template = CHAT) -> tuple[str, str]:
     return template.restore(whole[start:end - len(after)]), template.restore(whole[end:-len(template.closing)])
 
 
+def _as_text() -> Column:
+    """Ids go to Python as text, because pandas would turn whole numbers beside a null into floats."""
+    return F.col("conv_id").cast("string")
+
+
 def format_chats(rows: DataFrame, template: Template = CHAT, conversation: str = "conv_id", turn: str = "turn",
                  role: str = "role", text: str = "text") -> DataFrame:
     """Turn rows into segments: ``conv_id, position, segment, text, loss, valid``.
@@ -98,26 +103,24 @@ def format_chats(rows: DataFrame, template: Template = CHAT, conversation: str =
     sorted_rows = rows.select(
         F.col(conversation).cast("long").alias("conv_id"), F.col(turn).cast("long").alias("turn"),
         F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text")
-    ).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    ).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").withColumn("conv_id", _as_text())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, turns, position = object(), Turns(template), 0
         for batch in batches:
             out = []
-            ids = batch["conv_id"].astype("Int64")
-            for conv, who, said in zip(ids, batch["role"], batch["text"]):
-                key = None if conv is pd.NA else conv
+            for key, who, said in zip(batch["conv_id"], batch["role"], batch["text"]):
                 if key != current:
                     current, turns, position = key, Turns(template), 0
                 turns.take(who)
                 out += [(key, position, i, part, loss, turns.valid)
                         for i, (part, loss) in enumerate(segments(who, said, template))]
                 position += 1
-            frame = pd.DataFrame(out, columns=["conv_id", "position", "segment", "text", "loss", "valid"])
-            yield frame.astype({"conv_id": "Int64"})
+            yield pd.DataFrame(out, columns=["conv_id", "position", "segment", "text", "loss", "valid"])
 
     return sorted_rows.mapInPandas(
-        write, "conv_id long, position long, segment int, text string, loss boolean, valid boolean")
+        write, "conv_id string, position long, segment int, text string, loss boolean, valid boolean"
+    ).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def digest_chats(formatted: DataFrame, template: Template = CHAT) -> DataFrame:
@@ -128,7 +131,7 @@ def digest_chats(formatted: DataFrame, template: Template = CHAT) -> DataFrame:
     counts for the loss), ``formatted_chars`` and ``valid``.
     """
     ship_package(formatted.sparkSession)
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position", "segment")
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position", "segment").withColumn("conv_id", _as_text())
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict | None = None
@@ -140,9 +143,8 @@ def digest_chats(formatted: DataFrame, template: Template = CHAT) -> DataFrame:
 
         for batch in batches:
             out = []
-            for conv, segment, text, loss, valid in zip(
-                    batch["conv_id"].astype("Int64"), batch["segment"], batch["text"], batch["loss"], batch["valid"]):
-                key = None if conv is pd.NA else conv
+            for key, segment, text, loss, valid in zip(
+                    batch["conv_id"], batch["segment"], batch["text"], batch["loss"], batch["valid"]):
                 if state is None or key != state["id"]:
                     if state is not None:
                         out.append(row())
@@ -164,10 +166,11 @@ def digest_chats(formatted: DataFrame, template: Template = CHAT) -> DataFrame:
         if state is not None:
             yield _digests([row()])
 
-    return ordered.mapInPandas(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                     "loss_sha256 string, formatted_chars long, valid boolean")
+    return ordered.mapInPandas(read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, "
+                                     "loss_sha256 string, formatted_chars long, valid boolean"
+                               ).withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def _digests(rows: list[tuple]) -> pd.DataFrame:
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "valid"]
-    return pd.DataFrame(rows, columns=columns).astype({"conv_id": "Int64"})
+    return pd.DataFrame(rows, columns=columns)

@@ -61,6 +61,14 @@ def test_byte_tokens_equal_the_public_encoder(spark):
     assert bytetokens.round_trip(rows.limit(0), RANKS).count() == 0
 
 
+def test_a_long_text_is_decoded_in_parts(monkeypatch):
+    monkeypatch.setattr(bytetokens, "TOKENS_PER_QUERY", 7)
+    tokenizer = bytetokens.byte_tokenizer(RANKS)
+    texts = [b"", "naïve café 東京 ".encode() * 9, b"x", b""]
+    encoded = [tokenizer.encode_pieces([t])[1] if t else np.zeros(0, np.int32) for t in texts]
+    assert tokenizer.decode(np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])) == texts
+
+
 def test_long_words_merge_as_short_ones_do():
     tokenizer = bytetokens.byte_tokenizer(RANKS)
     rng = random.Random(3)
@@ -86,6 +94,8 @@ def test_chats_are_read_back_from_their_segments(spark):
         4: [("odd>\nrole<", "x"), (None, None)],
         5: [("user", "long " * 100_000), ("assistant", "ok")],
         None: [("user", "no id")],
+        2 ** 60 + 1: [("user", "a large id")],
+        2 ** 60 + 2: [("user", "and the next one")],
     }
     rows = [(c, i, role, text, 0) for c, turns in chats.items() for i, (role, text) in enumerate(turns)]
     random.Random(5).shuffle(rows)
