@@ -5,17 +5,21 @@ a page that hold its article share few paths with much text and punctuation;
 menus, notices and adverts have many short texts.  Per path, text length and
 punctuation are summed and divided by the number of its nodes.  Both ratios are
 smoothed along the page, fused into one score, and paths over a threshold choose
-the content nodes.  The body of the article is the smallest element that holds
-nearly all of them; its short paragraphs and headings belong to it, whatever their
-own ratio.  Content nodes beside it belong to the article too, each with the
-largest element around it that doesn't hold the body, or the headings before it.
+the content nodes.
+
+Tags and names such as ``nav`` or ``sidebar`` are hints: they lower the scores
+inside, and what they mark is left out, unless it turns out to hold the content
+itself.  The body of the article is the smallest element that holds nearly all
+content nodes; its short paragraphs and headings belong to it, whatever their own
+ratio.  Content nodes beside it belong to the article too, each with the largest
+element around it that doesn't hold the body, or the headings before it.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +30,14 @@ from rillet.llm.common import slices
 from rillet.session import ship_package
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)", re.S)
 #: Elements whose content isn't text.
 RAW = frozenset("script style template noscript textarea title iframe object svg math canvas audio video head".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements and words in class, id or role that never belong to an article.
+#: Elements, and words in class, id or role, that mark what is beside an article.
 ASIDE_TAGS = frozenset("nav header footer aside form button select menu dialog".split())
 ASIDE_WORDS = frozenset("""
     ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
@@ -42,7 +46,9 @@ ASIDE_WORDS = frozenset("""
     """.split())
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
+UNSEEN = re.compile(r"style\s*=\s*(?:\"[^\"]*|'[^']*)display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+QUOTED = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*')")
 SPACES = re.compile(r"\s+")
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 #: A new one of these closes an open one beside it.
@@ -50,29 +56,39 @@ SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th"
             "option": "option"}
 
 
+#: What an element's tag and names say: nothing, that it may be beside the article, or that it is.
+NO, MAYBE, YES = range(3)
+#: Scores inside a hinted element count this much.
+DOUBT = 0.3
+
+
 class Element:
-    __slots__ = ("tag", "parent", "path", "aside", "weight")
+    __slots__ = ("tag", "parent", "path", "hint", "weight", "main")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool):
-        self.tag, self.parent, self.aside, self.weight = tag, parent, aside, 0.0
-        self.path = f"{parent.path}/{tag}" if parent else tag
+    def __init__(self, tag: str, parent: Element | None, path: int, hint: int):
+        self.tag, self.parent, self.path, self.hint = tag, parent, path, hint
+        self.weight, self.main = 0.0, tag in ("article", "main")
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def hint_of(tag: str, attributes: str) -> int:
+    """Whole names such as ``sidebar`` say more than parts of names, as in ``has-sidebar``."""
     if tag in ASIDE_TAGS:
-        return True
+        return MAYBE if tag == "form" else YES
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(word.lower() in ASIDE_WORDS for found in ATTRIBUTE.findall(attributes)
-               for word in WORD.findall("".join(found)))
-
-
-def blocks(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text in order, each with the element it stands in."""
-    root = Element("", None, False)
+        return NO
+    if UNSEEN.search(attributes) or HIDDEN.search(QUOTED.sub("= ", attributes)):
+        return YES
+    names = " ".join("".join(found) for found in ATTRIBUTE.findall(attributes)).split()
+    if any(name.lower() in ASIDE_WORDS for name in names):
+        return YES
+    return MAYBE if any(word.lower() in ASIDE_WORDS for name in names for word in WORD.findall(name)) else NO
+
+
+def blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """The page's elements, parents first, and its blocks of text in order, each with the element it stands in."""
+    root = Element("", None, 0, NO)
     here, owner, text, out = root, root, [], []
+    elements, paths = [root], {}
 
     def end_block() -> None:
         line = SPACES.sub(" ", html.unescape("".join(text))).strip()
@@ -120,9 +136,11 @@ def blocks(page: str) -> list[tuple[Element, str]]:
                 here = here.parent
             if here.tag in SIBLINGS.get(tag, "").split():
                 here = here.parent
-        here = Element(tag, here, here.aside or _is_aside(tag, attributes))
+        # A path is known by its number, so deep nesting takes no more memory than flat pages.
+        here = Element(tag, here, paths.setdefault((here.path, tag), len(paths) + 1), hint_of(tag, attributes))
+        elements.append(here)
     end_block()
-    return out
+    return elements, out
 
 
 def _between(low: Element, high: Element) -> Iterator[str]:
@@ -148,33 +166,58 @@ def path_scores(found: list[tuple[Element, str]], spread: float = 1.0) -> np.nda
 
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by line ends; empty for a null page or one without text."""
-    found = [(element, line) for element, line in blocks(page or "") if not element.aside]
+    elements, found = blocks(page or "")
     if not found:
         return ""
-    score = path_scores(found)
+    for element in reversed(elements):
+        if element.parent:
+            element.parent.main |= element.main
+    hinted = _inherit(elements, lambda e: e.hint != NO and not e.main)
+    owners = [element for element, _ in found]
+    score = path_scores(found) * np.array([DOUBT if hinted[e] else 1.0 for e in owners])
     content = score >= score.mean() * 0.5
-    total = 0.0
-    for keep, (element, line) in zip(content, found):
-        if keep:
-            total += len(line)
-            while element is not None:
-                element.weight += len(line)
-                element = element.parent
+
+    def weigh(keep: np.ndarray) -> float:
+        for element in elements:
+            element.weight = 0.0
+        for chosen, (element, line) in zip(keep, found):
+            element.weight += len(line) if chosen else 0
+        for element in reversed(elements):
+            if element.parent:
+                element.parent.weight += element.weight
+        return elements[0].weight
+
+    total = weigh(content)
+    # Part of a name was a wrong hint if its element holds most of the content, and every hint was on one that holds the main element.
+    aside = _inherit(elements, lambda e: e.hint != NO and not e.main and (e.hint == YES or e.weight < 0.5 * total))
+    content &= np.array([not aside[e] for e in owners])
+    total = weigh(content)
+    if not total:
+        return ""
     # Climb from the heaviest text to the smallest element that holds nearly all content.
-    holder = max((element for element, _ in found), key=lambda e: e.weight)
+    holder = max(owners, key=lambda e: e.weight)
     while holder.weight < 0.9 * total and holder.parent is not None:
         holder = holder.parent
     scope = _enclosing(holder, "article main") or _enclosing(holder, "div section td body html") or _root(holder)
     above = set(_upwards(scope))
-    parts = {scope} | {_beside(element, above) for keep, (element, _) in zip(content, found) if keep}
-    taken = [bool(keep) or any(e in parts for e in _upwards(element)) for keep, (element, _) in zip(content, found)]
+    inside = _inherit(elements, lambda e: e is scope)
+    parts = {scope} | {_beside(e, above) for keep, e in zip(content, owners) if keep and not inside[e]}
+    whole = _inherit(elements, lambda e: e in parts)
+    taken = [not aside[e] and (bool(keep) or whole[e]) for keep, e in zip(content, owners)]
     for i in range(len(found) - 2, -1, -1):
-        following = found[i + 1][0]
-        if taken[i + 1] and not taken[i] and scope not in _upwards(following):
-            taken[i] = _enclosing(found[i][0], "h1 h2 h3 h4 h5 h6") is not None
+        if taken[i + 1] and not taken[i] and not aside[owners[i]] and not inside[owners[i + 1]]:
+            taken[i] = _enclosing(owners[i], "h1 h2 h3 h4 h5 h6") is not None
     return "\n".join(line for take, (_, line) in zip(taken, found) if take)
 
 
+def _inherit(elements: list[Element], marks: Callable[[Element], bool]) -> dict[Element, bool]:
+    """For each element, whether it or one around it is marked."""
+    found = {None: False}
+    for element in elements:
+        found[element] = found[element.parent] or marks(element)
+    return found
+
+
 def _enclosing(element: Element | None, tags: str) -> Element | None:
     while element is not None and element.tag not in tags.split():
         element = element.parent
