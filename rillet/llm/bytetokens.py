@@ -28,9 +28,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Each step takes one pair of a word, so words over this many bytes go through a queue of pairs instead.
 LONG_WORD = 500
 WORDS_PER_QUERY = 20_000
-TOKENS_PER_QUERY = 500_000
+TOKENS_PER_QUERY = 200_000
+#: Text that is encoded at once.
+TEXT_PER_STEP = 1 << 20
 #: Pieces whose ids a task remembers; they take about 100 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 # A token's place is its word's number times 65,536 plus its position in the word.
 CONTRACT = """
@@ -183,7 +185,7 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", TEXT_PER_STEP)):
             ids, offsets = byte_tokenizer(ranks).texts.encode(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))],
