@@ -22,7 +22,7 @@ from rillet.operators.ranges import ip_range_enrich
 from rillet.plans.access_reports import WAREHOUSE_COLUMNS, product_events, top_products
 from rillet.plans.words import marker_free_totals, token_totals
 from rillet.sinks.batches import write_batch
-from rillet.sinks.jdbc import append, upsert
+from rillet.sinks.jdbc import append, upsert, upsert_existing
 from rillet.sinks.keyvalue import hash_field, write_hash
 from rillet.sources.kafka import RECORD_KEY, record_id, utf8_text
 from rillet.streaming.carried import SeenOffsets, run_batches, run_record_counts
@@ -133,6 +133,15 @@ def upsert_delivery(options: dict, table: str, keys: list[str], delete_flag: str
     return deliver
 
 
+def existing_table_delivery(options: dict, table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function merging absolute values into a table made elsewhere, by its own key."""
+
+    def deliver(batch: DataFrame, _epoch: int) -> None:
+        upsert_existing(batch, options, table, keys)
+
+    return deliver
+
+
 def append_delivery(options: dict, table: str, batch_size: int = 50) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending each micro-batch to a table in JDBC batches.
 
