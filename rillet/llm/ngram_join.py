@@ -10,11 +10,13 @@ each order the first few n-grams of a set are its root path; sets with a root
 path in common are candidates.  All candidates of one smallest document form a
 tree of their own.  Very large ones are cut into parts: first every part is
 searched beside that document, then only what didn't link to it is compared
-across parts, so copies by the thousand need few comparisons and none is lost.
+across parts of similar set sizes, so copies by the thousand need few comparisons
+and none is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from os.path import commonprefix
@@ -33,7 +35,9 @@ STEP = np.uint64(0xD6E8FEB86659FD93)
 #: Bits of an n-gram's hash; the others number the text inside a batch while it is sorted.
 GRAM_BITS = 48
 #: Root paths per document: orders drawn, n-grams on a path, and paths made of them.
-ORDERS, DEPTH, PATHS = 60, 3, 36
+ORDERS, DEPTH, PATHS = 72, 4, 48
+#: Nodes with more children than this look all of them up at once.
+FAN = 8
 
 
 def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +89,24 @@ def root_paths(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (out + np.arange(PATHS, dtype=np.uint64)[:, None]).T
 
 
+class Fan:
+    """The runs of a node's many children in one sorted array, to count a set's overlap with all of them at once."""
+
+    def __init__(self, children: list):
+        runs = [np.fromiter(child[0], np.uint64, len(child[0])) for child in children]
+        self.length, self.shortest, self.longest = (np.array(x) for x in zip(
+            *((len(run), child[1], child[2]) for run, child in zip(runs, children))))
+        grams, owner = np.concatenate(runs), np.repeat(np.arange(len(runs), dtype=np.int32), self.length)
+        order = np.argsort(grams)
+        self.grams, self.owner = grams[order], owner[order]
+
+    def overlaps(self, probe: np.ndarray) -> np.ndarray:
+        low = np.searchsorted(self.grams, probe, side="left")
+        count = np.searchsorted(self.grams, probe, side="right") - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.bincount(self.owner[at], minlength=len(self.length))
+
+
 class PrefixTree:
     """Sets as paths from the root; a node holds a run of n-grams that no set below it lacks."""
 
@@ -95,8 +117,9 @@ class PrefixTree:
         order = {g: i for i, (g, _) in enumerate(sorted(common.items(), key=lambda x: (-x[1], x[0])))}
         paths = sorted((sorted(order[g] for g in s), i) for i, s in enumerate(sets))
         grams = list(order)
-        # A node: its run, the shortest and longest set length below it, the sets that end here, its children.
-        self.root = [frozenset(), 0, 0, [], []]
+        # A node: its run, the shortest and longest set length below it, the sets that end here, its children, their fan.
+        self.root = [frozenset(), 0, 0, [], [], None]
+        inner = [self.root]
         todo = [(self.root, 0, len(paths), 0)]
         while todo:
             parent, low, high, depth = todo.pop()
@@ -112,32 +135,47 @@ class PrefixTree:
                 else:
                     run = commonprefix([paths[low][0][depth:], paths[end - 1][0][depth:]])
                 sizes = [len(p) for p, _ in paths[low:end]]
-                node = [frozenset(grams[i] for i in run), min(sizes), max(sizes), [], []]
+                node = [frozenset(grams[i] for i in run), min(sizes), max(sizes), [], [], None]
                 parent[4].append(node)
+                inner.append(node)
                 todo.append((node, low, end, depth + len(run)))
                 low = end
+        for node in inner:
+            if len(node[4]) > FAN:
+                node[5] = Fan(node[4])
 
     def similar(self, probe: frozenset) -> Iterator[int]:
         """Numbers of the stored sets whose Jaccard similarity to ``probe`` is high enough."""
         size, share = len(probe), self.similarity
-        todo = [(child, 0, 0) for child in self.root[4]]
-        while todo:
-            (run, shortest, longest, ends, children), shared, depth = todo.pop()
-            shared += len(probe & run)
-            depth += len(run)
+        sorted_probe = np.sort(np.fromiter(probe, np.uint64, size))
+
+        def hopeful(shared, depth, shortest, longest):
             # The overlap of sets with sizes a and b must reach share / (1 + share) * (a + b).
-            if (shared + min(longest - depth, size - shared)) * (1 + share) < share * (size + shortest) - 1e-9:
+            most = shared + np.minimum(longest - depth, size - shared)
+            return most * (1 + share) >= share * (size + shortest) - 1e-9
+
+        todo = [(self.root, 0, 0)]
+        while todo:
+            (_, _, _, ends, children, fan), shared, depth = todo.pop()
+            if ends and shared >= share * (size + depth - shared) - 1e-9:
+                yield from ends
+            if fan:
+                overlap, below = shared + fan.overlaps(sorted_probe), depth + fan.length
+                for i in np.flatnonzero(hopeful(overlap, below, fan.shortest, fan.longest)):
+                    todo.append((children[i], int(overlap[i]), int(below[i])))
                 continue
-            for i in ends:
-                if shared >= share * (size + depth - shared) - 1e-9:
-                    yield i
-            todo.extend((child, shared, depth) for child in children)
+            for child in children:
+                overlap, below = shared + len(probe & child[0]), depth + len(child[0])
+                if hopeful(overlap, below, child[1], child[2]):
+                    todo.append((child, overlap, below))
 
 
 def link_sets(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links inside one group of candidates: each document beside the smallest one it is connected with.
 
-    Only documents marked ``probe`` search the tree of all others.
+    Only documents marked ``probe`` search the tree of all others.  If all are, those
+    already connected with the first one needn't: a link to any other group is found
+    from its other end.
     """
     block = block.sort_values(["doc", "probe"], ascending=[True, False]).drop_duplicates("doc")
     docs = block["doc"].to_numpy()
@@ -151,7 +189,11 @@ def link_sets(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
             i = head[i]
         return i
 
-    for i in np.flatnonzero(block["probe"].to_numpy()):
+    probes = block["probe"].to_numpy()
+    every = probes.all()
+    for i in np.flatnonzero(probes):
+        if every and i and find(int(i)) == find(0):
+            continue
         for j in tree.similar(sets[i]):
             a, b = sorted((find(int(i)), find(j)))
             head[b] = a
@@ -160,6 +202,11 @@ def link_sets(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"doc": docs[linked], "other": group[linked]})
 
 
+def size_band(similarity: float) -> Column:
+    """Numbers sets by size so that similar ones have equal or neighbouring numbers."""
+    return F.floor(F.log("n_shingles") / (-1.0001 * math.log(similarity))).cast("int")
+
+
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A document's identity: a hash of its id and its text, as merged corpora may use an id twice."""
     return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
@@ -175,9 +222,8 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stands for the group.
     Words are separated by white space; ASCII capitals count as small letters.
 
-    A pair at the default similarity has no root path in common, and may be
-    missed, about once in a hundred thousand times; a pair at 0.8 less than once in
-    a million.  All found candidates are compared by their whole sets.
+    A pair of exactly the default similarity has no root path in common, and may be
+    missed, about once in 40,000 times; a pair at 0.8 less than once in a million.  All found candidates are compared by their whole sets.
 
     A null or empty text has an empty set and links with nothing, and so does a
     row with a null id.  Rows that share id and text count as one node.
@@ -211,9 +257,9 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal = usable.groupBy(*same).agg(F.min("doc").alias("first"))
 
     path = usable.join(equal.select(F.col("first").alias("doc"), *same), ["doc", *same], "left_semi").select(
-        "doc", F.explode(F.array_distinct("paths")).alias("path"))
+        "doc", size_band(similarity).alias("band"), F.explode(F.array_distinct("paths")).alias("path"))
     shared = path.groupBy("path").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    member = stored(path.join(shared, "path").select("leader", "doc").distinct(), "candidates")
+    member = stored(path.join(shared, "path").select("leader", "doc", "band").distinct(), "candidates")
     sizes = member.groupBy("leader").agg(F.ceil(F.count("*") / tree_rows).cast("int").alias("parts"))
     member = member.join(sizes, "leader")
 
@@ -259,17 +305,36 @@ def _equal_links(usable: DataFrame, equal: DataFrame, same: list[str]) -> DataFr
 
 
 def _across(crowded: DataFrame, found: DataFrame, tree_rows: int) -> DataFrame:
-    """Candidates of crowded leaders that aren't connected to the leader yet, beside every part of its members."""
+    """Candidates of crowded leaders that aren't connected to the leader yet, beside every part of its members.
+
+    Only members whose set sizes can be similar meet.
+    """
     group = connected_groups(found)
     of_doc = group.select(F.col("node").alias("doc"), F.col("component").alias("doc_group"))
     of_leader = group.select(F.col("node").alias("leader"), F.col("component").alias("leader_group"))
     apart = (crowded.join(of_doc, "doc", "left").join(of_leader, "leader", "left")
              .filter(F.coalesce("doc_group", "doc") != F.coalesce("leader_group", "leader")))
-    blocks = apart.groupBy("leader").agg(F.ceil(F.count("*") / tree_rows).cast("int").alias("blocks"))
-    probes = apart.join(blocks, "leader").select(
-        "leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int").alias("beside"), "doc", F.lit(True).alias("probe"))
-    members = crowded.join(blocks, "leader").select(
-        "leader", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("beside"), "doc", F.lit(False).alias("probe"))
+    def cut(rows: DataFrame, parts: str) -> DataFrame:
+        return rows.groupBy("leader", "band").agg(F.ceil(F.count("*") / tree_rows).cast("int").alias(parts))
+
+    meeting = (cut(apart, "blocks").withColumnRenamed("band", "probe_band")
+               .withColumn("band", F.explode(F.array(*[F.col("probe_band") + i for i in (-1, 0, 1)])))
+               .join(cut(crowded, "parts"), ["leader", "band"]))
+
+    def number(band: str, part: Column) -> Column:
+        return F.shiftleft(F.col(band).cast("long"), 32) + part
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("doc"), F.col(parts))
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    probes = (apart.select("leader", "doc", F.col("band").alias("probe_band")).join(meeting, ["leader", "probe_band"])
+              .withColumn("n", each("parts"))
+              .select("leader", number("band", F.col("n")).alias("part"), number("probe_band", own("blocks")).alias("beside"),
+                      "doc", F.lit(True).alias("probe")))
+    members = (crowded.select("leader", "doc", "band").join(meeting, ["leader", "band"]).withColumn("n", each("blocks"))
+               .select("leader", number("band", own("parts")).alias("part"), number("probe_band", F.col("n")).alias("beside"),
+                       "doc", F.lit(False).alias("probe")))
     return probes.unionAll(members)

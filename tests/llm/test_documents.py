@@ -64,6 +64,28 @@ def test_ngram_join_equals_brute_force(spark, tree_rows):
     assert got == want
 
 
+def test_prefix_tree_finds_the_similar_sets_of_a_crowd():
+    rng = np.random.default_rng(3)
+    passage = list(range(60))
+    sets = [frozenset(passage + rng.integers(100, 10_000, rng.integers(1, 80)).tolist()) for _ in range(300)]
+    sets += [frozenset(list(s)[:-3]) for s in sets[:100]]
+    tree = ngram_join.PrefixTree(sets, 0.75)
+    for probe in sets[::7]:
+        expected = {i for i, s in enumerate(sets) if 4 * len(s & probe) >= 3 * len(s | probe)}
+        assert set(tree.similar(probe)) == expected
+
+
+def test_documents_that_only_share_a_passage_stay_apart(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = [" ".join(f"w{doc}x{i}" for i in range(20 + doc % 50)) for doc in range(5000)]
+    rows = [(doc, f"{passage} {text}") for doc, text in enumerate(own)]
+    rows += [(10_000 + doc, f"{passage} {own[doc]} end") for doc in range(0, 5000, 10)]
+    found = ngram_join.near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.doc_id: r.component_id for r in found}
+    assert all(got[doc] == doc for doc in range(5000))
+    assert all(got[10_000 + doc] == got[doc] for doc in range(0, 5000, 10))
+
+
 def test_ngram_join_keeps_rows_without_an_id_and_repeated_rows(spark):
     rows = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (2, "a b c"), (2, "a b c"), (1, "a b c")],
                                  "doc_id long, text string")
