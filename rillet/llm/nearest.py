@@ -10,6 +10,7 @@ reaches the k-th best lower bound are scored exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.common import stored
-from rillet.llm.vector_groups import common_length, usable
+from rillet.llm.vector_groups import usable, vector_lengths
 from rillet.session import ship_package
 
 
@@ -81,16 +82,25 @@ def nearest(rows: DataFrame, is_query: F.Column, id_col: str = "vec_id", vector_
     deviations; at 3, about one in 700 vectors that belong to the answer is
     missed by a block's estimate alone.
 
-    Vectors that are null, zero, non-finite or of another length than most, and
-    rows with a null id, take no part, neither as queries nor as answers.
+    Vectors that are null, zero or non-finite, and rows with a null id, take no
+    part, neither as queries nor as answers.  Each query is answered by vectors of
+    its own length.
     Repeated rows count once.  Ties go to the smaller id.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
+    ship_package(rows.sparkSession)
     vectors = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).filter(F.col("id").isNotNull() & usable("vector"))
-    length = common_length(vectors, "vector")
-    vectors = vectors.filter(F.size("vector") == length).dropDuplicates(["id", "vector"])
+    found = [_search(vectors.filter(F.size("vector") == length), length, k, bits, certainty, block_rows, block_queries)
+             for length in vector_lengths(vectors, "vector") or [1]]
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return (reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+
+
+def _search(vectors: DataFrame, length: int, k: int, bits: int, certainty: float, block_rows: int,
+            block_queries: int) -> DataFrame:
+    """The best rows of every block for the queries among vectors of one length: ``query_id, id, score``."""
+    vectors = vectors.dropDuplicates(["id", "vector"])
     width = max(bits, -(-length // 64) * 64)
     turn = rotation(length, width)
 
@@ -125,7 +135,5 @@ def nearest(rows: DataFrame, is_query: F.Column, id_col: str = "vec_id", vector_
         return search_block(plain[0], ask["id"].to_numpy(), plain[1], have["id"].to_numpy(), codes,
                             have["size"].to_numpy(), have["fit"].to_numpy(), turn, k, certainty)
 
-    found = data.unionAll(asked).groupBy("q_block", "d_block").applyInPandas(search, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    return data.unionAll(asked).groupBy("q_block", "d_block").applyInPandas(
+        search, "query_id long, id long, score double")

@@ -11,6 +11,7 @@ row first, so neither copies nor a hot cell meet in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,9 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def common_length(vectors: DataFrame, vector: str) -> int:
-    """The length that most vectors have (the smaller one of a tie); 0 for an empty table."""
-    row = vectors.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return row["n"] if row else 0
+def vector_lengths(vectors: DataFrame, vector: str) -> list[int]:
+    """All lengths that vectors have, few in any table of embeddings."""
+    return sorted(row["n"] for row in vectors.select(F.size(vector).alias("n")).distinct().collect())
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -69,19 +69,21 @@ def near_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     the largest distance of linked vectors.  From 0.5 on, at least one of two
     linked vectors visits the other's cell, so no link is missed.
 
-    Null, zero and non-finite vectors, and those of another length than most,
-    link with nothing.  Rows with a null id link with nothing and are kept.
+    Null, zero and non-finite vectors link with nothing, vectors of different
+    lengths not with each other.  Rows with a null id link with nothing and are kept.
     Rows that share an id count as one node; equal vectors link with each other.
     """
     spark = rows.sparkSession
     ship_package(spark)
     vectors = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    length = common_length(vectors.filter(usable("vector")), "vector")
-    good = vectors.filter(F.col("id").isNotNull() & usable("vector") & (F.size("vector") == length))
+    good = vectors.filter(F.col("id").isNotNull() & usable("vector"))
     copies = stored(good.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("weight")), "vectors")
-    distinct = copies.count()
-    if distinct:
-        links, groups = _compare(copies, distinct, min_cosine, reach, cell_rows, max_cells, sample_rows, block_rows)
+    found = [_compare(copies.filter(F.size("vector") == length), min_cosine, reach, cell_rows, max_cells, sample_rows,
+                      block_rows) for length in vector_lengths(copies, "vector")]
+    if found:
+        links = stored(reduce(DataFrame.unionAll, found), "links")
+        groups = connected_groups(links.select("id", "other"))
+        links = links.groupBy("id").agg(F.sum("links").alias("links"))
         facts = (copies.join(links, copies["first"] == links["id"], "left").drop("id")
                  .join(groups, F.col("first") == groups["node"], "left")
                  .select("vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
@@ -89,16 +91,17 @@ def near_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     else:
         facts = copies.select("vector", F.col("weight").alias("n_links"), F.col("first").alias("component_id"))
     joined = good.join(facts, "vector").select("id", "n_links", "component_id")
-    alone = vectors.filter(~(F.col("id").isNotNull() & usable("vector") & (F.size("vector") == length))).select(
+    alone = vectors.filter(~(F.col("id").isNotNull() & usable("vector"))).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return joined.unionAll(alone).select(
         F.col("id").alias(id_col), "n_links", "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float, cell_rows: int, max_cells: int,
-             sample_rows: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    spark = copies.sparkSession
+def _compare(copies: DataFrame, min_cosine: float, reach: float, cell_rows: int, max_cells: int,
+             sample_rows: int, block_rows: int) -> DataFrame:
+    """Links among different vectors of one length, as ``link_block`` gives them."""
+    distinct = copies.count()
     sample = (copies.orderBy(F.xxhash64("first")).limit(sample_rows).select("vector").toPandas()["vector"])
     sample = units(np.stack(sample.to_numpy()))
     kind = np.float32 if copies.schema["vector"].dataType.elementType == FloatType() else np.float64
@@ -142,10 +145,8 @@ def _compare(copies: DataFrame, distinct: int, min_cosine: float, reach: float,
     def link(block: pd.DataFrame) -> pd.DataFrame:
         return link_block(block, min_cosine, kind)
 
-    found = stored(own.unionAll(visiting).groupBy("cell", "h_block", "g_block")
-                   .applyInPandas(link, "id long, links long, other long"), "links")
-    return (found.groupBy("id").agg(F.sum("links").alias("links")),
-            connected_groups(found.select("id", "other")))
+    return (own.unionAll(visiting).groupBy("cell", "h_block", "g_block")
+            .applyInPandas(link, "id long, links long, other long"))
 
 
 def link_block(block: pd.DataFrame, min_cosine: float, kind: type = np.float64) -> pd.DataFrame:

@@ -84,3 +84,12 @@ def test_neighbours_of_small_tables(spark):
     got = [tuple(r) for r in nearest(rows, F.col("vec_id") % 20 == 0).orderBy("rank").collect()]
     assert got == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_vectors_of_a_rarer_length_are_compared_among_themselves(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.1], 1),
+                                  (20, [1.0, 0.0, 0.0], 1), (21, [1.0, 0.0, 0.0], 1), (22, [2.0, 0.1, 0.0], 1)], SCHEMA)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_groups(rows).collect()}
+    assert got == {0: (1, 0), 1: (0, 1), 2: (1, 0), 20: (2, 20), 21: (2, 20), 22: (2, 20)}
+    near = nearest(rows, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in near] == [(0, 1, 2, 1.0), (0, 2, 1, 0.0), (20, 1, 22, 2.0), (20, 2, 21, 1.0)]
