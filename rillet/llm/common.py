@@ -14,6 +14,8 @@ from rillet.session import fresh_subdir
 
 #: Text bytes that one step of array arithmetic looks at; it needs about 40 times as much memory.
 SLICE_BYTES = 4 << 20
+#: Rows to look up are marked in a bitmap of this many hash slots, 4 MB that every task gets.
+SLOTS = 1 << 25
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -28,6 +30,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def possible_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Rows whose hash in column ``key`` is among those of ``wanted``, and a few others.
+
+    Every task gets a bitmap of ``SLOTS`` bits, so wide rows needn't be shuffled to be sorted out.
+    """
+    slot = F.pmod(F.col(key), F.lit(SLOTS))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmap = F.broadcast(wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright("_bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_bucket", bucket).withColumn("_bit", bit).join(bitmap, "_bucket")
+            .filter(F.bit_get(byte, (F.col("_bit") % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def slices(batch: pa.RecordBatch, text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``max_bytes`` of text, or a single longer text."""
     if batch.num_rows == 0:

@@ -22,7 +22,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.common import connected_groups, stored
+from rillet.llm.common import connected_groups, possible_rows, stored
 
 #: The SimHash has three lanes of 25 bits: 21 from a word's hash, 4 from a second one.  While votes are
 #: counted, one long holds a counter of 21 bits for the same place of each lane, enough for a million words.
@@ -31,8 +31,6 @@ EACH_LANE = sum(1 << (LANE * i) for i in range(LANES))
 #: A lane is cut into a block of this many bits and one of the others.
 CUT = 12
 MAX_WORDS = (1 << (LANE - 1)) - 1
-#: Lines to compare are found in the texts with a bitmap of this many hash slots, 4 MB that every task gets.
-SLOTS = 1 << 25
 #: Lines of a block with no more than this many are compared in pairs at once.
 PAIRED_LINES = 32
 
@@ -86,12 +84,7 @@ def _one_letter_per_word() -> Column:
 
 def _letters(wanted: DataFrame, docs: DataFrame, min_chars: int) -> DataFrame:
     """The lines with the given ids, each word as one letter: ``line_id, line``."""
-    slot = F.pmod(F.col("line_id"), F.lit(SLOTS))
-    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-    bitmap = F.broadcast(wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")))
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright("bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = (_lines(docs).filter(F.length("line") >= min_chars).withColumn("bucket", bucket).withColumn("bit", bit).join(bitmap, "bucket")
-             .filter(F.bit_get(byte, (F.col("bit") % 8).cast("int")) == 1))
+    found = possible_rows(_lines(docs).filter(F.length("line") >= min_chars), wanted, "line_id")
     return found.select("line_id", _one_letter_per_word().alias("line")).distinct().join(wanted, "line_id", "left_semi")
 
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.common import connected_groups, slices, stored
+from rillet.llm.common import connected_groups, possible_rows, slices, stored
 from rillet.llm.wordhash import mix, words
 from rillet.session import ship_package
 
@@ -270,8 +270,9 @@ def near_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [batch["doc"], pa.array([grams[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())],
                 names=["doc", "grams"])
 
-    wanted = rows.join(member.select("doc").distinct(), "doc", "left_semi")
-    sets = stored(wanted.mapInArrow(collect, "doc long, grams binary").dropDuplicates(["doc"]), "grams")
+    wanted = member.select("doc").distinct()
+    sets = stored(possible_rows(rows.select("doc", "text"), wanted, "doc").mapInArrow(collect, "doc long, grams binary")
+                  .join(wanted, "doc", "left_semi").dropDuplicates(["doc"]), "grams")
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         return link_sets(block, similarity)
