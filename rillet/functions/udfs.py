@@ -17,6 +17,7 @@ import math
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -74,7 +75,10 @@ class RangeResolver:
 
 
 class HttpLocationClient:
-    """Looks addresses up in a JSON location service, one request per distinct address.
+    """Looks addresses up in a JSON location service, one request per distinct address of a batch.
+
+    Up to ``requests`` requests of a task wait for their answers at the same time;
+    the service sees that many times the number of running tasks at most.
 
     ``url_template`` holds ``{ip}`` (and any key the service needs, supplied by
     the caller); ``province_field`` and ``city_field`` name the reply's fields.
@@ -83,11 +87,12 @@ class HttpLocationClient:
     """
 
     def __init__(self, url_template: str, timeout_s: float = 6.0, province_field: str = "province",
-                 city_field: str = "city", opener=None):
+                 city_field: str = "city", opener=None, requests: int = 16):
         self.url_template = url_template
         self.timeout_s = timeout_s
         self.fields = (province_field, city_field)
         self.opener = opener or urllib.request.urlopen
+        self.requests = requests
 
     def _one(self, ip) -> tuple:
         if ip is None:
@@ -103,7 +108,10 @@ class HttpLocationClient:
             return None, None
 
     def locate(self, ips: pd.Series) -> pd.DataFrame:
-        found = [self._one(ip) for ip in ips]
+        different = ips.drop_duplicates()
+        with ThreadPoolExecutor(self.requests) as pool:
+            answers = dict(zip(different, pool.map(self._one, different)))
+        found = [answers[ip] for ip in ips]
         return pd.DataFrame({"province": [f[0] for f in found], "city": [f[1] for f in found]})
 
 
