@@ -1,9 +1,9 @@
 """Near-duplicate documents: prefix-tree join of their word n-gram sets by Jaccard similarity.
 
 A document's set is stored as a path of a prefix tree whose n-grams all follow
-one global order, so sets with a common beginning share its nodes, and a search
-counts the overlap with a shared node once.  A subtree is left as soon as its
-remaining lengths can't reach the needed overlap.
+one global order, so sets with a common beginning share its nodes.  All searches
+of a tree go down it together and count their overlap with a node at once; each
+leaves a subtree as soon as its remaining lengths can't reach the needed overlap.
 
 To spread the tree over a cluster, sets are first ordered in several ways.  In
 each order the first few n-grams of a set are its root path; sets with a root
@@ -17,8 +17,8 @@ and none is lost.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -36,8 +36,8 @@ STEP = np.uint64(0xD6E8FEB86659FD93)
 GRAM_BITS = 48
 #: Root paths per document: orders drawn, n-grams on a path, and paths made of them.
 ORDERS, DEPTH, PATHS = 72, 4, 48
-#: Nodes with more children than this look all of them up at once.
-FAN = 8
+#: N-grams of probes that one step of a tree search looks at.
+COMPARED = 1 << 20
 
 
 def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,37 +89,23 @@ def root_paths(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (out + np.arange(PATHS, dtype=np.uint64)[:, None]).T
 
 
-class Fan:
-    """The runs of a node's many children in one sorted array, to count a set's overlap with all of them at once."""
-
-    def __init__(self, children: list):
-        runs = [np.fromiter(child[0], np.uint64, len(child[0])) for child in children]
-        self.length, self.shortest, self.longest = (np.array(x) for x in zip(
-            *((len(run), child[1], child[2]) for run, child in zip(runs, children))))
-        grams, owner = np.concatenate(runs), np.repeat(np.arange(len(runs), dtype=np.int32), self.length)
-        order = np.argsort(grams)
-        self.grams, self.owner = grams[order], owner[order]
-
-    def overlaps(self, probe: np.ndarray) -> np.ndarray:
-        low = np.searchsorted(self.grams, probe, side="left")
-        count = np.searchsorted(self.grams, probe, side="right") - low
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.bincount(self.owner[at], minlength=len(self.length))
+def _values(sets: list) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(sets), np.uint64)
 
 
 class PrefixTree:
     """Sets as paths from the root; a node holds a run of n-grams that no set below it lacks."""
 
-    def __init__(self, sets: list[frozenset], similarity: float):
-        self.sets, self.similarity = sets, similarity
-        common = Counter(g for s in sets for g in s)
+    def __init__(self, sets: list, similarity: float):
+        self.similarity = similarity
+        self.grams, number, common = np.unique(_values(sets), return_inverse=True, return_counts=True)
         # Frequent n-grams first: near copies then share most of their path.
-        order = {g: i for i, (g, _) in enumerate(sorted(common.items(), key=lambda x: (-x[1], x[0])))}
-        paths = sorted((sorted(order[g] for g in s), i) for i, s in enumerate(sets))
-        grams = list(order)
-        # A node: its run, the shortest and longest set length below it, the sets that end here, its children, their fan.
-        self.root = [frozenset(), 0, 0, [], [], None]
-        inner = [self.root]
+        self.order = np.empty(len(self.grams), np.int64)
+        self.order[np.lexsort((self.grams, -common))] = np.arange(len(self.grams))
+        stop = np.cumsum([len(s) for s in sets])
+        paths = sorted((np.sort(path).tolist(), i) for i, path in enumerate(np.split(self.order[number], stop[:-1])))
+        # A node: its run, the shortest and longest set length below it, the sets that end here, its children.
+        self.root = (np.zeros(0, np.int64), 0, 0, [], [])
         todo = [(self.root, 0, len(paths), 0)]
         while todo:
             parent, low, high, depth = todo.pop()
@@ -135,71 +121,73 @@ class PrefixTree:
                 else:
                     run = commonprefix([paths[low][0][depth:], paths[end - 1][0][depth:]])
                 sizes = [len(p) for p, _ in paths[low:end]]
-                node = [frozenset(grams[i] for i in run), min(sizes), max(sizes), [], [], None]
+                node = (np.array(run), min(sizes), max(sizes), [], [])
                 parent[4].append(node)
-                inner.append(node)
                 todo.append((node, low, end, depth + len(run)))
                 low = end
-        for node in inner:
-            if len(node[4]) > FAN:
-                node[5] = Fan(node[4])
-
-    def similar(self, probe: frozenset) -> Iterator[int]:
-        """Numbers of the stored sets whose Jaccard similarity to ``probe`` is high enough."""
-        size, share = len(probe), self.similarity
-        sorted_probe = np.sort(np.fromiter(probe, np.uint64, size))
 
-        def hopeful(shared, depth, shortest, longest):
-            # The overlap of sets with sizes a and b must reach share / (1 + share) * (a + b).
-            most = shared + np.minimum(longest - depth, size - shared)
-            return most * (1 + share) >= share * (size + shortest) - 1e-9
-
-        todo = [(self.root, 0, 0)]
+    def matches(self, probes: list) -> Iterator[tuple[list[int], np.ndarray]]:
+        """Equal stored sets, by number, beside the numbers of all probes similar enough to them.
+
+        All probes walk down the tree together, each as far as it can still reach
+        the needed overlap, so a node's run is compared once and not once per probe.
+        """
+        size, share = np.array([len(p) for p in probes]), self.similarity
+        grams, owner = _values(probes), np.repeat(np.arange(len(probes)), size)
+        at = np.searchsorted(self.grams, grams)
+        known = np.append(self.grams, np.uint64(0))[at] == grams
+        known &= at < len(self.grams)
+        place = self.order[at[known]]
+        # The probes that hold an n-gram stand side by side in ``holders``.
+        holders = owner[known][np.argsort(place)]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(self.grams)))])
+        step = max(1, COMPARED // max(1, len(probes)))
+
+        def overlaps(run: np.ndarray) -> np.ndarray:
+            total = np.zeros(len(probes), np.int64)
+            for part in (run[i:i + step] for i in range(0, len(run), step)):
+                count = starts[part + 1] - starts[part]
+                found = np.repeat(starts[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                total += np.bincount(holders[found], minlength=len(probes))
+            return total
+
+        todo = [(self.root, 0, np.arange(len(probes)), np.zeros(len(probes), np.int64))]
         while todo:
-            (_, _, _, ends, children, fan), shared, depth = todo.pop()
-            if ends and shared >= share * (size + depth - shared) - 1e-9:
-                yield from ends
-            if fan:
-                overlap, below = shared + fan.overlaps(sorted_probe), depth + fan.length
-                for i in np.flatnonzero(hopeful(overlap, below, fan.shortest, fan.longest)):
-                    todo.append((children[i], int(overlap[i]), int(below[i])))
-                continue
+            (_, _, _, ends, children), depth, who, shared = todo.pop()
+            if ends:
+                near = who[shared >= share * (size[who] + depth - shared) - 1e-9]
+                if len(near):
+                    yield ends, near
             for child in children:
-                overlap, below = shared + len(probe & child[0]), depth + len(child[0])
-                if hopeful(overlap, below, child[1], child[2]):
-                    todo.append((child, overlap, below))
+                run, shortest, longest = child[:3]
+                below, overlap = depth + len(run), shared + overlaps(run)[who]
+                # The overlap of sets with sizes a and b must reach share / (1 + share) * (a + b).
+                most = overlap + np.minimum(longest - below, size[who] - overlap)
+                hopeful = most * (1 + share) >= share * (size[who] + shortest) - 1e-9
+                if hopeful.any():
+                    todo.append((child, below, who[hopeful], overlap[hopeful]))
+
+    def similar(self, probe: frozenset) -> Iterator[int]:
+        """Numbers of the stored sets whose Jaccard similarity to ``probe`` is high enough."""
+        for ends, _ in self.matches([probe]):
+            yield from ends
 
 
 def link_sets(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links inside one group of candidates: each document beside the smallest one it is connected with.
 
-    Only documents marked ``probe`` search the tree of all others.  If all are, those
-    already connected with the first one needn't: a link to any other group is found
-    from its other end.
+    Only documents marked ``probe`` search the tree of all others.
     """
     block = block.sort_values(["doc", "probe"], ascending=[True, False]).drop_duplicates("doc")
-    docs = block["doc"].to_numpy()
-    sets = [frozenset(np.frombuffer(g, np.uint64).tolist()) for g in block["grams"]]
-    tree = PrefixTree(sets, similarity)
-    head = list(range(len(docs)))
-
-    def find(i: int) -> int:
-        while head[i] != i:
-            head[i] = head[head[i]]
-            i = head[i]
-        return i
-
-    probes = block["probe"].to_numpy()
-    every = probes.all()
-    for i in np.flatnonzero(probes):
-        if every and i and find(int(i)) == find(0):
-            continue
-        for j in tree.similar(sets[i]):
-            a, b = sorted((find(int(i)), find(j)))
-            head[b] = a
-    group = docs[[find(i) for i in range(len(docs))]]
-    linked = group != docs
-    return pd.DataFrame({"doc": docs[linked], "other": group[linked]})
+    docs, probes = block["doc"].to_numpy(), np.flatnonzero(block["probe"])
+    sets = [np.frombuffer(g, np.uint64) for g in block["grams"]]
+    head = np.arange(len(docs))
+    for ends, near in PrefixTree(sets, similarity).matches([sets[i] for i in probes]):
+        joined = np.unique(head[np.concatenate([ends, probes[near]])])
+        if len(joined) > 1:
+            head[np.isin(head, joined)] = joined[0]
+    linked = head != np.arange(len(docs))
+    return pd.DataFrame({"doc": docs[linked], "other": docs[head[linked]]})
 
 
 def size_band(similarity: float) -> Column:

@@ -2,10 +2,12 @@
 
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -75,6 +77,33 @@ def test_prefix_tree_finds_the_similar_sets_of_a_crowd():
         assert set(tree.similar(probe)) == expected
 
 
+def test_a_crowd_is_linked_in_one_walk_through_its_tree():
+    rng = np.random.default_rng(6)
+    passage = np.arange(100)
+    sets = [np.concatenate([passage, rng.choice(np.arange(100, 400), 40, replace=False)]) for _ in range(400)]
+    near = [[len(np.intersect1d(a, b)) * 7 >= (len(a) + len(b)) * 3 for b in sets] for a in sets]
+    block = pd.DataFrame({"doc": np.arange(400), "grams": [s.astype(np.uint64).tobytes() for s in sets], "probe": True})
+    calls = 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event == "call"
+
+    sys.setprofile(count)
+    try:
+        links = ngram_join.link_sets(block, 0.75)
+    finally:
+        sys.setprofile(None)
+    assert calls < 100 * len(sets)  # a walk per set takes several hundred calls for each
+    group = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if near[a][b] and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert dict(zip(links.doc, links.other)) == {doc: g for doc, g in enumerate(group) if doc != g}
+
+
 def test_documents_that_only_share_a_passage_stay_apart(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     own = [" ".join(f"w{doc}x{i}" for i in range(20 + doc % 50)) for doc in range(5000)]
