@@ -2,6 +2,7 @@
 
 import random
 
+from rillet.llm import line_dedup
 from rillet.llm.line_dedup import dedup_lines
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru", "se") for b in ("ba", "den", "fi", "gor") for c in ("", "na", "st", "x")]
@@ -43,6 +44,26 @@ def test_nearly_equal_lines_go_and_different_ones_stay(spark):
     assert got == {1: (rows[0][1], []), 2: ("", [0]), 3: (rows[2][1], [])}
 
 
+def test_lines_with_a_tenth_of_their_words_changed_go(spark):
+    rows = []
+    for seed in range(100):
+        words = sentence(seed, 8 + seed)
+        near = [*words]
+        for i in random.Random(seed).sample(range(len(words)), max(1, len(words) // 10)):
+            near[i] = f"changed{i}"
+        rows += [(seed, " ".join(words)), (1000 + seed, " ".join(near))]
+    got, _ = thinned(spark, rows)
+    assert [i for i, (text, _) in sorted(got.items()) if text] == list(range(100))
+
+
+def test_unrelated_lines_do_not_meet(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: kept.append(df.localCheckpoint()) or kept[-1])
+    docs = spark.range(20_000).selectExpr("id as doc_id", "array_join(transform(sequence(1, 30), i -> hex(hash(id, i))), ' ') as text")
+    assert dedup_lines(docs, removed_col="gone").filter("size(gone) > 0").isEmpty()
+    assert [df.count() for df in kept] == [20_000] + [0] * (len(kept) - 1)
+
+
 def test_a_crowd_of_variants_keeps_one_line_and_loses_no_other(spark):
     words = sentence(5, 300)
     rows = [(i, " ".join([*words[:150], f"n{i}", *words[151:]])) for i in range(60)] + [(99, " ".join(sentence(6, 300)))]
