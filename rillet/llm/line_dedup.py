@@ -11,10 +11,10 @@ line has 128 bits that say which words it holds an odd number of times, and one
 edit changes two of them at most.
 
 Lines that are equal after normalising are one line from the start, however short
-they are; only the search for nearly equal ones leaves out the short.  Under a crowded
-run all lines are first compared with one of them; only those that are still in
-different groups are then compared in pairs, so thousands of variants of one line
-don't make millions of pairs.
+they are; only the search for nearly equal ones leaves out the short.  Lines under a
+crowded run are first compared with a few of them, some of which are the shortest and
+hold little but the common passage.  Only those that are still in different groups are
+then compared in pairs, so thousands of variants of one line don't make millions of pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ ODD, CROWD_ODD = 2, 8
 MAX_WORDS = (1 << 20) - 1
 #: Lines under one run with no more than this many are compared in pairs at once.
 PAIRED_LINES = 32
+#: Lines of a larger crowd are first compared with this many short ones and as many chance ones.
+CENTRES = 4
+#: The pairs of a crowd are compared in this many parts.
+PARTS = 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -123,27 +127,29 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     """Those pairs ``x, y`` of line ids whose lines have few enough word edits between them."""
     both = (pairs.join(texts.select(F.col("line_id").alias("x"), F.col("line").alias("line_x")), "x")
             .join(texts.select(F.col("line_id").alias("y"), F.col("line").alias("line_y")), "y"))
-    longest = F.greatest(F.length("line_x"), F.length("line_y"))
-    close = both.withColumn("edits", _edits(longest, min_similarity)).filter(F.abs(F.length("line_x") - F.length("line_y")) <= F.col("edits"))
-    return close.filter(F.expr("levenshtein(line_x, line_y, edits) >= 0")).select("x", "y")
+    return both.filter(_few_edits("line_x", "line_y", min_similarity)).select("x", "y")
+
+
+def _few_edits(a: str, b: str, min_similarity: float) -> Column:
+    """Whether two lines, each word as one letter, have no more edits between them than allowed."""
+    edits = _edits(F.greatest(F.length(a), F.length(b)), min_similarity)
+    return (F.abs(F.length(a) - F.length(b)) <= edits) & (F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0)
 
 
 def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarity: float) -> DataFrame:
     """Groups of connected lines: ``node`` (a line id) and ``component`` for every line that is like another."""
     filed = lines.filter("runs is not null").select("line_id", "n", *[f"odd{i}" for i in range(ODD)], F.explode("runs").alias("run"))
-    shared = stored(filed.groupBy("run").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-                    .filter("first < last").select("run", "first"), "line-runs")
+    shared = stored(filed.groupBy("run").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"),
+                                             F.min(F.struct("n", "line_id")).alias("shortest"))
+                    .filter("first < last").select("run", F.col("shortest.line_id").alias("crowd")), "line-runs")
     alike = possible_rows(filed, shared, "run").join(shared, "run").distinct()
     member = stored(alike, "line-members")
     crowds = member.groupBy("run").count().filter(F.col("count") > PAIRED_LINES).select("run")
-    crowded = stored(member.join(crowds, "run", "left_semi"), "line-crowds")
-
-    paired = _near_pairs(member.join(crowds, "run", "left_anti"), F.lit(True), min_similarity)
-    first = crowded.filter(F.col("line_id") == F.col("first"))
-    to_first = (crowded.alias("m").join(first.alias("f"), F.col("m.run") == F.col("f.run"))
-                .filter((F.col("m.line_id") != F.col("f.line_id")) & _may_be_similar("m", "f", min_similarity))
-                .select(F.col("f.line_id").alias("x"), F.col("m.line_id").alias("y")))
-    tried = stored(paired.unionAll(to_first).distinct(), "line-pairs")
+    # A common passage has many runs, mostly with the same shortest line; together they make one crowd.
+    crowded = stored(member.join(crowds, "run", "left_semi").drop("run").distinct(), "line-crowds")
+
+    paired = _near_pairs(member.join(crowds, "run", "left_anti"), min_similarity)
+    tried = stored(paired.unionAll(_to_centres(crowded, min_similarity)).distinct(), "line-pairs")
     wanted = tried.select(F.col("x").alias("line_id")).unionAll(tried.select("y")).unionAll(crowded.select("line_id"))
     texts = stored(_letters(stored(wanted.distinct(), "line-ids"), docs, min_chars), "line-texts")
     links = stored(_similar(tried, texts, min_similarity), "line-links")
@@ -152,22 +158,39 @@ def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarit
         return groups
 
     known = crowded.join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "run", "line_id", "n", F.coalesce("component", "line_id").alias("of"))
-    mixed = known.groupBy("run").agg(F.min("of").alias("low"), F.max("of").alias("high")).filter("low < high")
+        "crowd", "line_id", "n", F.coalesce("component", "line_id").alias("of"))
+    mixed = known.groupBy("crowd").agg(F.min("of").alias("low"), F.max("of").alias("high")).filter("low < high")
     letters = F.transform(F.split("line", ""), lambda letter: F.xxhash64(letter))
-    told = stored(texts.select("line_id", letters.alias("words")).select("line_id", *_odd_words(CROWD_ODD)), "line-words")
-    apart = stored(known.join(mixed.select("run"), "run", "left_semi").join(told, "line_id"), "line-open")
-    rest = stored(_near_pairs(apart, F.col("m.of") != F.col("f.of"), min_similarity, CROWD_ODD).distinct()
-                  .join(tried, ["x", "y"], "left_anti"), "line-pairs")
-    if rest.isEmpty():
-        return groups
-    return connected_groups(links.unionAll(_similar(rest, texts, min_similarity)))
-
-
-def _near_pairs(member: DataFrame, also: Column, min_similarity: float, parts: int = ODD) -> DataFrame:
+    told = texts.join(crowded, "line_id", "left_semi").withColumn("words", letters).select("line_id", "line", *_odd_words(CROWD_ODD))
+    apart = stored(known.join(mixed.select("crowd"), "crowd", "left_semi").join(told, "line_id"), "line-open")
+    # Lines are compared inside the join, as far more pairs meet here than are alike. Every line
+    # meets its crowd in one of several parts, so that no task has all pairs of a crowd.
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    pair = [F.col(f"m.{key}") == F.col(f"f.{key}") for key in ("crowd", "part")]
+    pair += [F.col("m.line_id") < F.col("f.line_id"), F.col("m.of") != F.col("f.of"),
+             _may_be_similar("m", "f", min_similarity, CROWD_ODD), _few_edits("m.line", "f.line", min_similarity)]
+    found = stored(apart.withColumn("part", F.pmod("line_id", F.lit(PARTS)).cast("int")).alias("m")
+                   .join(apart.withColumn("part", every).alias("f"), reduce(Column.__and__, pair))
+                   .select(F.col("m.line_id").alias("x"), F.col("f.line_id").alias("y")).distinct(), "line-links")
+    return groups if found.isEmpty() else connected_groups(links.unionAll(found))
+
+
+def _to_centres(crowded: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``x < y`` of all lines with a few of their crowd, if they may be similar."""
+    # Short lines are close to all that hold little but the passage, chance ones to variants of one line.
+    line = F.struct("line_id", "n", *[f"odd{i}" for i in range(ODD)])
+    centres = (crowded.groupBy("crowd", F.pmod("line_id", F.lit(CENTRES)))
+               .agg(F.array(F.min_by(line, F.struct("n", "line_id")), F.min(line)).alias("two"))
+               .select("crowd", F.explode(F.array_distinct("two")).alias("line")).select("crowd", "line.*"))
+    return (crowded.alias("m").join(centres.alias("f"), F.col("m.crowd") == F.col("f.crowd"))
+            .filter((F.col("m.line_id") != F.col("f.line_id")) & _may_be_similar("m", "f", min_similarity))
+            .select(F.least("m.line_id", "f.line_id").alias("x"), F.greatest("m.line_id", "f.line_id").alias("y")))
+
+
+def _near_pairs(member: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs ``x < y`` of lines under one run that may be similar."""
     return (member.alias("m").join(member.alias("f"), (F.col("m.run") == F.col("f.run"))
-                                   & (F.col("m.line_id") < F.col("f.line_id")) & also & _may_be_similar("m", "f", min_similarity, parts))
+                                   & (F.col("m.line_id") < F.col("f.line_id")) & _may_be_similar("m", "f", min_similarity))
             .select(F.col("m.line_id").alias("x"), F.col("f.line_id").alias("y")))
 
 

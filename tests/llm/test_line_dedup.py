@@ -71,6 +71,16 @@ def test_a_crowd_of_variants_keeps_one_line_and_loses_no_other(spark):
     assert [i for i, (text, _) in sorted(got.items()) if text] == [0, 99]
 
 
+def test_lines_that_quote_one_passage_make_no_table_of_pairs(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: kept.append(df.localCheckpoint()) or kept[-1])
+    passage = " ".join(sentence(8, 50))
+    rows = [(i, passage + "".join(f" own{i}x{k}" for k in range(15))) for i in range(300)]  # 13 words may differ
+    got, _ = thinned(spark, rows)
+    assert got == {i: (text, []) for i, text in rows}
+    assert max(df.count() for df in kept) <= line_dedup.RUNS * len(rows)
+
+
 def test_odd_rows(spark):
     line = " ".join(sentence(7))
     rows = [(None, line, 1), (1, None, 2), (2, "", 3), (4, line, 4), (4, line, 4), (5, "\n\n", 5), (6, "x" * 300_000, 6)]
