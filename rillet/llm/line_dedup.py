@@ -31,8 +31,8 @@ RUN, LONG_RUN = 4, 6
 LONG = 40
 #: A line is filed under no more than this many runs.
 RUNS = 10
-#: How many times 64 bits say which words a line has an odd number of times; lines under a crowded run get more.
-ODD, CROWD_ODD = 2, 8
+#: How many times 64 bits say which words a line has an odd number of times.
+ODD = 8
 #: Lines with more distinct words than this are only compared for equality.
 MAX_WORDS = (1 << 20) - 1
 #: Lines under one run with no more than this many are compared in pairs at once.
@@ -76,7 +76,7 @@ def _chosen_runs(n: Column, size: int) -> Column:
 
 
 def _filed(lines: DataFrame, min_chars: int, min_similarity: float) -> DataFrame:
-    """One row per line with its number of words ``n``, its odd words and the ``runs`` it is filed under.
+    """One row per line with its number of words ``n`` and the ``runs`` it is filed under.
 
     These are null for lines that can only have equal copies: those under ``min_chars``
     characters, with too few words for an edit, or with over ``MAX_WORDS`` distinct ones.
@@ -94,8 +94,7 @@ def _filed(lines: DataFrame, min_chars: int, min_similarity: float) -> DataFrame
     but_one = F.transform("words", lambda _, i: F.xxhash64(F.filter("words", lambda _, k: k != i)))
     short = F.when(n < 2 * RUN, F.concat(but_one, F.array(F.xxhash64("words")))).otherwise(none)
     known = F.col("words").isNotNull()
-    return hashed.select(*place, F.when(known, n).alias("n"), *_odd_words(ODD),
-                         F.when(known, F.concat(runs, short)).alias("runs"))
+    return hashed.select(*place, F.when(known, n).alias("n"), F.when(known, F.concat(runs, short)).alias("runs"))
 
 
 def _edits(n: Column, min_similarity: float) -> Column:
@@ -103,11 +102,11 @@ def _edits(n: Column, min_similarity: float) -> Column:
     return F.floor(n * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _may_be_similar(a: str, b: str, min_similarity: float, parts: int = ODD) -> Column:
+def _may_be_similar(a: str, b: str, min_similarity: float) -> Column:
     """False only for lines that have more edits between them than allowed."""
     edits = _edits(F.greatest(f"{a}.n", f"{b}.n"), min_similarity)
     differing = reduce(Column.__add__, [
-        F.bit_count(F.col(f"{a}.odd{i}").bitwiseXOR(F.col(f"{b}.odd{i}"))) for i in range(parts)])
+        F.bit_count(F.col(f"{a}.odd{i}").bitwiseXOR(F.col(f"{b}.odd{i}"))) for i in range(ODD)])
     return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= edits) & (differing <= 2 * edits)
 
 
@@ -118,9 +117,11 @@ def _one_letter_per_word() -> Column:
 
 
 def _letters(wanted: DataFrame, docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines with the given ids, each word as one letter: ``line_id, line``."""
+    """The lines with the given ids, each word as one letter, and their odd words: ``line_id, line, odd0, ...``."""
     found = possible_rows(_lines(docs).filter(F.length("line") >= min_chars), wanted, "line_id")
-    return found.select("line_id", _one_letter_per_word().alias("line")).distinct().join(wanted, "line_id", "left_semi")
+    once = found.select("line_id", _one_letter_per_word().alias("line")).distinct().join(wanted, "line_id", "left_semi")
+    letters = F.transform(F.split("line", ""), lambda letter: F.xxhash64(letter))
+    return once.withColumn("words", letters).select("line_id", "line", *_odd_words(ODD))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -138,37 +139,33 @@ def _few_edits(a: str, b: str, min_similarity: float) -> Column:
 
 def line_groups(docs: DataFrame, lines: DataFrame, min_chars: int, min_similarity: float) -> DataFrame:
     """Groups of connected lines: ``node`` (a line id) and ``component`` for every line that is like another."""
-    filed = lines.filter("runs is not null").select("line_id", "n", *[f"odd{i}" for i in range(ODD)], F.explode("runs").alias("run"))
-    shared = stored(filed.groupBy("run").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"),
-                                             F.min(F.struct("n", "line_id")).alias("shortest"))
-                    .filter("first < last").select("run", F.col("shortest.line_id").alias("crowd")), "line-runs")
-    alike = possible_rows(filed, shared, "run").join(shared, "run").distinct()
-    member = stored(alike, "line-members")
-    crowds = member.groupBy("run").count().filter(F.col("count") > PAIRED_LINES).select("run")
+    filed = lines.filter("runs is not null").select("line_id", "n", F.explode("runs").alias("run"))
+    shared = stored(filed.groupBy("run").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+                    .filter("first < last").select("run"), "line-runs")
+    member = stored(possible_rows(filed, shared, "run").join(shared, "run", "left_semi").distinct(), "line-members")
+    texts = stored(_letters(member.select("line_id").distinct(), docs, min_chars), "line-texts")
     # A common passage has many runs, mostly with the same shortest line; together they make one crowd.
-    crowded = stored(member.join(crowds, "run", "left_semi").drop("run").distinct(), "line-crowds")
+    crowds = (member.groupBy("run").agg(F.count("*").alias("lines"), F.min(F.struct("n", "line_id")).alias("shortest"))
+              .filter(F.col("lines") > PAIRED_LINES).select("run", F.col("shortest.line_id").alias("crowd")))
+    crowded = stored(member.join(crowds, "run").select("crowd", "line_id", "n").distinct().join(texts, "line_id"), "line-crowds")
 
-    paired = _near_pairs(member.join(crowds, "run", "left_anti"), min_similarity)
-    tried = stored(paired.unionAll(_to_centres(crowded, min_similarity)).distinct(), "line-pairs")
-    wanted = tried.select(F.col("x").alias("line_id")).unionAll(tried.select("y")).unionAll(crowded.select("line_id"))
-    texts = stored(_letters(stored(wanted.distinct(), "line-ids"), docs, min_chars), "line-texts")
+    paired = _near_pairs(member.join(crowds, "run", "left_anti").join(texts.drop("line"), "line_id"), min_similarity)
+    tried = paired.unionAll(_to_centres(crowded, min_similarity)).distinct()
     links = stored(_similar(tried, texts, min_similarity), "line-links")
     groups = connected_groups(links)
     if crowded.isEmpty():
         return groups
 
-    known = crowded.join(groups, F.col("line_id") == F.col("node"), "left").select(
-        "crowd", "line_id", "n", F.coalesce("component", "line_id").alias("of"))
+    known = crowded.join(groups, F.col("line_id") == F.col("node"), "left").withColumn(
+        "of", F.coalesce("component", "line_id")).drop("node", "component")
     mixed = known.groupBy("crowd").agg(F.min("of").alias("low"), F.max("of").alias("high")).filter("low < high")
-    letters = F.transform(F.split("line", ""), lambda letter: F.xxhash64(letter))
-    told = texts.join(crowded, "line_id", "left_semi").withColumn("words", letters).select("line_id", "line", *_odd_words(CROWD_ODD))
-    apart = stored(known.join(mixed.select("crowd"), "crowd", "left_semi").join(told, "line_id"), "line-open")
+    apart = stored(known.join(mixed.select("crowd"), "crowd", "left_semi"), "line-open")
     # Lines are compared inside the join, as far more pairs meet here than are alike. Every line
     # meets its crowd in one of several parts, so that no task has all pairs of a crowd.
     every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
     pair = [F.col(f"m.{key}") == F.col(f"f.{key}") for key in ("crowd", "part")]
     pair += [F.col("m.line_id") < F.col("f.line_id"), F.col("m.of") != F.col("f.of"),
-             _may_be_similar("m", "f", min_similarity, CROWD_ODD), _few_edits("m.line", "f.line", min_similarity)]
+             _may_be_similar("m", "f", min_similarity), _few_edits("m.line", "f.line", min_similarity)]
     found = stored(apart.withColumn("part", F.pmod("line_id", F.lit(PARTS)).cast("int")).alias("m")
                    .join(apart.withColumn("part", every).alias("f"), reduce(Column.__and__, pair))
                    .select(F.col("m.line_id").alias("x"), F.col("f.line_id").alias("y")).distinct(), "line-links")

@@ -81,6 +81,17 @@ def test_lines_that_quote_one_passage_make_no_table_of_pairs(spark, monkeypatch)
     assert max(df.count() for df in kept) <= line_dedup.RUNS * len(rows)
 
 
+def test_only_lines_that_share_a_run_are_described_word_by_word(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: kept.append(df.localCheckpoint()) or kept[-1])
+    words = sentence(9)
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:30], "changed", *words[31:]]))]
+    rows += [(i, " ".join(f"own{i}x{k}" for k in range(60))) for i in range(3, 40)]
+    got, _ = thinned(spark, rows)
+    assert [i for i, (text, _) in sorted(got.items()) if not text] == [2]
+    assert max(df.count() for df in kept if "odd0" in df.columns) == 2
+
+
 def test_odd_rows(spark):
     line = " ".join(sentence(7))
     rows = [(None, line, 1), (1, None, 2), (2, "", 3), (4, line, 4), (4, line, 4), (5, "\n\n", 5), (6, "x" * 300_000, 6)]
