@@ -6,9 +6,9 @@ lines tend to choose the same ones.  Lines under a common run are compared by th
 edit distance in words.  Of each group of connected lines the first one stays.
 
 Unlike short fingerprints, runs of words hardly ever meet by chance, however large
-the corpus is.  Those that do are mostly told apart before any text is fetched: each
-line has 128 bits that say which words it holds an odd number of times, and one
-edit changes two of them at most.
+the corpus is.  Those that do are mostly told apart before texts are compared: each line
+under a common run gets 512 bits that say which words it holds an odd number of times,
+and one edit changes two of them at most.
 
 Lines that are equal after normalising are one line from the start, however short
 they are; only the search for nearly equal ones leaves out the short.  Lines under a
