session_gap_by_user: convert each event's time once

Symptom: Sessions of app events took 1,129 JVM CPU seconds per GB of input, 37 of 44 seconds of them in the stage that parses records.
Evidence: The plan's filter on the event time held the conversion from JSON number to decimal to bigint many times over, once for each time a range check names the column.
Fix: The time is converted in a step of its own, which range checks can't be merged into; filters on other fields still run before it.
Effect: at 1 GB of input CPU 770 -> 573 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 47 -> 27 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3643 -> 1543 s, shuffle 2.57 -> 2.57 GB, spill 0.56 -> 0.56 GB, read 2.09 -> 2.09 GB, longest task 107 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 754 -> 472 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -92,7 +92,13 @@ def parse_access(records: DataFrame, fields: list[str], keep: list[str] | None =
     # fields cannot be pushed below it, so each record is parsed exactly once.
     bound = records.select(*keep, F.explode(F.array(bind_access(F.col(value)))).alias("_ev"))
     ok = _is_object(F.col("_ev"))
-    return bound.select(*keep, ok.alias("ok"), *access_columns(F.get("_ev", 0), ok, fields))
+    typed = dict(zip(fields, access_columns(F.get("_ev", 0), ok, fields)))
+    if "time" in typed:
+        # Range checks name the time several times, and each would convert it again.
+        # Filters on other fields still move below this step.
+        bound = bound.select(*keep, "_ev", F.explode(F.array(typed["time"])).alias("_time"))
+        typed["time"] = F.col("_time").alias("time")
+    return bound.select(*keep, ok.alias("ok"), *typed.values())
 
 
 def parsed_access(records: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.access import parse_access
 from rillet.operators.lateness import tag_lateness
-from rillet.plans import spend
+from rillet.plans import access_reports, spend
 
 ROWS = [(1, "a", "b", 10_000, 4e-11), (2, "a", "b", 10_001, 4e-11), (3, "c", "d", 2 ** 63 - 1, 1.5e-10), (4, "c", "d", 10_000, 1.5e-10),
         (5, "c", "d", 10_000, 1.5e-10)]
@@ -25,3 +25,18 @@ def test_numbers_in_any_form(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string").select("id", F.encode("t", "UTF-8").alias("value"))
     got = {r.id: (r.nu, r.time) for r in parse_access(rows, ["nu", "time"], keep=["id"]).collect()}
     assert got == {0: (1, 1_700_000_000_000), 1: (1, 17), 2: (0, None)}
+
+
+def test_a_filtered_time_is_converted_once(spark, tmp_path):
+    # Made-up app events: one landed twice, others without a user or a usable time.
+    texts = ['{"uid":"a","event":"x","time":0}', '{"uid":"a","event":"x","time":0}', '{"uid":"a","event":null,"time":1.8e6}',
+             '{"uid":"a","event":"y","time":9000000}', '{"uid":null,"time":5}', '{"uid":"a","time":"5"}', '{"uid":"a","time":1.5}',
+             '{"uid":"a","time":9223372036854775807}', '{"uid":"","event":"x","time":-1}', "{broken"]
+    rows = spark.createDataFrame([("app_access", 0, max(i, 1), t) for i, t in enumerate(texts)],
+                                 "topic string, partition int, offset bigint, t string")
+    rows.select("topic", "partition", "offset", F.encode("t", "UTF-8").alias("value")).write.parquet(f"{tmp_path}/kafka_records.parquet")
+    sessions = access_reports.session_gap_by_user(spark, str(tmp_path))
+    got = sessions.select("uid", F.unix_millis("session_start"), F.unix_millis("session_end"), "events", "event_types").collect()
+    assert sorted(map(tuple, got)) == [("", -1, 1_799_999, 1, 1), ("a", 0, 3_600_000, 2, 1), ("a", 9_000_000, 10_800_000, 1, 1)]
+    plan = sessions._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FLOOR(try_cast(") == 1
