udaf_avg_price: pass groups to the mean functions as Arrow arrays

Symptom: The mean price per 5-second window took 6,318 Python CPU seconds per GB of input and only 302 in the JVM.
Evidence: 330,000 rows make 86,077 partial means and 85,336 windows, so a call gets few values, and most of its time went into making a pandas Series of them.
Fix: avg_price, avg_price_part and avg_price_merge are Arrow aggregate functions; the exact sums and the query are as before. Where infinite amounts leave no mean, the result is still null.
Effect: at 1 GB of input CPU 488 -> 305 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 795 -> 442 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 55 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 507 -> 286 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -2,8 +2,8 @@
 
 The native jobs never need these: address placement is the range join in
 ``operators.ranges`` and means are built-in ``avg``.  They exist for users who
-call functions by name in SQL text or need a client per task.  All run as
-Arrow-batched pandas code, never row by row.
+call functions by name in SQL text or need a client per task.  All run on
+Arrow batches, never row by row.
 
 * ``ip_parser(ip)``: ``province-city`` from an injected resolver.
 * ``avg_price(x)``: mean of non-null values, from ``RunningMean``.
@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,15 +171,15 @@ class RunningMean:
         self.count, self.above, self.below = self.count + count, self.above + above, self.below + below
         return self
 
-    def _values(self, values: pd.Series, sign: int) -> RunningMean:
-        kept = values.dropna().to_numpy(dtype="float64")
+    def _values(self, values: pd.Series | np.ndarray, sign: int) -> RunningMean:
+        kept = values.dropna().to_numpy(dtype="float64") if isinstance(values, pd.Series) else values[~np.isnan(values)]
         return self._change((sign * kept[np.isfinite(kept)]).tolist(), sign * len(kept),
                             sign * int(np.isposinf(kept).sum()), sign * int(np.isneginf(kept).sum()))
 
-    def add(self, values: pd.Series) -> RunningMean:
+    def add(self, values: pd.Series | np.ndarray) -> RunningMean:
         return self._values(values, 1)
 
-    def retract(self, values: pd.Series) -> RunningMean:
+    def retract(self, values: pd.Series | np.ndarray) -> RunningMean:
         """Take back values that were added before."""
         return self._values(values, -1)
 
@@ -208,23 +209,33 @@ def register_avg_price(spark: SparkSession, name: str = "avg_price") -> None:
 
     A group's values are all held by one task.  For large groups, ``name_part(x)``
     makes partial means of parts of a group, and ``name_merge(part)`` their mean.
+    Groups are often a few values, so they come as Arrow arrays: making a pandas
+    Series of each would take most of the time.
     """
     ship_package(spark)
 
-    @F.pandas_udf(T.DoubleType())
-    def avg_price(values: pd.Series) -> float | None:
-        return RunningMean().add(values).value()
+    def mean_of(values: pa.Array) -> RunningMean:
+        return RunningMean().add(np.asarray(values.drop_null(), dtype="float64"))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def part(values: pd.Series) -> list[float]:
-        return RunningMean().add(values).state()
+    def shown(mean: RunningMean) -> float | None:
+        """The mean; null where infinite values leave none."""
+        value = mean.value()
+        return None if value is None or math.isnan(value) else value
 
-    @F.pandas_udf(T.DoubleType())
-    def merge(parts: pd.Series) -> float | None:
+    @F.arrow_udf(T.DoubleType())
+    def avg_price(values: pa.Array) -> float | None:
+        return shown(mean_of(values))
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def part(values: pa.Array) -> list[float]:
+        return mean_of(values).state()
+
+    @F.arrow_udf(T.DoubleType())
+    def merge(parts: pa.Array) -> float | None:
         mean = RunningMean()
-        for state in parts:
+        for state in parts.to_pylist():
             mean.merge(RunningMean.from_state(state))
-        return mean.value()
+        return shown(mean)
 
     spark.udf.register(name, avg_price)
     spark.udf.register(f"{name}_part", part)
