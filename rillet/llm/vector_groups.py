@@ -56,7 +56,7 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 7)
 
 
 def near_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95,
-                reach: float = 0.6, cell_rows: int = 5000, max_cells: int = 1024, sample_rows: int = 16384,
+                reach: float = 0.501, cell_rows: int = 1024, max_cells: int = 1024, sample_rows: int = 16384,
                 block_rows: int = 2048) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and keep one per connected group.
 
@@ -67,7 +67,9 @@ def near_groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     ``sample_rows`` vectors fit the centres; all are assigned and compared.  A
     vector visits a cell when the border to it is nearer than ``reach`` times
     the largest distance of linked vectors.  From 0.5 on, at least one of two
-    linked vectors visits the other's cell, so no link is missed.
+    linked vectors visits the other's cell, so no link is missed; what the default
+    has beyond that covers rounding.  A visitor is sent to every block of a cell's
+    residents, so ``cell_rows`` is half of ``block_rows``: most cells fit one block.
 
     Null, zero and non-finite vectors link with nothing, vectors of different
     lengths not with each other.  Rows with a null id link with nothing and are kept.

@@ -3,6 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from rillet.llm import vector_groups
+from rillet.llm.common import stored
 from rillet.llm.nearest import nearest
 from rillet.llm.vector_groups import near_groups
 
@@ -50,6 +52,24 @@ def test_links_across_a_border_count_for_both_vectors(spark):
     assert {r.vec_id: r.n_links for r in near_groups(rows, cell_rows=50, block_rows=30).collect()} == want
 
 
+def test_only_vectors_near_a_border_visit_another_cell(spark, monkeypatch):
+    # On a circle, each of six cells has two borders, and a link spans 0.32 radians.
+    angle = np.random.default_rng(4).uniform(0, 2 * np.pi, 6200)
+    vectors = np.stack([np.cos(angle), np.sin(angle)], axis=1)
+    want = {i: int(n) - 1 for i, n in enumerate((vectors @ vectors.T >= 0.95).sum(axis=1))}
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], SCHEMA)
+    tables = {}
+
+    def kept(df, purpose):
+        tables[purpose] = stored(df, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(vector_groups, "stored", kept)
+    assert {r.vec_id: r.n_links for r in near_groups(rows).collect()} == want
+    cells, visits = tables["cells"].agg(F.count_distinct("home"), F.avg(F.size("visits"))).first()
+    assert cells == 6 and 1.25 < visits < 1.35
+
+
 def test_groups_of_odd_tables(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (0, [2.0, 0.0], 1)], SCHEMA)
     out = near_groups(rows).collect()
